@@ -12,6 +12,37 @@ from loanlens.plans.inputs import catalog, cohort, feature_lists
 
 log = logging.getLogger(__name__)
 
+# Catalogued columns per classification and keep decision.
+CATALOG_ROLE_COUNTS_SQL = """
+SELECT classification, keep, count(*) AS n_columns FROM column_catalog GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+# Stored lists against the lists the catalog defines (symmetric difference).
+FEATURE_LIST_CONSISTENCY_SQL = """
+WITH stored AS (SELECT DISTINCT list_name, column_name FROM feature_lists),
+expected AS (
+  SELECT 'leaky' AS list_name, column_name FROM column_catalog
+  WHERE classification IN ('Post-origination', 'Target')
+  UNION SELECT 'model_a', column_name FROM column_catalog WHERE keep = 'Yes'
+  UNION SELECT 'model_b_extra', column_name FROM column_catalog WHERE keep = 'Model B only')
+SELECT coalesce(s.list_name, e.list_name) AS list_name, coalesce(s.column_name, e.column_name) AS column_name,
+       s.column_name IS NOT NULL AS in_list, e.column_name IS NOT NULL AS in_catalog_role
+FROM stored s FULL OUTER JOIN expected e ON s.list_name = e.list_name AND s.column_name = e.column_name
+WHERE s.column_name IS NULL OR e.column_name IS NULL
+ORDER BY 1, 2
+"""
+
+# Model feature names: leaky or not, catalogued or not.
+CHECK_NO_LEAKAGE_SQL = """
+WITH f AS (SELECT DISTINCT column_name FROM feature_lists WHERE list_name IN ('model_a', 'model_b_extra')),
+l AS (SELECT DISTINCT column_name FROM feature_lists WHERE list_name = 'leaky'),
+r AS (SELECT f.column_name, f.column_name IN (SELECT column_name FROM l) AS is_leaky,
+             f.column_name IN (SELECT column_name FROM column_catalog) AS in_catalog FROM f)
+SELECT column_name, is_leaky, in_catalog,
+       (SELECT bool_and(NOT is_leaky AND in_catalog) FROM r) AS passed
+FROM r ORDER BY 1
+"""
+
 
 def catalog_role_counts(spark: SparkSession, root: str) -> DataFrame:
     """Catalogued columns per classification and keep decision."""
