@@ -102,34 +102,68 @@ def leakage_feature_importance(spark: SparkSession, root: str, top: int = 8) ->
     return counts.orderBy(F.desc("importance"), "feature").limit(top)
 
 
-def _holdout(spark: SparkSession, root: str, with_pricing: bool, name: str):
+def _holdout(spark: SparkSession, root: str, with_pricing: bool, name: str, extra=(), reuse: bool = False):
+    """Score the held-out rows with the model fitted on the training rows.
+
+    With ``reuse`` the current saved model for this input is used when there
+    is one (reports built on a trained model); otherwise a model is fitted
+    and saved as the new current one.
+    """
     split = split_cohort(spark, root).checkpoint()
     table, caps, levels = build_train_features(split)
     numeric, text = model_inputs(spark, root, with_pricing)
-    table = table.select("id", "split", "default_flag", *numeric, *text).checkpoint()
-    model = gbt.fit_classifier(table.where(F.col("split") == TRAIN), numeric, text)
-    _models(spark).save(model, f"{name}-{_tag(root)}")
-    return gbt.score(model, table.where(F.col("split") == TEST))
+    keep = [c for c in extra if c not in numeric + text]
+    table = table.select("id", "split", "default_flag", *numeric, *text, *keep).checkpoint()
+    loaded = _models(spark).load(f"{name}-{_tag(root)}") if reuse else None
+    if loaded is not None:
+        model, path = loaded
+    else:
+        model = gbt.fit_classifier(table.where(F.col("split") == TRAIN), numeric, text)
+        path = _models(spark).save(model, f"{name}-{_tag(root)}")
+    return gbt.score(model, table.where(F.col("split") == TEST)), model, path
 
 
 def default_model_a_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Model A probability of default for each held-out loan."""
-    return _holdout(spark, root, False, "model_a").select("id", "default_flag", "pd")
+    return _holdout(spark, root, False, "model_a")[0].select("id", "default_flag", "pd")
 
 
 def default_model_b_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Model B (with the lender's pricing) probability of default for each held-out loan."""
-    return _holdout(spark, root, True, "model_b").select("id", "default_flag", "pd")
+    return _holdout(spark, root, True, "model_b")[0].select("id", "default_flag", "pd")
 
 
 def calibration_by_decile(spark: SparkSession, root: str, n_groups: int = 10) -> DataFrame:
     """Mean predicted PD against the observed default rate in ten risk deciles."""
     from loanlens.modeling.evaluation import calibration_table
 
-    scored = default_model_a_holdout(spark, root).checkpoint()
+    scored = _holdout(spark, root, False, "model_a", reuse=True)[0].select("id", "default_flag", "pd")
+    scored = scored.checkpoint()
     return calibration_table(scored, "pd", "default_flag", "id", n_groups)
 
 
+def profit_vs_lender_grades(spark: SparkSession, root: str) -> DataFrame:
+    """Profit of accepting the lowest-PD held-out loans versus the best-graded ones.
+
+    Profit is the realised total payment minus the funded amount, summed over
+    the accepted loans, for acceptance shares of 10% to 100%.
+    """
+    from loanlens.modeling.portfolio import compare_strategies
+
+    scored, _, _ = _holdout(spark, root, False, "model_a",
+                            extra=("sub_grade", "int_rate", "total_pymnt", "funded_amnt"), reuse=True)
+    scored = scored.withColumn("profit", F.col("total_pymnt") - F.col("funded_amnt")).checkpoint()
+    return compare_strategies(scored)
+
+
+def feature_attributions(spark: SparkSession, root: str) -> DataFrame:
+    """Per held-out loan, additive log-odds attributions of model A to its inputs."""
+    from loanlens.modeling.attributions import attributions
+
+    scored, model, path = _holdout(spark, root, False, "model_a", reuse=True)
+    return attributions(model, f"{path}/pipeline", scored.drop("pd"), "id")
+
+
 def _fit_on(train: DataFrame, numeric: list[str], text: list[str]):
     derived = FT.engineer_features(train)
     caps = FT.collect_caps(FT.fit_caps(derived))
