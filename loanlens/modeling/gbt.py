@@ -24,7 +24,7 @@ from loanlens.session import ensure_checkpoint_dir
 N_TREES = 200
 LEARNING_RATE = 0.1
 SEED = 42
-MAX_DEPTH = 5
+MAX_DEPTH = 3
 MIN_ROWS_PER_LEAF = 20
 MAX_BINS = 255
 FEATURES = "features"

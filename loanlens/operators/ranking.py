@@ -23,6 +23,22 @@ from loanlens.functions.numeric import nan_to_null
 DEFAULT_RANGES = 64
 GROUP_KEY = "_gk"
 _RANGE = "_range"
+# Small sides up to this many rows are broadcast; larger ones are shuffled,
+# where adaptive execution splits any skewed partition.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``big`` to an aggregated ``small`` side, broadcasting it only if its row count is small.
+
+    The small side is an aggregate; it is cached and counted once, so the join
+    reuses it instead of recomputing it. Beyond the bound the join is a
+    regular shuffle join.
+    """
+    small = small.cache()
+    if small.count() <= BROADCAST_MAX_ROWS:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
 
 
 def _cols(names) -> list[str]:
@@ -53,12 +69,12 @@ def assign_ranges(keys: DataFrame, proxy: Column, n_ranges: int = DEFAULT_RANGES
     bounds = with_proxy.groupBy(GROUP_KEY).agg(
         F.array_distinct(F.percentile_approx("_proxy", probs, accuracy)).alias("_bounds"))
     rng = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_proxy")))
-    return (with_proxy.join(bounds, GROUP_KEY, "left")
+    return (join_small(with_proxy, bounds, GROUP_KEY, "left")
             .withColumn(_RANGE, F.coalesce(rng, F.lit(0))).drop("_bounds", "_proxy"))
 
 
 def prefix_totals(keys: DataFrame, order_cols, weights, proxy: Column,
-                  n_ranges: int = DEFAULT_RANGES) -> DataFrame:
+                  n_ranges: int = DEFAULT_RANGES, keep_range: bool = False) -> DataFrame:
     """Add ``<w>_before``: the sum of ``w`` over keys strictly earlier in ``order_cols``.
 
     ``keys`` carries the group key ``_gk`` and one row per (group, order) key.
@@ -74,11 +90,12 @@ def prefix_totals(keys: DataFrame, order_cols, weights, proxy: Column,
         F.coalesce(F.sum(f"_t_{w}").over(w_ranges), F.lit(0)).alias(f"_o_{w}") for w in weights])
     w_rows = (Window.partitionBy(GROUP_KEY, _RANGE).orderBy(*order_cols)
               .rowsBetween(Window.unboundedPreceding, -1))
-    out = ranged.join(offsets, [GROUP_KEY, _RANGE], "left")
+    out = join_small(ranged, offsets, [GROUP_KEY, _RANGE], "left")
     for w in weights:
         out = out.withColumn(f"{w}_before",
                              F.col(f"_o_{w}") + F.coalesce(F.sum(w).over(w_rows), F.lit(0)))
-    return out.drop(_RANGE, *[f"_o_{w}" for w in weights])
+    out = out.drop(*[f"_o_{w}" for w in weights])
+    return out if keep_range else out.drop(_RANGE)
 
 
 def exact_quantiles(df: DataFrame, value, probs, group_cols=None,
@@ -99,7 +116,7 @@ def exact_quantiles(df: DataFrame, value, probs, group_cols=None,
                                               wcol.alias("_w"))
     counts = (vals.where(F.col("_v").isNotNull())
               .groupBy(GROUP_KEY, "_v").agg(F.sum("_w").alias("_c")))
-    ranked = prefix_totals(counts, ["_v"], ["_c"], F.col("_v"))
+    ranked = prefix_totals(counts, ["_v"], ["_c"], F.col("_v"), keep_range=True)
     sizes = counts.groupBy(GROUP_KEY).agg(F.sum("_c").alias("n"))
     targets = []
     for i, p in enumerate(probs):
@@ -109,13 +126,18 @@ def exact_quantiles(df: DataFrame, value, probs, group_cols=None,
                                 (pos - F.floor(pos)).alias("_frac")))
     wanted = sizes.select(GROUP_KEY, "n", F.explode(F.array(*targets)).alias("_t")).select(
         GROUP_KEY, "n", "_t.*")
-    ranks = (wanted.select(GROUP_KEY, F.explode(F.array("_lo", "_hi")).alias("_rank"))
-             .distinct().withColumnRenamed(GROUP_KEY, "_gk2"))
+    ranks = wanted.select(GROUP_KEY, F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
+    # Locate the value range holding each wanted rank (both sides are small),
+    # then look the rank up inside that range only.
+    spans = ranked.groupBy(GROUP_KEY, _RANGE).agg(F.min("_c_before").alias("_start"),
+                                                  F.max(F.col("_c_before") + F.col("_c")).alias("_end"))
+    located = (join_small(ranks, spans, GROUP_KEY)
+               .where((F.col("_start") <= F.col("_rank")) & (F.col("_rank") < F.col("_end")))
+               .select(GROUP_KEY, _RANGE, "_rank"))
     # Each distinct value covers zero-based ranks [_c_before, _c_before + _c).
-    hits = ranked.join(ranks, (ranked[GROUP_KEY] == ranks["_gk2"])
-                       & (ranked["_c_before"] <= ranks["_rank"])
-                       & (ranks["_rank"] < ranked["_c_before"] + ranked["_c"]), "inner")
-    hits = hits.select(GROUP_KEY, "_rank", "_v")
+    hits = (join_small(ranked, located, [GROUP_KEY, _RANGE])
+            .where((F.col("_c_before") <= F.col("_rank")) & (F.col("_rank") < F.col("_c_before") + F.col("_c")))
+            .select(GROUP_KEY, "_rank", "_v"))
     lo = hits.select(GROUP_KEY, F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
     hi = hits.select(GROUP_KEY, F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
     res = (wanted.join(lo, [GROUP_KEY, "_lo"], "left").join(hi, [GROUP_KEY, "_hi"], "left")
