@@ -22,10 +22,13 @@ def duplicate_ids(loans: DataFrame, key: str = "id", status: str = "loan_status"
         F.count(F.lit(1)).alias("n_rows"),
         F.array_sort(F.collect_set(F.col(status))).alias("statuses"))
     repeated = per_id.where(F.col("n_rows") > 1)
-    # Distinct full rows per repeated id (nulls compare equal in DISTINCT).
-    versions = (loans.join(repeated.select(key), key, "left_semi").dropDuplicates()
-                .groupBy(key).agg(F.count(F.lit(1)).alias("n_versions")))
-    return (repeated.join(versions, key, "left")
+    # Distinct full rows per repeated id (nulls compare equal in DISTINCT). The
+    # id is wrapped in a struct so that a NULL id matches itself in the joins.
+    k = F.struct(F.col(key)).alias("_k")
+    wanted = repeated.select(k)
+    versions = (loans.withColumn("_k", k).join(wanted, "_k", "left_semi").drop("_k").dropDuplicates()
+                .groupBy(k).agg(F.count(F.lit(1)).alias("n_versions")))
+    return (repeated.withColumn("_k", k).join(versions, "_k", "left").drop("_k")
             .select(key, "n_rows", F.coalesce("n_versions", F.lit(1)).cast("long").alias("n_versions"),
                     "statuses")
             .orderBy(F.desc("n_rows"), key))

@@ -14,6 +14,24 @@ from loanlens.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
 
+# Rows read, kept and dropped as non-data lines.
+NON_DATA_ROW_REPORT_SQL = """
+SELECT count(*) AS n_rows_read, count(*) FILTER (WHERE loan_amnt IS NOT NULL) AS n_rows_kept,
+       count(*) FILTER (WHERE loan_amnt IS NULL) AS n_rows_dropped
+FROM accepted_loans
+"""
+
+# Ids on two or more data rows: rows, distinct versions and sorted statuses.
+DUPLICATE_LOAN_IDS_SQL = """
+WITH d AS (SELECT * FROM accepted_loans WHERE loan_amnt IS NOT NULL),
+v AS (SELECT id, count(*) AS n_versions FROM (SELECT DISTINCT * FROM d) GROUP BY id),
+g AS (SELECT id, count(*) AS n_rows, list_sort(list(DISTINCT loan_status)) AS statuses
+      FROM d GROUP BY id HAVING count(*) > 1)
+SELECT g.id, n_rows, n_versions, statuses
+FROM g JOIN v ON g.id IS NOT DISTINCT FROM v.id
+ORDER BY n_rows DESC, g.id NULLS LAST
+"""
+
 RAW_OUTPUT = ["id", "member_id", "loan_amnt", "funded_amnt", "term", "int_rate", "installment", "grade",
               "sub_grade", "emp_title", "emp_length", "home_ownership", "annual_inc", "verification_status",
               "issue_d", "loan_status", "purpose", "title", "addr_state", "dti", "earliest_cr_line",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loanlens.plans import applications, catalog_checks, cohort_reports, profiles
+from loanlens.plans import applications, catalog_checks, cohort_reports, features, loading, profiles, screening
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import sf_dir
 
@@ -39,6 +39,16 @@ CASES = [
     (catalog_checks.catalog_role_counts, catalog_checks.CATALOG_ROLE_COUNTS_SQL, True),
     (catalog_checks.feature_list_consistency, catalog_checks.FEATURE_LIST_CONSISTENCY_SQL, True),
     (catalog_checks.check_no_leakage, catalog_checks.CHECK_NO_LEAKAGE_SQL, True),
+    (catalog_checks.check_terminal_statuses, catalog_checks.CHECK_TERMINAL_STATUSES_SQL, True),
+    (catalog_checks.check_issue_window, catalog_checks.CHECK_ISSUE_WINDOW_SQL, True),
+    (loading.non_data_row_report, loading.NON_DATA_ROW_REPORT_SQL, True),
+    (loading.duplicate_loan_ids, loading.DUPLICATE_LOAN_IDS_SQL, True),
+    (features.stratified_split_report, features.STRATIFIED_SPLIT_SQL, False),
+    (features.income_caps, features.INCOME_CAPS_SQL, True),
+    (features.capped_features, features.CAPPED_FEATURES_SQL, False),
+    (features.engineered_features, features.ENGINEERED_FEATURES_SQL, False),
+    (features.state_groups, features.STATE_GROUPS_SQL, False),
+    (screening.int_rate_roc_auc, screening.INT_RATE_ROC_AUC_SQL, True),
 ]
 
 
