@@ -25,7 +25,8 @@ FROM accepted_loans
 DUPLICATE_LOAN_IDS_SQL = """
 WITH d AS (SELECT * FROM accepted_loans WHERE loan_amnt IS NOT NULL),
 v AS (SELECT id, count(*) AS n_versions FROM (SELECT DISTINCT * FROM d) GROUP BY id),
-g AS (SELECT id, count(*) AS n_rows, list_sort(list(DISTINCT loan_status)) AS statuses
+g AS (SELECT id, count(*) AS n_rows, coalesce(list_sort(list(DISTINCT loan_status) FILTER (WHERE loan_status IS NOT NULL)),
+                                     []) AS statuses
       FROM d GROUP BY id HAVING count(*) > 1)
 SELECT g.id, n_rows, n_versions, statuses
 FROM g JOIN v ON g.id IS NOT DISTINCT FROM v.id
