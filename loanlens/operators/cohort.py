@@ -54,6 +54,12 @@ def in_window(ts: Column, start: dt.date = WINDOW_START, end: dt.date = WINDOW_E
     return (ts >= lo) & (ts < hi)
 
 
+def filter_issue_window(df: DataFrame, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END,
+                        col: str = "issue_d") -> DataFrame:
+    """Keep rows whose ``Mon-YYYY`` month lies in the closed date window."""
+    return df.where(in_window(parse_month(col), start, end))
+
+
 def label_default(status: Column, bad: str = DEFAULT_STATUS) -> Column:
     """1 for the bad status, else 0 (NULL included), as an int."""
     return F.when(status == F.lit(bad), 1).otherwise(0).cast("int")

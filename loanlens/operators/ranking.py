@@ -74,13 +74,18 @@ def assign_ranges(keys: DataFrame, proxy: Column, n_ranges: int = DEFAULT_RANGES
 
 
 def prefix_totals(keys: DataFrame, order_cols, weights, proxy: Column,
-                  n_ranges: int = DEFAULT_RANGES, keep_range: bool = False) -> DataFrame:
+                  n_ranges: int = DEFAULT_RANGES, keep_range: bool = False,
+                  materialize: bool = True) -> DataFrame:
     """Add ``<w>_before``: the sum of ``w`` over keys strictly earlier in ``order_cols``.
 
     ``keys`` carries the group key ``_gk`` and one row per (group, order) key.
-    Sums are exact.
+    Sums are exact. The keys are read by several jobs (range bounds, range
+    totals, the final pass), so they are checkpointed once first unless the
+    caller already did.
     """
     order_cols, weights = _cols(order_cols), _cols(weights)
+    if materialize:
+        keys = keys.checkpoint()
     ranged = assign_ranges(keys, proxy, n_ranges)
     totals = ranged.groupBy(GROUP_KEY, _RANGE).agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
     # One row per range, so this window is small even for a single group.
@@ -115,8 +120,8 @@ def exact_quantiles(df: DataFrame, value, probs, group_cols=None,
     vals = pack_groups(df, group_cols).select(GROUP_KEY, nan_to_null(vcol.cast("double")).alias("_v"),
                                               wcol.alias("_w"))
     counts = (vals.where(F.col("_v").isNotNull())
-              .groupBy(GROUP_KEY, "_v").agg(F.sum("_w").alias("_c")))
-    ranked = prefix_totals(counts, ["_v"], ["_c"], F.col("_v"), keep_range=True)
+              .groupBy(GROUP_KEY, "_v").agg(F.sum("_w").alias("_c"))).checkpoint()
+    ranked = prefix_totals(counts, ["_v"], ["_c"], F.col("_v"), keep_range=True, materialize=False)
     sizes = counts.groupBy(GROUP_KEY).agg(F.sum("_c").alias("n"))
     targets = []
     for i, p in enumerate(probs):
