@@ -93,7 +93,8 @@ def score(model: FittedModel, df: DataFrame, out: str = "pd") -> DataFrame:
 
 
 def save_model(model: FittedModel, path: str) -> str:
-    model.pipeline.write().overwrite().save(path)
+    """Save the fitted pipeline to a new folder (an existing one is an error)."""
+    model.pipeline.write().save(path)
     return path
 
 

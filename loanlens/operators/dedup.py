@@ -9,7 +9,7 @@ so a heavily repeated id costs one running maximum, not a buffered group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loanlens.functions.dates import try_parse_month
@@ -35,12 +35,13 @@ def duplicate_ids(loans: DataFrame, key: str = "id", status: str = "loan_status"
 
 
 def latest_snapshot(loans: DataFrame, key: str = "id", payment_month: str = "last_pymnt_d",
-                    status: str = "loan_status") -> tuple[DataFrame, DataFrame]:
-    """One current row per non-null id, and a one-row count of collapsed rows.
+                    status: str = "loan_status") -> tuple[DataFrame, Observation]:
+    """One current row per non-null id, and an observation of rows in and out.
 
     The kept row has the latest payment month (NULL oldest), then a terminal
     status; remaining ties go to the largest row hash, which is stable for
-    identical rows.
+    identical rows. The observation's ``n_rows_in`` and ``n_rows_out`` are
+    filled by whatever action first runs the returned table.
     """
     cols = loans.columns
     rank = F.struct(
@@ -48,12 +49,10 @@ def latest_snapshot(loans: DataFrame, key: str = "id", payment_month: str = "las
         F.col(status).isin(*TERMINAL_STATUSES).cast("int").alias("t"),
         F.xxhash64(*[F.col(f"`{c}`") for c in cols]).alias("h"))
     keyed = loans.where(F.col(key).isNotNull())
+    obs = Observation("latest_snapshot")
     latest = (keyed.groupBy(key)
               .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), rank).alias("row"),
-                   F.count(F.lit(1)).alias("_n")))
-    table = latest.select("row.*")
-    collapsed = latest.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_rows_in"),
-        F.count(F.lit(1)).alias("n_rows_out")).withColumn(
-        "n_rows_collapsed", F.col("n_rows_in") - F.col("n_rows_out"))
-    return table, collapsed
+                   F.count(F.lit(1)).alias("_n"))
+              .observe(obs, F.coalesce(F.sum("_n"), F.lit(0)).alias("n_rows_in"),
+                       F.count(F.lit(1)).alias("n_rows_out")))
+    return latest.select("row.*"), obs

@@ -69,11 +69,14 @@ def build_cohort_table(spark: SparkSession, root: str, store: TableStore | None
 def latest_loan_snapshot(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """One current row per loan id, stored as ``loans_latest``; reports collapsed rows."""
     store = store or TableStore.default(spark)
-    table, collapsed = dedup.latest_snapshot(raw_loans(spark, root))
-    store.save(table, "loans_latest")
-    c = collapsed.first()
-    log.info("loans_latest: %d rows in, %d out, %d collapsed", c["n_rows_in"], c["n_rows_out"],
-             c["n_rows_collapsed"])
+    table, obs = dedup.latest_snapshot(raw_loans(spark, root))
+    versions = {"loans_latest": store.write_version(table, "loans_latest")}
+    n_in, n_out = int(obs.get["n_rows_in"]), int(obs.get["n_rows_out"])
+    report = spark.createDataFrame([(n_in, n_out, n_in - n_out)],
+                                   "n_rows_in bigint, n_rows_out bigint, n_rows_collapsed bigint")
+    versions["loans_latest_report"] = store.write_version(report, "loans_latest_report")
+    store.publish(versions)
+    log.info("loans_latest: %d rows in, %d out, %d collapsed", n_in, n_out, n_in - n_out)
     return shown(store.load("loans_latest"))
 
 

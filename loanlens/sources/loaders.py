@@ -33,6 +33,11 @@ class LoadReport:
     n_rows_kept: int
     n_rows_dropped: int
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame(
+            [(self.table, self.path, self.n_rows_read, self.n_rows_kept, self.n_rows_dropped)],
+            "table_name string, path string, n_rows_read bigint, n_rows_kept bigint, n_rows_dropped bigint")
+
 
 def _as_frame(spark: SparkSession, source, types, schema) -> DataFrame:
     if isinstance(source, DataFrame):
@@ -62,7 +67,8 @@ def load_accepted(spark: SparkSession, source, store: TableStore, schema: T.Stru
     report = LoadReport("raw_accepted", store.table_path("raw_accepted", version),
                         int(m["n_read"]), int(m["n_read"] - m["n_dropped"]), int(m["n_dropped"]))
     if publish:
-        store.publish({"raw_accepted": version})
+        report_version = store.write_version(report.to_frame(spark), "raw_accepted_load_report")
+        store.publish({"raw_accepted": version, "raw_accepted_load_report": report_version})
     return version, report
 
 
@@ -101,7 +107,9 @@ def refresh_tables(spark: SparkSession, accepted_source, rejected_source, store:
     cohort = build_cohort(fresh).observe(obs, F.count(F.lit(1)).alias("n"))
     cohort_version = store.write_version(cohort, "cohort")
     n_cohort = int(obs.get["n"])
-    store.publish({"raw_accepted": acc_version, "raw_rejected": rej_version, "cohort": cohort_version})
+    report_version = store.write_version(acc.to_frame(spark), "raw_accepted_load_report")
+    store.publish({"raw_accepted": acc_version, "raw_rejected": rej_version, "cohort": cohort_version,
+                   "raw_accepted_load_report": report_version})
     return spark.createDataFrame(
         [("raw_accepted", acc.n_rows_kept), ("raw_rejected", rej.n_rows_read), ("cohort", n_cohort)],
         "table_name string, n_rows bigint")

@@ -154,3 +154,16 @@ def test_refresh_publishes_all_tables_together(spark, scratch_dir):
     assert out == {"raw_accepted": 2, "raw_rejected": 2, "cohort": 1}
     assert store.load("cohort").first().default_flag == 0
     assert store.load("raw_rejected").schema["application_date"].dataType.simpleString() == "string"
+
+
+def test_latest_snapshot_prefers_latest_payment_then_terminal(spark):
+    from loanlens.operators.dedup import latest_snapshot
+
+    rows = [("1", "Current", "Jan-2018"), ("1", "Fully Paid", "Mar-2018"), ("1", "Current", None),
+            ("2", "Current", "May-2017"), ("2", "Charged Off", "May-2017"), ("2", "Charged Off", "May-2017"),
+            ("3", "Current", None), (None, "Current", "Jan-2019")]
+    df = spark.createDataFrame(rows, "id string, loan_status string, last_pymnt_d string")
+    table, obs = latest_snapshot(df)
+    got = {r.id: (r.loan_status, r.last_pymnt_d) for r in table.collect()}
+    assert got == {"1": ("Fully Paid", "Mar-2018"), "2": ("Charged Off", "May-2017"), "3": ("Current", None)}
+    assert obs.get["n_rows_in"] == 7 and obs.get["n_rows_out"] == 3
