@@ -35,7 +35,10 @@ BACKTEST_FIRST_QUARTER = 5
 
 
 def _tag(root: str) -> str:
-    return hashlib.md5(root.encode()).hexdigest()[:12]
+    """Names a saved model by its input folder and its training settings."""
+    spec = (f"{root}|{gbt.N_TREES}|{gbt.LEARNING_RATE}|{gbt.MAX_DEPTH}|{gbt.MIN_ROWS_PER_LEAF}|"
+            f"{gbt.MAX_BINS}|{gbt.SEED}")
+    return hashlib.md5(spec.encode()).hexdigest()[:12]
 
 
 def _models(spark: SparkSession) -> ModelStore:

@@ -24,13 +24,16 @@ from loanlens.session import ensure_checkpoint_dir
 from loanlens.sources.tables import TableStore
 
 
-def _tag(source: str) -> str:
-    return hashlib.md5(source.encode()).hexdigest()[:12]
+def _tag(spark: SparkSession, source: str) -> str:
+    # Outputs are tied to the checkpoint that tracks their progress: a job
+    # started with a new checkpoint folder writes a new output as well.
+    ident = f"{source}|{ensure_checkpoint_dir(spark)}"
+    return hashlib.md5(ident.encode()).hexdigest()[:12]
 
 
 def checkpoint_path(spark: SparkSession, job: str, source: str) -> str:
     """The checkpoint folder of one job over one source (stable across restarts)."""
-    return f"{ensure_checkpoint_dir(spark)}/streams/{job}-{_tag(source)}"
+    return f"{ensure_checkpoint_dir(spark)}/streams/{job}-{_tag(spark, source)}"
 
 
 def read_accepted_stream(spark: SparkSession, source: str, schema: T.StructType, fmt: str = "parquet",
@@ -72,7 +75,7 @@ def stream_load_accepted(spark: SparkSession, source: str, store: TableStore, sc
     outputs use Spark's exactly-once file sink. Returns the table and the
     drop-log paths.
     """
-    tag = _tag(source)
+    tag = _tag(spark, source)
     table_path = f"{store.root}/stream/raw_accepted-{tag}"
     drops_path = f"{store.root}/stream/raw_accepted_dropped-{tag}"
     rows = read_accepted_stream(spark, source, schema, fmt, glob=glob)
@@ -103,7 +106,7 @@ def _complete_to_store(store: TableStore, name: str):
 def stream_status_counts(spark: SparkSession, source: str, store: TableStore, schema: T.StructType,
                          fmt: str = "parquet", glob: str | None = None) -> str:
     """Running count of data rows per status; the current counts are stored as a table."""
-    name = f"stream_status_counts-{_tag(source)}"
+    name = f"stream_status_counts-{_tag(spark, source)}"
     rows = read_accepted_stream(spark, source, schema, fmt, glob=glob)
     counts = (rows.where(F.col("loan_amnt").isNotNull()).groupBy("loan_status")
               .agg(F.count(F.lit(1)).alias("n")))
@@ -121,7 +124,7 @@ def stream_vintage_default_rates(spark: SparkSession, source: str, store: TableS
     Only the counts are state; each batch adds its new rows to them, so old
     rows are never reread.
     """
-    name = f"stream_vintage_counts-{_tag(source)}"
+    name = f"stream_vintage_counts-{_tag(spark, source)}"
     rows = read_accepted_stream(spark, source, schema, fmt, glob=glob).drop("_file")
     counts = (build_cohort(rows).groupBy(quarter_start("issue_date").alias("vintage"))
               .agg(F.count(F.lit(1)).alias("n_loans"), F.sum("default_flag").cast("bigint").alias("n_defaults")))
