@@ -42,7 +42,9 @@ class LoadReport:
 def _as_frame(spark: SparkSession, source, types, schema) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
-    return read_export(spark, source, types, schema)
+    # A gzip file is read by a single task; rebalancing before the write lets
+    # adaptive execution cut the rows into evenly sized Parquet files.
+    return read_export(spark, source, types, schema).hint("rebalance")
 
 
 def clean_accepted(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
