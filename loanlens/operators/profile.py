@@ -163,9 +163,9 @@ def column_summary(df: DataFrame, exact: bool = True, relative_error: float = 0.
     txt_aggs = [F.min("value").alias("min"), F.max("value").alias("max"), F.count("value").alias("nn"),
                 F.count(F.lit(1)).alias("rows")]
     if not exact:
-        num_aggs += [F.approx_count_distinct("value", 0.02).alias("approx_unique"),
+        num_aggs += [F.approx_count_distinct("value", 0.005).alias("approx_unique"),
                      F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("q")]
-        txt_aggs += [F.approx_count_distinct("value", 0.02).alias("approx_unique")]
+        txt_aggs += [F.approx_count_distinct("value", 0.005).alias("approx_unique")]
     num_stats = num_all.groupBy("column_name").agg(*num_aggs)
     txt_stats = txt_all.groupBy("column_name").agg(*txt_aggs)
     if exact:

@@ -168,7 +168,7 @@ def approx_distinct_titles_by_state(spark: SparkSession, root: str) -> DataFrame
     """Approximate distinct folded employment titles per borrower state."""
     return (raw_loans(spark, root).groupBy("addr_state")
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.approx_count_distinct(fold_title("emp_title"), 0.01).alias("approx_titles"))
+                 F.approx_count_distinct(fold_title("emp_title"), 0.005).alias("approx_titles"))
             .orderBy(F.asc_nulls_last("addr_state")))
 
 
