@@ -24,8 +24,7 @@ def test_cohort_and_features_do_not_shuffle(spark):
 
 def test_status_filter_reaches_the_scan(spark):
     c = cohort(spark, sf_dir()).select("id", "default_flag")
-    text = c._jdf.queryExecution().explainString(
-        spark._jvm.org.apache.spark.sql.execution.FormattedMode$.MODULE$)
+    text = plan_text(c)
     assert "PushedFilters: [IsNotNull(loan_amnt), In(loan_status" in text
     assert "ReadSchema: struct<id:string,loan_amnt:double,term:string" in text
 
