@@ -6,7 +6,6 @@ import gzip
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from loanlens.operators import checks as K
 from loanlens.operators import profile as P

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from loanlens.operators import features as FT
 from loanlens.operators.ranking import exact_quantiles, roc_auc
 from loanlens.plans.inputs import cohort
