@@ -135,13 +135,30 @@ def top_counts(df: DataFrame, col: str, n: int = 10) -> DataFrame:
             .orderBy(F.desc("n"), F.asc(col)).limit(n))
 
 
+def _wide_text_stats(df: DataFrame, texts: list[str]) -> DataFrame:
+    """``(column_name, min, max, nn, rows)`` for text columns from one ungrouped aggregate."""
+    if not texts:
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, min string, max string, nn bigint, rows bigint")
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, c in enumerate(texts):
+        v = _q(c).cast("string")
+        aggs += [F.min(v).alias(f"mn{i}"), F.max(v).alias(f"mx{i}"), F.count(v).alias(f"nn{i}")]
+    wide = df.agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"mn{i}").alias("min"),
+                              F.col(f"mx{i}").alias("max"), F.col(f"nn{i}").alias("nn"),
+                              F.col("__rows").alias("rows")) for i, c in enumerate(texts)])
+    return wide.select(F.inline(rows))
+
+
 def column_summary(df: DataFrame, exact: bool = True, relative_error: float = 0.01) -> DataFrame:
     """One profile row per column, in column order (see ``SUMMARY_COLUMNS``).
 
-    Values are turned into a long ``(column_name, value)`` form -- one for
-    numeric and one for text columns -- and aggregated per column name, so
-    each task's partial aggregate holds one small state per column and the
-    number of aggregate expressions does not grow with the table's width.
+    Numeric values are turned into a long ``(column_name, value)`` form and
+    aggregated per column name, so each task's partial aggregate holds one
+    small state per column and the number of aggregate expressions does not
+    grow with the table's width; text extremes come from one ungrouped
+    aggregate over the wide rows.
     ``exact=True`` gives exact distinct counts and linearly interpolated
     quartiles from a shuffle of the distinct (column, value) pairs;
     ``exact=False`` uses HyperLogLog++ and ``percentile_approx`` sketches and
@@ -159,14 +176,13 @@ def column_summary(df: DataFrame, exact: bool = True, relative_error: float = 0.
     num_aggs = [F.min("value").cast("string").alias("min"), F.max("value").cast("string").alias("max"),
                 F.count("value").alias("nn"), F.count(F.lit(1)).alias("rows"), F.avg("value").alias("avg"),
                 F.stddev_samp("value").alias("std")]
-    txt_aggs = [F.min("value").alias("min"), F.max("value").alias("max"), F.count("value").alias("nn"),
-                F.count(F.lit(1)).alias("rows")]
     if not exact:
-        num_aggs += [F.approx_count_distinct("value", 0.005).alias("approx_unique"),
+        num_aggs += [F.approx_count_distinct("value", 0.01).alias("approx_unique"),
                      F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("q")]
-        txt_aggs += [F.approx_count_distinct("value", 0.005).alias("approx_unique")]
     num_stats = num_all.groupBy("column_name").agg(*num_aggs)
-    txt_stats = txt_all.groupBy("column_name").agg(*txt_aggs)
+    # Text extremes need string buffers, which Spark aggregates by sorting when
+    # grouped; over the wide rows there is a single group and no sort.
+    txt_stats = _wide_text_stats(df, texts)
     if exact:
         num_counts = num_long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("w"))
         num_exact = exact_quantiles(num_counts, "value", [0.25, 0.5, 0.75], "column_name",
@@ -180,6 +196,9 @@ def column_summary(df: DataFrame, exact: bool = True, relative_error: float = 0.
     else:
         num_stats = num_stats.select("*", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
                                      F.col("q")[2].alias("q75")).drop("q")
+        txt_sketch = txt_long.groupBy("column_name").agg(
+            F.approx_count_distinct("value", 0.01).alias("approx_unique"))
+        txt_stats = txt_stats.join(txt_sketch, "column_name", "left")
     nul = F.lit(None).cast("double")
     txt_stats = txt_stats.select("*", nul.alias("avg"), nul.alias("std"), nul.alias("q25"),
                                  nul.alias("q50"), nul.alias("q75"))
