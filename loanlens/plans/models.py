@@ -34,9 +34,9 @@ OOT_CUTOFF = "2014-07-01"
 BACKTEST_FIRST_QUARTER = 5
 
 
-def _tag(root: str) -> str:
+def _tag(root: str, n_trees: int = gbt.N_TREES) -> str:
     """Names a saved model by its input folder and its training settings."""
-    spec = (f"{root}|{gbt.N_TREES}|{gbt.LEARNING_RATE}|{gbt.MAX_DEPTH}|{gbt.MIN_ROWS_PER_LEAF}|"
+    spec = (f"{root}|{n_trees}|{gbt.LEARNING_RATE}|{gbt.MAX_DEPTH}|{gbt.MIN_ROWS_PER_LEAF}|"
             f"{gbt.MAX_BINS}|{gbt.SEED}")
     return hashlib.md5(spec.encode()).hexdigest()[:12]
 
@@ -76,16 +76,16 @@ def _leakage_data(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]
     return data, cols
 
 
-def _fit_leakage(spark: SparkSession, root: str):
+def _fit_leakage(spark: SparkSession, root: str, n_trees: int = gbt.N_TREES):
     data, cols = _leakage_data(spark, root)
-    model = gbt.fit_classifier(data.where(F.col("split") == TRAIN), cols)
-    path = _models(spark).save(model, f"leakage_exhibit-{_tag(root)}")
+    model = gbt.fit_classifier(data.where(F.col("split") == TRAIN), cols, n_trees=n_trees)
+    path = _models(spark).save(model, f"leakage_exhibit-{_tag(root, n_trees)}")
     return data, cols, model, path
 
 
-def leakage_exhibit_auc(spark: SparkSession, root: str) -> DataFrame:
+def leakage_exhibit_auc(spark: SparkSession, root: str, n_trees: int = gbt.N_TREES) -> DataFrame:
     """Held-out AUC of a model trained only on post-origination columns (expect ~1)."""
-    data, cols, model, _ = _fit_leakage(spark, root)
+    data, cols, model, _ = _fit_leakage(spark, root, n_trees)
     test = gbt.score(model, data.where(F.col("split") == TEST))
     auc = roc_auc(test, "default_flag", "pd").select("auc")
     counts = data.agg(F.count_if(F.col("split") == TRAIN).alias("n_train"),
@@ -94,18 +94,20 @@ def leakage_exhibit_auc(spark: SparkSession, root: str) -> DataFrame:
         "auc", F.lit(auc.first()["auc"]).cast("double"))
 
 
-def leakage_feature_importance(spark: SparkSession, root: str, top: int = 8) -> DataFrame:
+def leakage_feature_importance(spark: SparkSession, root: str, top: int = 8,
+                               n_trees: int = gbt.N_TREES) -> DataFrame:
     """The leaky columns the exhibit model splits on most often."""
-    loaded = _models(spark).load(f"leakage_exhibit-{_tag(root)}")
+    loaded = _models(spark).load(f"leakage_exhibit-{_tag(root, n_trees)}")
     if loaded is None:
-        _, _, model, path = _fit_leakage(spark, root)
+        _, _, model, path = _fit_leakage(spark, root, n_trees)
     else:
         model, path = loaded
     counts = gbt.split_counts(spark, model, f"{path}/pipeline")
     return counts.orderBy(F.desc("importance"), "feature").limit(top)
 
 
-def _holdout(spark: SparkSession, root: str, with_pricing: bool, name: str, extra=(), reuse: bool = False):
+def _holdout(spark: SparkSession, root: str, with_pricing: bool, name: str, extra=(), reuse: bool = False,
+             n_trees: int = gbt.N_TREES):
     """Score the held-out rows with the model fitted on the training rows.
 
     With ``reuse`` the current saved model for this input is used when there
@@ -117,35 +119,37 @@ def _holdout(spark: SparkSession, root: str, with_pricing: bool, name: str, extr
     numeric, text = model_inputs(spark, root, with_pricing)
     keep = [c for c in extra if c not in numeric + text]
     table = table.select("id", "split", "default_flag", *numeric, *text, *keep).checkpoint()
-    loaded = _models(spark).load(f"{name}-{_tag(root)}") if reuse else None
+    loaded = _models(spark).load(f"{name}-{_tag(root, n_trees)}") if reuse else None
     if loaded is not None:
         model, path = loaded
     else:
-        model = gbt.fit_classifier(table.where(F.col("split") == TRAIN), numeric, text)
-        path = _models(spark).save(model, f"{name}-{_tag(root)}")
+        model = gbt.fit_classifier(table.where(F.col("split") == TRAIN), numeric, text, n_trees=n_trees)
+        path = _models(spark).save(model, f"{name}-{_tag(root, n_trees)}")
     return gbt.score(model, table.where(F.col("split") == TEST)), model, path
 
 
-def default_model_a_holdout(spark: SparkSession, root: str) -> DataFrame:
+def default_model_a_holdout(spark: SparkSession, root: str, n_trees: int = gbt.N_TREES) -> DataFrame:
     """Model A probability of default for each held-out loan."""
-    return _holdout(spark, root, False, "model_a")[0].select("id", "default_flag", "pd")
+    return _holdout(spark, root, False, "model_a", n_trees=n_trees)[0].select("id", "default_flag", "pd")
 
 
-def default_model_b_holdout(spark: SparkSession, root: str) -> DataFrame:
+def default_model_b_holdout(spark: SparkSession, root: str, n_trees: int = gbt.N_TREES) -> DataFrame:
     """Model B (with the lender's pricing) probability of default for each held-out loan."""
-    return _holdout(spark, root, True, "model_b")[0].select("id", "default_flag", "pd")
+    return _holdout(spark, root, True, "model_b", n_trees=n_trees)[0].select("id", "default_flag", "pd")
 
 
-def calibration_by_decile(spark: SparkSession, root: str, n_groups: int = 10) -> DataFrame:
+def calibration_by_decile(spark: SparkSession, root: str, n_groups: int = 10,
+                          n_trees: int = gbt.N_TREES) -> DataFrame:
     """Mean predicted PD against the observed default rate in ten risk deciles."""
     from loanlens.modeling.evaluation import calibration_table
 
-    scored = _holdout(spark, root, False, "model_a", reuse=True)[0].select("id", "default_flag", "pd")
+    scored = _holdout(spark, root, False, "model_a", reuse=True, n_trees=n_trees)[0].select(
+        "id", "default_flag", "pd")
     scored = scored.checkpoint()
     return calibration_table(scored, "pd", "default_flag", "id", n_groups)
 
 
-def profit_vs_lender_grades(spark: SparkSession, root: str) -> DataFrame:
+def profit_vs_lender_grades(spark: SparkSession, root: str, n_trees: int = gbt.N_TREES) -> DataFrame:
     """Profit of accepting the lowest-PD held-out loans versus the best-graded ones.
 
     Profit is the realised total payment minus the funded amount, summed over
@@ -154,25 +158,26 @@ def profit_vs_lender_grades(spark: SparkSession, root: str) -> DataFrame:
     from loanlens.modeling.portfolio import compare_strategies
 
     scored, _, _ = _holdout(spark, root, False, "model_a",
-                            extra=("sub_grade", "int_rate", "total_pymnt", "funded_amnt"), reuse=True)
+                            extra=("sub_grade", "int_rate", "total_pymnt", "funded_amnt"), reuse=True,
+                            n_trees=n_trees)
     scored = scored.withColumn("profit", F.col("total_pymnt") - F.col("funded_amnt")).checkpoint()
     return compare_strategies(scored)
 
 
-def feature_attributions(spark: SparkSession, root: str) -> DataFrame:
+def feature_attributions(spark: SparkSession, root: str, n_trees: int = gbt.N_TREES) -> DataFrame:
     """Per held-out loan, additive log-odds attributions of model A to its inputs."""
     from loanlens.modeling.attributions import attributions
 
-    scored, model, path = _holdout(spark, root, False, "model_a", reuse=True)
+    scored, model, path = _holdout(spark, root, False, "model_a", reuse=True, n_trees=n_trees)
     return attributions(model, f"{path}/pipeline", scored.drop("pd"), "id")
 
 
-def _fit_on(train: DataFrame, numeric: list[str], text: list[str]):
+def _fit_on(train: DataFrame, numeric: list[str], text: list[str], n_trees: int = gbt.N_TREES):
     derived = FT.engineer_features(train)
     caps = FT.collect_caps(FT.fit_caps(derived))
     levels = FT.top_categories(derived, "addr_state", 10)
     prepared = FT.state_groups(FT.apply_caps(derived, caps), levels)
-    model = gbt.fit_classifier(prepared, numeric, text)
+    model = gbt.fit_classifier(prepared, numeric, text, n_trees=n_trees)
     return model, caps, levels
 
 
@@ -180,12 +185,13 @@ def _apply(df: DataFrame, caps, levels) -> DataFrame:
     return FT.state_groups(FT.apply_caps(FT.engineer_features(df), caps), levels)
 
 
-def out_of_time_validation(spark: SparkSession, root: str, cutoff: str = OOT_CUTOFF) -> DataFrame:
+def out_of_time_validation(spark: SparkSession, root: str, cutoff: str = OOT_CUTOFF,
+                           n_trees: int = gbt.N_TREES) -> DataFrame:
     """Train model A before ``cutoff``; AUC on each later origination quarter."""
     numeric, text = model_inputs(spark, root)
     c = cohort(spark, root).checkpoint()
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    model, caps, levels = _fit_on(c.where(F.col("issue_date") < cut), numeric, text)
+    model, caps, levels = _fit_on(c.where(F.col("issue_date") < cut), numeric, text, n_trees)
     later = _apply(c.where(F.col("issue_date") >= cut), caps, levels) \
         .withColumn("vintage", quarter_start("issue_date"))
     scored = gbt.score(model, later)
@@ -196,7 +202,7 @@ def out_of_time_validation(spark: SparkSession, root: str, cutoff: str = OOT_CUT
 
 
 def rolling_vintage_backtest(spark: SparkSession, root: str, first: int = BACKTEST_FIRST_QUARTER,
-                             parallel: int = 4) -> DataFrame:
+                             parallel: int = 4, n_trees: int = gbt.N_TREES) -> DataFrame:
     """Walk forward by quarter: train on all earlier quarters, test on the next one.
 
     The fold models are independent, so they are fitted as concurrent Spark
@@ -210,7 +216,7 @@ def rolling_vintage_backtest(spark: SparkSession, root: str, first: int = BACKTE
     def run(q):
         train = c.where(F.col("vintage") < F.lit(q))
         test = c.where(F.col("vintage") == F.lit(q))
-        model, caps, levels = _fit_on(train, numeric, text)
+        model, caps, levels = _fit_on(train, numeric, text, n_trees)
         scored = gbt.score(model, _apply(test, caps, levels))
         auc = roc_auc(scored, "default_flag", "pd").first()
         n_train = train.count()

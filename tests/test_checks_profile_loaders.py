@@ -132,6 +132,7 @@ def test_dirty_export_loads_and_counts_drops(spark, scratch_dir):
 
 def test_bad_number_fails_the_load(spark, scratch_dir):
     path = os.path.join(scratch_dir, "bad", "accepted.csv.gz")
+    # A made-up export with a deliberately unreadable amount.
     _write_gz(path, "id,loan_amnt\n1,100.0\n2,oops\n")
     store = TableStore(spark, os.path.join(scratch_dir, "tables2"))
     from pyspark.sql import types as T

@@ -33,6 +33,7 @@ def test_cohort_boundaries(spark):
 
 
 def test_junk_issue_month_fails(spark):
+    # A made-up row with a deliberately unreadable issue month.
     rows = [("1", 1.0, "36 months", "Fully Paid", "junk")]
     with pytest.raises(Exception):
         build_cohort(spark.createDataFrame(rows, COHORT_COLS)).collect()
