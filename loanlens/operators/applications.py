@@ -37,7 +37,8 @@ def dti_profile_by_year(rejected: DataFrame) -> DataFrame:
     counts = base.groupBy("year").agg(F.count(F.lit(1)).alias("n"),
                                       F.count_if(F.col("dti").isNull()).alias("n_unparsed"),
                                       F.count_if(F.col("dti") < 0).alias("n_negative"))
-    med = exact_quantiles(base.where(F.col("dti") >= 0), "dti", [0.5], "year", ["median_dti"]).drop("n")
+    med = (exact_quantiles(base.where(F.col("dti") >= 0), "dti", [0.5], "year", ["median_dti"])
+           .drop("n", "n_distinct"))
     return counts.join(med, "year", "left").orderBy("year")
 
 

@@ -70,7 +70,7 @@ def describe(df: DataFrame, col: str, percentiles: dict[str, float]) -> DataFram
     moments = df.agg(F.count(v).alias("count"), F.avg(v).alias("mean"),
                      F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max"))
     names = list(percentiles)
-    q = exact_quantiles(df, col, [percentiles[n] for n in names], names=names).drop("n")
+    q = exact_quantiles(df, col, [percentiles[n] for n in names], names=names).drop("n", "n_distinct")
     # Both sides have at most one row; the left join keeps the moments when all values are NULL.
     joined = moments.withColumn("_k", F.lit(1)).join(q.withColumn("_k", F.lit(1)), "_k", "left")
     return joined.select("count", "mean", "std", "min", *names, "max")
@@ -185,13 +185,12 @@ def column_summary(df: DataFrame, exact: bool = True, relative_error: float = 0.
     txt_stats = _wide_text_stats(df, texts)
     if exact:
         num_counts = num_long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("w"))
-        num_exact = exact_quantiles(num_counts, "value", [0.25, 0.5, 0.75], "column_name",
-                                    ["q25", "q50", "q75"], weight="w").withColumnRenamed("n", "_n")
-        num_distinct = num_counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("approx_unique"))
+        num_exact = (exact_quantiles(num_counts, "value", [0.25, 0.5, 0.75], "column_name",
+                                     ["q25", "q50", "q75"], weight="w")
+                     .withColumnRenamed("n", "_n").withColumnRenamed("n_distinct", "approx_unique"))
         txt_distinct = (txt_long.distinct().groupBy("column_name")
                         .agg(F.count(F.lit(1)).alias("approx_unique")))
-        num_stats = (num_stats.join(num_distinct, "column_name", "left")
-                     .join(num_exact.drop("_n"), "column_name", "left"))
+        num_stats = num_stats.join(num_exact.drop("_n"), "column_name", "left")
         txt_stats = txt_stats.join(txt_distinct, "column_name", "left")
     else:
         num_stats = num_stats.select("*", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),

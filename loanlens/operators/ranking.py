@@ -109,7 +109,8 @@ def exact_quantiles(df: DataFrame, value, probs, group_cols=None,
 
     NULL and NaN values are ignored; repeats count. One output row per group
     with a non-null value: the group columns, ``n`` and one column per
-    probability. Values are first counted per distinct value, so repeats
+    probability, plus ``n_distinct`` (distinct values). Values are first
+    counted per distinct value, so repeats
     collapse before any ordering, and the ordering runs per value range.
     ``weight`` names a column of repeat counts when rows are already counted.
     """
@@ -122,15 +123,15 @@ def exact_quantiles(df: DataFrame, value, probs, group_cols=None,
     counts = (vals.where(F.col("_v").isNotNull())
               .groupBy(GROUP_KEY, "_v").agg(F.sum("_w").alias("_c"))).checkpoint()
     ranked = prefix_totals(counts, ["_v"], ["_c"], F.col("_v"), keep_range=True, materialize=False)
-    sizes = counts.groupBy(GROUP_KEY).agg(F.sum("_c").alias("n"))
+    sizes = counts.groupBy(GROUP_KEY).agg(F.sum("_c").alias("n"), F.count(F.lit(1)).alias("n_distinct"))
     targets = []
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("n") - 1)
         targets.append(F.struct(F.lit(i).alias("_i"), F.floor(pos).cast("long").alias("_lo"),
                                 F.ceil(pos).cast("long").alias("_hi"),
                                 (pos - F.floor(pos)).alias("_frac")))
-    wanted = sizes.select(GROUP_KEY, "n", F.explode(F.array(*targets)).alias("_t")).select(
-        GROUP_KEY, "n", "_t.*")
+    wanted = sizes.select(GROUP_KEY, "n", "n_distinct", F.explode(F.array(*targets)).alias("_t")).select(
+        GROUP_KEY, "n", "n_distinct", "_t.*")
     ranks = wanted.select(GROUP_KEY, F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
     # Locate the value range holding each wanted rank (both sides are small),
     # then look the rank up inside that range only.
@@ -149,7 +150,7 @@ def exact_quantiles(df: DataFrame, value, probs, group_cols=None,
            .withColumn("_q", F.when(F.col("_frac") == 0, F.col("_vlo")).otherwise(
                F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac"))))
     out = res.groupBy(GROUP_KEY).agg(
-        F.first("n").alias("n"),
+        F.first("n").alias("n"), F.first("n_distinct").alias("n_distinct"),
         *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(nm) for i, nm in enumerate(names)])
     return unpack_groups(out, group_cols)
 

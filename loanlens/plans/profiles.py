@@ -174,5 +174,5 @@ def approx_distinct_titles_by_state(spark: SparkSession, root: str) -> DataFrame
 
 def exact_income_deciles_by_grade(spark: SparkSession, root: str) -> DataFrame:
     """Exact interpolated income deciles per grade (reference for the sketched version)."""
-    return exact_quantiles(raw_loans(spark, root), "annual_inc", [0.1, 0.5, 0.9], "grade",
-                           ["p10", "p50", "p90"])
+    return (exact_quantiles(raw_loans(spark, root), "annual_inc", [0.1, 0.5, 0.9], "grade",
+                            ["p10", "p50", "p90"]).drop("n_distinct").orderBy(F.asc_nulls_last("grade")))
