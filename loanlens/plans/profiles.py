@@ -14,6 +14,15 @@ from loanlens.plans.cohort_reports import COHORT_SQL
 
 HISTOGRAM_COLUMNS = ["loan_amnt", "dti", "revol_util", "fico_range_low"]
 
+# The 40 cohort columns with the highest NULL share.
+COHORT_MISSINGNESS_TOP40_SQL = f"""
+WITH cohort AS ({COHORT_SQL}),
+m AS (SELECT avg(CASE WHEN COLUMNS(*) IS NULL THEN 1.0 ELSE 0.0 END) FROM cohort)
+SELECT column_name, CAST(missing_share AS DOUBLE) AS missing_share
+FROM (UNPIVOT m ON COLUMNS(*) INTO NAME column_name VALUE missing_share)
+ORDER BY missing_share DESC, column_name LIMIT 40
+"""
+
 # Whether the loan id identifies cohort rows uniquely.
 LOAN_ID_UNIQUENESS_SQL = f"""
 WITH cohort AS ({COHORT_SQL}), k AS (SELECT id, count(*) AS c FROM cohort GROUP BY id)

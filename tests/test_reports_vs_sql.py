@@ -23,6 +23,7 @@ CASES = [
     (cohort_reports.raw_issue_date_range, cohort_reports.RAW_ISSUE_DATE_RANGE_SQL, True),
     (cohort_reports.cohort_shape, cohort_reports.COHORT_SHAPE_SQL, True),
     (profiles.loan_id_uniqueness, profiles.LOAN_ID_UNIQUENESS_SQL, True),
+    (profiles.cohort_missingness_top40, profiles.COHORT_MISSINGNESS_TOP40_SQL, True),
     (profiles.revol_util_above_120, profiles.REVOL_UTIL_ABOVE_120_SQL, True),
     (profiles.top_incomes, profiles.TOP_INCOMES_SQL, True),
     (profiles.top_states, profiles.TOP_STATES_SQL, True),
