@@ -95,3 +95,29 @@ def test_encode_state(spark):
     assert all(r.k == 1 for r in per_row)
     small = FT.encode_state(spark.createDataFrame([("CA",), ("TX",)], "addr_state string"), top_n=2)
     assert "state_Other" not in small.columns
+
+
+def test_caps_ignore_test_rows(spark):
+    from loanlens.operators.split import TEST, TRAIN, stratified_split
+
+    rows = [(str(i), int(i % 6 == 0), float(1000 * (i % 97))) for i in range(600)]
+    df = spark.createDataFrame(rows, "id string, default_flag int, annual_inc double")
+    split = stratified_split(df).checkpoint()
+    before = FT.collect_caps(FT.fit_caps(split.where(F.col("split") == TRAIN)))
+    changed = split.withColumn("annual_inc", F.when(F.col("split") == TEST, F.lit(1e12))
+                               .otherwise(F.col("annual_inc")))
+    after = FT.collect_caps(FT.fit_caps(changed.where(F.col("split") == TRAIN)))
+    assert before == after
+
+
+def test_histogram_bins_sum_to_non_null_count(spark):
+    from loanlens.operators.profile import histogram
+    from loanlens.plans.inputs import cohort
+    from tests.conftest import sf_dir
+
+    c = cohort(spark, sf_dir())
+    cols = ["loan_amnt", "dti", "revol_util", "fico_range_low"]
+    sums = {r.column_name: r.n for r in histogram(c, cols).groupBy("column_name").agg(F.sum("n").alias("n"))
+            .collect()}
+    counts = c.agg(*[F.count(x).alias(x) for x in cols]).first().asDict()
+    assert sums == counts

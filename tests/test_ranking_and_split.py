@@ -85,3 +85,14 @@ def test_split_survives_repartitioning(spark):
     a = {tuple(r) for r in stratified_split(df).select("id", "split").collect()}
     b = {tuple(r) for r in stratified_split(df.repartition(7)).select("id", "split").collect()}
     assert a == b
+
+
+def test_split_cuts_a_hot_key_exactly(spark):
+    # One id carries most rows of its class, so the quota boundary falls inside its copies.
+    rows = [("hot", 0)] * 40 + [(str(i), 0) for i in range(5)] + [(str(i), 1) for i in range(100, 110)]
+    df = spark.createDataFrame(rows, "id string, default_flag int")
+    quotas = class_quotas({0: 45, 1: 10})
+    out = stratified_split(df)
+    counts = {(r.default_flag, r.split): r["count"] for r in out.groupBy("default_flag", "split").count().collect()}
+    assert counts[(0, "test")] == quotas[0] and counts[(1, "test")] == quotas[1]
+    assert out.count() == len(rows)
