@@ -25,29 +25,44 @@ BIAS = "_bias"
 
 
 def _tree_arrays(nodes: pd.DataFrame) -> list[dict]:
+    """Per tree: node arrays indexed by position, with categorical splits as a lookup table."""
     trees = []
     for _, t in nodes.groupby("tree", sort=True):
         t = t.sort_values("node")
         pos = {nid: i for i, nid in enumerate(t["node"].tolist())}
+        n = len(pos)
         left = np.array([pos.get(x, -1) for x in t["left"]], dtype=np.int64)
         right = np.array([pos.get(x, -1) for x in t["right"]], dtype=np.int64)
-        cats = [set(th) if nc and nc > 0 else None
-                for th, nc in zip(t["thresholds"], t["num_categories"])]
-        thr = np.array([th[0] if (th is not None and len(th) and not (nc and nc > 0)) else np.nan
-                        for th, nc in zip(t["thresholds"], t["num_categories"])])
-        root = pos[min(pos)] if 0 not in pos else pos[0]
+        n_cat = np.array([nc if nc and nc > 0 else 0 for nc in t["num_categories"]], dtype=np.int64)
+        is_cat = n_cat > 0
+        thr = np.full(n, np.nan)
+        width = int(n_cat.max()) + 1 if is_cat.any() else 1
+        goes_left = np.zeros((n, width), dtype=bool)
+        for i, (th, nc) in enumerate(zip(t["thresholds"], n_cat)):
+            values = [] if th is None else list(th)
+            if nc > 0:
+                goes_left[i, [int(v) for v in values if 0 <= int(v) < width]] = True
+            elif values:
+                thr[i] = float(values[0])
+        root = pos[0] if 0 in pos else 0
         trees.append({"pred": t["prediction"].to_numpy(float), "feat": t["feature"].to_numpy(np.int64),
-                      "left": left, "right": right, "thr": thr, "cats": cats, "root": root})
+                      "left": left, "right": right, "thr": thr, "is_cat": is_cat,
+                      "goes_left": goes_left, "root": root})
     return trees
 
 
 def _attribute(x: np.ndarray, trees: list[dict], weights: np.ndarray, n_feat: int) -> np.ndarray:
-    """``(rows, n_feat + 1)`` attributions on the log-odds scale; last column is the bias."""
+    """``(rows, n_feat + 1)`` attributions on the log-odds scale; last column is the bias.
+
+    Rows move down each tree together, one level per step, with array
+    operations only.
+    """
     out = np.zeros((x.shape[0], n_feat + 1))
     rows = np.arange(x.shape[0])
     for t, w in zip(trees, weights):
         node = np.full(x.shape[0], t["root"], dtype=np.int64)
         out[:, n_feat] += w * t["pred"][node]
+        width = t["goes_left"].shape[1]
         while True:
             internal = t["left"][node] >= 0
             if not internal.any():
@@ -55,10 +70,8 @@ def _attribute(x: np.ndarray, trees: list[dict], weights: np.ndarray, n_feat: in
             r, nd = rows[internal], node[internal]
             f = t["feat"][nd]
             v = x[r, f]
-            go_left = np.empty(len(r), dtype=bool)
-            for j, (k, val) in enumerate(zip(nd, v)):
-                c = t["cats"][k]
-                go_left[j] = (val in c) if c is not None else (val <= t["thr"][k])
+            cat_idx = np.clip(np.nan_to_num(v, nan=0.0).astype(np.int64), 0, width - 1)
+            go_left = np.where(t["is_cat"][nd], t["goes_left"][nd, cat_idx], v <= t["thr"][nd])
             nxt = np.where(go_left, t["left"][nd], t["right"][nd])
             np.add.at(out, (r, f), w * (t["pred"][nxt] - t["pred"][nd]))
             node[internal] = nxt
