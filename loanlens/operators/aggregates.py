@@ -91,3 +91,45 @@ def shape(df: DataFrame) -> DataFrame:
     """``(n_rows, n_columns)`` of a table."""
     return df.agg(F.count(F.lit(1)).alias("n_rows")).withColumn(
         "n_columns", F.lit(len(df.columns)).cast("int"))
+
+
+def mix_by_vintage(df: DataFrame, by: str, date_col: str = "issue_date",
+                   label: str = "default_flag") -> DataFrame:
+    """``(vintage, by, n_loans, share, n_defaults, default_rate)`` per quarter and group.
+
+    ``share`` is the group's part of its quarter's loans, so a shift in mix
+    can be told apart from a shift in risk inside each group. The quarter
+    totals come from a window over the aggregated groups (quarters times
+    groups rows), never over loan rows.
+    """
+    from pyspark.sql import Window
+
+    counts = (df.groupBy(quarter_start(date_col).alias("vintage"), F.col(by))
+              .agg(*_rate_aggs(label)))
+    w = Window.partitionBy("vintage")
+    return (counts.select("vintage", by, "n_loans",
+                          (F.col("n_loans") / F.sum("n_loans").over(w)).alias("share"),
+                          "n_defaults", (F.col("n_defaults") / F.col("n_loans")).alias("default_rate"))
+            .orderBy(F.asc_nulls_last("vintage"), F.asc_nulls_last(by)))
+
+
+def realised_return_by(df: DataFrame, by: str, term_months: int = 36,
+                       funded: str = "funded_amnt", repaid: str = "total_pymnt") -> DataFrame:
+    """Realised return of finished loans per group, against the rate they were priced at.
+
+    ``net_return`` is total repaid over total funded, minus one, over loans
+    with both amounts known; ``annual_return`` spreads that over the term as
+    a compound yearly rate. ``n_loans`` counts every loan of the group.
+    """
+    known = F.col(funded).isNotNull() & F.col(repaid).isNotNull()
+    out = (df.groupBy(by)
+           .agg(F.count(F.lit(1)).alias("n_loans"),
+                F.count_if(known).alias("n_priced"),
+                F.sum(F.when(known, F.col(funded))).alias("funded_amnt"),
+                F.sum(F.when(known, F.col(repaid))).alias("total_pymnt"),
+                F.avg("int_rate").alias("avg_int_rate")))
+    ratio = F.try_divide(F.col("total_pymnt"), F.col("funded_amnt"))
+    return (out.select(by, "n_loans", "n_priced", "funded_amnt", "total_pymnt", "avg_int_rate",
+                       (ratio - 1).alias("net_return"),
+                       (F.pow(ratio, F.lit(12.0 / term_months)) - 1).alias("annual_return"))
+            .orderBy(F.asc_nulls_last(by)))

@@ -133,6 +133,32 @@ SELECT count(*) AS n_rows,
 FROM cohort
 """
 
+# Sub-grade mix and default fraction per origination quarter.
+SUB_GRADE_MIX_BY_VINTAGE_SQL = f"""
+WITH cohort AS ({COHORT_SQL}),
+g AS (SELECT CAST(date_trunc('quarter', issue_date) AS TIMESTAMP) AS vintage, sub_grade,
+             count(*) AS n_loans, sum(default_flag) AS n_defaults
+      FROM cohort GROUP BY ALL)
+SELECT vintage, sub_grade, n_loans, n_loans / sum(n_loans) OVER (PARTITION BY vintage) AS share,
+       n_defaults, n_defaults / n_loans AS default_rate
+FROM g ORDER BY vintage NULLS LAST, sub_grade NULLS LAST
+"""
+
+# Realised return of the matured cohort per sub-grade: repaid over funded.
+REALISED_RETURN_BY_SUB_GRADE_SQL = f"""
+WITH cohort AS ({COHORT_SQL}),
+g AS (SELECT sub_grade, count(*) AS n_loans,
+             count_if(funded_amnt IS NOT NULL AND total_pymnt IS NOT NULL) AS n_priced,
+             sum(CASE WHEN funded_amnt IS NOT NULL AND total_pymnt IS NOT NULL THEN funded_amnt END) AS funded_amnt,
+             sum(CASE WHEN funded_amnt IS NOT NULL AND total_pymnt IS NOT NULL THEN total_pymnt END) AS total_pymnt,
+             avg(int_rate) AS avg_int_rate
+      FROM cohort GROUP BY 1)
+SELECT sub_grade, n_loans, n_priced, funded_amnt, total_pymnt, avg_int_rate,
+       total_pymnt / NULLIF(funded_amnt, 0) - 1 AS net_return,
+       power(total_pymnt / NULLIF(funded_amnt, 0), 12.0 / 36) - 1 AS annual_return
+FROM g ORDER BY sub_grade NULLS LAST
+"""
+
 
 def cohort_vintage_default_rates(spark: SparkSession, root: str) -> DataFrame:
     """Share of matured 36-month loans that defaulted, per origination quarter."""
@@ -208,3 +234,13 @@ def raw_issue_date_range(spark: SparkSession, root: str) -> DataFrame:
 def cohort_shape(spark: SparkSession, root: str) -> DataFrame:
     """Row and column count of the cohort."""
     return agg.shape(cohort(spark, root))
+
+
+def sub_grade_mix_by_vintage(spark: SparkSession, root: str) -> DataFrame:
+    """Share and default fraction of each sub-grade per origination quarter (mix shift against risk shift)."""
+    return agg.mix_by_vintage(cohort(spark, root), "sub_grade")
+
+
+def realised_return_by_sub_grade(spark: SparkSession, root: str) -> DataFrame:
+    """What matured loans paid back per sub-grade, next to the rate they were priced at."""
+    return agg.realised_return_by(cohort(spark, root), "sub_grade")

@@ -35,13 +35,26 @@ def scratch_dir():
     return tempfile.mkdtemp(prefix="loanlens-case-")
 
 
-@pytest.fixture(scope="session")
-def duck():
-    """DuckDB connection with the sf0.01 tables registered as views."""
+def _duck_over(folder: str):
     import duckdb
 
     con = duckdb.connect()
     for name in ["accepted_loans", "rejected_applications", "column_catalog", "feature_lists"]:
-        path = os.path.join(sf_dir(), f"{name}.parquet")
+        path = os.path.join(folder, f"{name}.parquet")
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck():
+    """DuckDB connection with the sf0.01 tables registered as views."""
+    return _duck_over(sf_dir())
+
+
+@pytest.fixture(scope="session")
+def duck_odd():
+    """DuckDB connection over the small tables with nulls, repeated rows and repeated keys."""
+    folder = sf_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-row tables next to the scale folders")
+    return _duck_over(folder)

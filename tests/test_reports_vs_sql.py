@@ -18,6 +18,8 @@ CASES = [
     (cohort_reports.default_rates_by_fico_band, cohort_reports.DEFAULT_RATES_BY_FICO_BAND_SQL, True),
     (cohort_reports.pricing_by_sub_grade, cohort_reports.PRICING_BY_SUB_GRADE_SQL, True),
     (cohort_reports.top_employer_titles, cohort_reports.TOP_EMPLOYER_TITLES_SQL, True),
+    (cohort_reports.sub_grade_mix_by_vintage, cohort_reports.SUB_GRADE_MIX_BY_VINTAGE_SQL, True),
+    (cohort_reports.realised_return_by_sub_grade, cohort_reports.REALISED_RETURN_BY_SUB_GRADE_SQL, True),
     (cohort_reports.status_mix_by_vintage, cohort_reports.STATUS_MIX_BY_VINTAGE_SQL, False),
     (cohort_reports.raw_status_counts, cohort_reports.RAW_STATUS_COUNTS_SQL, True),
     (cohort_reports.raw_issue_date_range, cohort_reports.RAW_ISSUE_DATE_RANGE_SQL, True),
@@ -58,3 +60,10 @@ def test_report_matches_sql(spark, duck, job, sql, ordered):
     got = rows_of_spark(job(spark, sf_dir()))
     want = rows_of_duck(duck, sql)
     assert_same_rows(got, want, ordered=ordered, rel=1e-9)
+
+
+@pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+def test_report_matches_sql_on_odd_rows(spark, duck_odd, job, sql, ordered):
+    got = rows_of_spark(job(spark, sf_dir("odd")))
+    want = rows_of_duck(duck_odd, sql)
+    assert_same_rows(got, want, ordered=ordered, rel=1e-9)
