@@ -125,7 +125,7 @@ def income_caps(spark: SparkSession, root: str) -> DataFrame:
 
 def capped_features(spark: SparkSession, root: str) -> DataFrame:
     """Income and utilisation clipped to training bounds; ratios from raw income."""
-    split = split_cohort(spark, root).checkpoint()
+    split = split_cohort(spark, root).select("id", "split", "loan_amnt", "annual_inc", "revol_util").checkpoint()
     caps = FT.collect_caps(FT.fit_caps(split.where(F.col("split") == TRAIN)))
     out = split.withColumn("loan_to_income", loan_to_income("loan_amnt", "annual_inc"))
     return FT.apply_caps(out, caps).select("id", "split", "annual_inc", "revol_util", "loan_to_income")
@@ -158,6 +158,11 @@ def build_train_features(split: DataFrame) -> tuple[DataFrame, dict, list]:
 
 TRAIN_FEATURE_COLUMNS = ["id", "split", "default_flag"] + FT.DERIVED_COLUMNS + \
     ["annual_inc", "revol_util", "state_group"]
+# Cohort columns the feature table is built from: the derived features'
+# inputs, the capped columns and the state.
+TRAIN_FEATURE_INPUTS = ["id", "split", "default_flag", "issue_date", "emp_length", "fico_range_low",
+                        "fico_range_high", "loan_amnt", "installment", "revol_bal", "earliest_cr_line",
+                        "annual_inc", "revol_util", "addr_state"]
 
 
 def train_feature_table(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
@@ -166,7 +171,10 @@ def train_feature_table(spark: SparkSession, root: str, store: TableStore | None
     Writes three tables: ``train_features``, ``feature_caps`` and
     ``state_levels``, published together.
     """
-    split = split_cohort(spark, root).checkpoint()
+    # Only the inputs are kept before cutting lineage, so the checkpoint holds
+    # a tenth of the cohort's width.
+    split = split_cohort(spark, root)
+    split = split.select(*_present(split, TRAIN_FEATURE_INPUTS)).checkpoint()
     table, caps, levels = build_train_features(split)
     table = table.select(*TRAIN_FEATURE_COLUMNS)
     store = store or TableStore.default(spark)

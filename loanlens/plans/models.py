@@ -22,7 +22,7 @@ from loanlens.operators import catalog as C
 from loanlens.operators import features as FT
 from loanlens.operators.ranking import roc_auc
 from loanlens.operators.split import TEST, TRAIN
-from loanlens.plans.features import build_train_features, split_cohort
+from loanlens.plans.features import TRAIN_FEATURE_INPUTS, build_train_features, split_cohort
 from loanlens.plans.inputs import cohort, feature_lists
 from loanlens.sources.tables import TableStore
 
@@ -114,10 +114,12 @@ def _holdout(spark: SparkSession, root: str, with_pricing: bool, name: str, extr
     is one (reports built on a trained model); otherwise a model is fitted
     and saved as the new current one.
     """
-    split = split_cohort(spark, root).checkpoint()
-    table, caps, levels = build_train_features(split)
     numeric, text = model_inputs(spark, root, with_pricing)
     keep = [c for c in extra if c not in numeric + text]
+    split = split_cohort(spark, root)
+    raw = [c for c in numeric + text + keep if c in split.columns and c not in TRAIN_FEATURE_INPUTS]
+    split = split.select(*[c for c in TRAIN_FEATURE_INPUTS if c in split.columns], *raw).checkpoint()
+    table, caps, levels = build_train_features(split)
     table = table.select("id", "split", "default_flag", *numeric, *text, *keep).checkpoint()
     loaded = _models(spark).load(f"{name}-{_tag(root, n_trees)}") if reuse else None
     if loaded is not None:

@@ -96,3 +96,14 @@ def test_split_cuts_a_hot_key_exactly(spark):
     counts = {(r.default_flag, r.split): r["count"] for r in out.groupBy("default_flag", "split").count().collect()}
     assert counts[(0, "test")] == quotas[0] and counts[(1, "test")] == quotas[1]
     assert out.count() == len(rows)
+
+
+def test_hot_key_split_is_the_same_on_every_evaluation(spark):
+    # Copies of one id differ in a payload column, so it shows which copies went to test.
+    rows = [("hot", 0, i) for i in range(40)] + [(str(i), 0, i) for i in range(5)] + \
+        [(str(i), 1, i) for i in range(100, 110)]
+    df = spark.createDataFrame(rows, "id string, default_flag int, payload int").repartition(3)
+    out = stratified_split(df).select("id", "payload", "split")
+    first = sorted(tuple(r) for r in out.collect())
+    again = sorted(tuple(r) for r in out.collect())
+    assert first == again
