@@ -151,6 +151,28 @@ def _wide_text_stats(df: DataFrame, texts: list[str]) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
+def _weighted_moments(counts: DataFrame) -> DataFrame:
+    """``(column_name, min, max, nn, rows, avg, std)`` from ``(column_name, value, w)`` counts.
+
+    The sample standard deviation takes two passes over the counts (mean,
+    then squared deviations from it), which is as accurate as a streaming
+    update; the per-column means joined back are one row per column.
+    """
+    known = F.col("value").isNotNull()
+    base = counts.groupBy("column_name").agg(
+        F.min("value").cast("string").alias("min"), F.max("value").cast("string").alias("max"),
+        F.coalesce(F.sum(F.when(known, F.col("w"))), F.lit(0)).alias("nn"), F.sum("w").alias("rows"),
+        (F.sum(F.col("value") * F.col("w")) / F.sum(F.when(known, F.col("w")))).alias("avg"))
+    spread = (counts.where(known).join(F.broadcast(base.select("column_name", F.col("avg").alias("_mean"))),
+                                       "column_name")
+              .groupBy("column_name")
+              .agg(F.sum(F.col("w") * (F.col("value") - F.col("_mean")) * (F.col("value") - F.col("_mean")))
+                   .alias("_m2")))
+    return (base.join(spread, "column_name", "left")
+            .withColumn("std", F.when(F.col("nn") > 1, F.sqrt(F.col("_m2") / (F.col("nn") - 1))))
+            .drop("_m2"))
+
+
 def column_summary(df: DataFrame, exact: bool = True, relative_error: float = 0.01) -> DataFrame:
     """One profile row per column, in column order (see ``SUMMARY_COLUMNS``).
 
@@ -159,8 +181,10 @@ def column_summary(df: DataFrame, exact: bool = True, relative_error: float = 0.
     small state per column and the number of aggregate expressions does not
     grow with the table's width; text extremes come from one ungrouped
     aggregate over the wide rows.
-    ``exact=True`` gives exact distinct counts and linearly interpolated
-    quartiles from a shuffle of the distinct (column, value) pairs;
+    ``exact=True`` counts the distinct (column, value) pairs once (repeats
+    collapse in the map-side partial aggregate) and takes every numeric
+    statistic from those counts: moments, exact distinct counts and linearly
+    interpolated quartiles, so the numeric columns are scanned once.
     ``exact=False`` uses HyperLogLog++ and ``percentile_approx`` sketches and
     skips that shuffle.
     """
@@ -170,29 +194,30 @@ def column_summary(df: DataFrame, exact: bool = True, relative_error: float = 0.
     texts = [f.name for f in fields if f.name not in nums]
     num_all = _long(df, nums, "double", keep_nulls=True).withColumn("value", nan_to_null(F.col("value")))
     txt_all = _long(df, texts, "string", keep_nulls=True)
-    num_long = num_all.where(F.col("value").isNotNull())
     txt_long = txt_all.where(F.col("value").isNotNull())
     accuracy = int(round(1 / relative_error)) * 10
-    num_aggs = [F.min("value").cast("string").alias("min"), F.max("value").cast("string").alias("max"),
-                F.count("value").alias("nn"), F.count(F.lit(1)).alias("rows"), F.avg("value").alias("avg"),
-                F.stddev_samp("value").alias("std")]
-    if not exact:
-        num_aggs += [F.approx_count_distinct("value", 0.01).alias("approx_unique"),
-                     F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("q")]
-    num_stats = num_all.groupBy("column_name").agg(*num_aggs)
     # Text extremes need string buffers, which Spark aggregates by sorting when
     # grouped; over the wide rows there is a single group and no sort.
     txt_stats = _wide_text_stats(df, texts)
     if exact:
-        num_counts = num_long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("w"))
-        num_exact = (exact_quantiles(num_counts, "value", [0.25, 0.5, 0.75], "column_name",
-                                     ["q25", "q50", "q75"], weight="w")
+        # One scan of the numeric columns: every statistic, the moments
+        # included, comes from the counted (column, value) pairs.
+        num_counts = (num_all.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("w"))
+                      .checkpoint())
+        num_stats = _weighted_moments(num_counts)
+        num_exact = (exact_quantiles(num_counts.where(F.col("value").isNotNull()), "value", [0.25, 0.5, 0.75],
+                                     "column_name", ["q25", "q50", "q75"], weight="w", counted=True)
                      .withColumnRenamed("n", "_n").withColumnRenamed("n_distinct", "approx_unique"))
         txt_distinct = (txt_long.distinct().groupBy("column_name")
                         .agg(F.count(F.lit(1)).alias("approx_unique")))
         num_stats = num_stats.join(num_exact.drop("_n"), "column_name", "left")
         txt_stats = txt_stats.join(txt_distinct, "column_name", "left")
     else:
+        num_stats = num_all.groupBy("column_name").agg(
+            F.min("value").cast("string").alias("min"), F.max("value").cast("string").alias("max"),
+            F.count("value").alias("nn"), F.count(F.lit(1)).alias("rows"), F.avg("value").alias("avg"),
+            F.stddev_samp("value").alias("std"), F.approx_count_distinct("value", 0.01).alias("approx_unique"),
+            F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("q"))
         num_stats = num_stats.select("*", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
                                      F.col("q")[2].alias("q75")).drop("q")
         txt_sketch = txt_long.groupBy("column_name").agg(

@@ -104,7 +104,8 @@ def prefix_totals(keys: DataFrame, order_cols, weights, proxy: Column,
 
 
 def exact_quantiles(df: DataFrame, value, probs, group_cols=None,
-                    names: list[str] | None = None, weight: str | None = None) -> DataFrame:
+                    names: list[str] | None = None, weight: str | None = None,
+                    counted: bool = False) -> DataFrame:
     """Linearly interpolated quantiles per group (position ``p * (n - 1)``, zero-based).
 
     NULL and NaN values are ignored; repeats count. One output row per group
@@ -112,7 +113,9 @@ def exact_quantiles(df: DataFrame, value, probs, group_cols=None,
     probability, plus ``n_distinct`` (distinct values). Values are first
     counted per distinct value, so repeats
     collapse before any ordering, and the ordering runs per value range.
-    ``weight`` names a column of repeat counts when rows are already counted.
+    ``weight`` names a column of repeat counts when rows are already counted;
+    ``counted=True`` says ``df`` is already one row per (group, value) and
+    materialized (a checkpoint or a stored table), so it is used as it is.
     """
     group_cols = _cols(group_cols)
     names = names or [f"q{i}" for i in range(len(probs))]
@@ -120,8 +123,11 @@ def exact_quantiles(df: DataFrame, value, probs, group_cols=None,
     wcol = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     vals = pack_groups(df, group_cols).select(GROUP_KEY, nan_to_null(vcol.cast("double")).alias("_v"),
                                               wcol.alias("_w"))
-    counts = (vals.where(F.col("_v").isNotNull())
-              .groupBy(GROUP_KEY, "_v").agg(F.sum("_w").alias("_c"))).checkpoint()
+    if counted and weight:
+        counts = vals.where(F.col("_v").isNotNull()).select(GROUP_KEY, "_v", F.col("_w").alias("_c"))
+    else:
+        counts = (vals.where(F.col("_v").isNotNull())
+                  .groupBy(GROUP_KEY, "_v").agg(F.sum("_w").alias("_c"))).checkpoint()
     ranked = prefix_totals(counts, ["_v"], ["_c"], F.col("_v"), keep_range=True, materialize=False)
     sizes = counts.groupBy(GROUP_KEY).agg(F.sum("_c").alias("n"), F.count(F.lit(1)).alias("n_distinct"))
     targets = []
