@@ -133,3 +133,23 @@ def realised_return_by(df: DataFrame, by: str, term_months: int = 36,
                        (ratio - 1).alias("net_return"),
                        (F.pow(ratio, F.lit(12.0 / term_months)) - 1).alias("annual_return"))
             .orderBy(F.asc_nulls_last(by)))
+
+
+def loss_given_default_by(df: DataFrame, by: str, label: str = "default_flag") -> DataFrame:
+    """Loss given default of defaulted loans per group.
+
+    Exposure at default is the funded amount less the principal repaid;
+    the recovery is what was recovered after charge-off less the collection
+    fee. ``lgd`` is one minus total recovery over total exposure, over
+    defaulted loans with all four amounts known and a positive exposure.
+    """
+    ead = F.col("funded_amnt") - F.col("total_rec_prncp")
+    recovered = F.col("recoveries") - F.col("collection_recovery_fee")
+    usable = ead.isNotNull() & recovered.isNotNull() & (ead > 0)
+    out = (df.where(F.col(label) == 1).groupBy(by)
+           .agg(F.count(F.lit(1)).alias("n_defaults"),
+                F.count_if(usable).alias("n_exposed"),
+                F.sum(F.when(usable, ead)).alias("exposure"),
+                F.sum(F.when(usable, recovered)).alias("net_recovery")))
+    return (out.withColumn("lgd", 1 - F.try_divide(F.col("net_recovery"), F.col("exposure")))
+            .orderBy(F.asc_nulls_last(by)))

@@ -159,6 +159,20 @@ SELECT sub_grade, n_loans, n_priced, funded_amnt, total_pymnt, avg_int_rate,
 FROM g ORDER BY sub_grade NULLS LAST
 """
 
+# Loss given default of charged-off cohort loans per grade.
+LOSS_GIVEN_DEFAULT_BY_GRADE_SQL = f"""
+WITH cohort AS ({COHORT_SQL}),
+d AS (SELECT grade, funded_amnt - total_rec_prncp AS ead, recoveries - collection_recovery_fee AS rec
+      FROM cohort WHERE default_flag = 1),
+g AS (SELECT grade, count(*) AS n_defaults,
+             count_if(ead IS NOT NULL AND rec IS NOT NULL AND ead > 0) AS n_exposed,
+             sum(CASE WHEN ead IS NOT NULL AND rec IS NOT NULL AND ead > 0 THEN ead END) AS exposure,
+             sum(CASE WHEN ead IS NOT NULL AND rec IS NOT NULL AND ead > 0 THEN rec END) AS net_recovery
+      FROM d GROUP BY 1)
+SELECT grade, n_defaults, n_exposed, exposure, net_recovery, 1 - net_recovery / NULLIF(exposure, 0) AS lgd
+FROM g ORDER BY grade NULLS LAST
+"""
+
 
 def cohort_vintage_default_rates(spark: SparkSession, root: str) -> DataFrame:
     """Share of matured 36-month loans that defaulted, per origination quarter."""
@@ -244,3 +258,8 @@ def sub_grade_mix_by_vintage(spark: SparkSession, root: str) -> DataFrame:
 def realised_return_by_sub_grade(spark: SparkSession, root: str) -> DataFrame:
     """What matured loans paid back per sub-grade, next to the rate they were priced at."""
     return agg.realised_return_by(cohort(spark, root), "sub_grade")
+
+
+def loss_given_default_by_grade(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the exposure at charge-off that was lost, per lender grade (the LGD beside the PD)."""
+    return agg.loss_given_default_by(cohort(spark, root), "grade")

@@ -20,6 +20,7 @@ CASES = [
     (cohort_reports.top_employer_titles, cohort_reports.TOP_EMPLOYER_TITLES_SQL, True),
     (cohort_reports.sub_grade_mix_by_vintage, cohort_reports.SUB_GRADE_MIX_BY_VINTAGE_SQL, True),
     (cohort_reports.realised_return_by_sub_grade, cohort_reports.REALISED_RETURN_BY_SUB_GRADE_SQL, True),
+    (cohort_reports.loss_given_default_by_grade, cohort_reports.LOSS_GIVEN_DEFAULT_BY_GRADE_SQL, True),
     (cohort_reports.status_mix_by_vintage, cohort_reports.STATUS_MIX_BY_VINTAGE_SQL, False),
     (cohort_reports.raw_status_counts, cohort_reports.RAW_STATUS_COUNTS_SQL, True),
     (cohort_reports.raw_issue_date_range, cohort_reports.RAW_ISSUE_DATE_RANGE_SQL, True),
