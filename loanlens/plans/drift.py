@@ -6,7 +6,7 @@ rows per bin (NULL its own bin) is compared with the baseline's through the
 population stability index, PSI = sum((p - b) * ln(p / b)). Quarters with
 PSI above about 0.25 have drifted materially. The whole computation is one
 long ``(feature, vintage, value)`` table aggregated per feature, quarter
-and bin; only the bin edges (nine numbers per feature) are joined back.
+and bin; only the bin edges (nine numbers per feature) are broadcast back.
 """
 
 from __future__ import annotations
@@ -35,11 +35,15 @@ def drift_by_vintage(df: DataFrame, features: list[str], baseline_quarters: int
     probs = [i / n_bins for i in range(1, n_bins)]
     edges = base.groupBy("feature").agg(
         F.array_distinct(F.percentile_approx("value", probs, 10000)).alias("edges"))
-    binned = long.join(edges, "feature", "left").withColumn(
+    # The edges are at most n_bins - 1 numbers per feature, so they are
+    # broadcast; a shuffle join on the feature alone would send each
+    # feature's whole column to one task.
+    binned = long.join(F.broadcast(edges), "feature", "left").withColumn(
         "bin", F.when(F.col("value").isNull(), F.lit(-1))
         .otherwise(F.size(F.filter(F.coalesce("edges", F.array().cast("array<double>")),
                                    lambda e: e < F.col("value")))))
-    counts = binned.groupBy("feature", "vintage", "bin").agg(F.count(F.lit(1)).alias("k"))
+    counts = binned.groupBy("feature", "vintage", "bin").agg(
+        F.count(F.lit(1)).alias("k"), F.sum("value").alias("sv"))
     per_q = Window.partitionBy("feature", "vintage")
     shares = counts.withColumn("p", F.col("k") / F.sum("k").over(per_q))
     base_shares = (counts.where(F.col("vintage") <= F.lit(last_base)).groupBy("feature", "bin")
@@ -53,9 +57,12 @@ def drift_by_vintage(df: DataFrame, features: list[str], baseline_quarters: int
     p = F.greatest(F.coalesce("p", F.lit(0.0)), F.lit(SHARE_FLOOR))
     b = F.greatest(F.coalesce("b", F.lit(0.0)), F.lit(SHARE_FLOOR))
     psi = full.groupBy("feature", "vintage").agg(F.sum((p - b) * F.log(p / b)).alias("psi"))
-    stats = long.groupBy("feature", "vintage").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(F.col("value").isNull().cast("double")).alias("null_share"),
-        F.avg("value").alias("mean"))
+    # Row counts, null shares and means follow from the bin counts (bin -1
+    # holds the NULLs), so the long table is not aggregated a second time.
+    known = F.col("bin") != -1
+    stats = counts.groupBy("feature", "vintage").agg(
+        F.sum("k").alias("n"), (F.coalesce(F.sum(F.when(~known, F.col("k"))), F.lit(0)) / F.sum("k"))
+        .alias("null_share"), (F.sum("sv") / F.sum(F.when(known, F.col("k")))).alias("mean"))
     return (stats.join(psi, ["feature", "vintage"], "left")
             .withColumn("is_baseline", F.col("vintage") <= F.lit(last_base))
             .orderBy("feature", "vintage"))
