@@ -135,6 +135,13 @@ def realised_return_by(df: DataFrame, by: str, term_months: int = 36,
             .orderBy(F.asc_nulls_last(by)))
 
 
+def _default_amounts() -> tuple[Column, Column, Column]:
+    """Exposure at default, net recovery, and whether both are known with a positive exposure."""
+    ead = F.col("funded_amnt") - F.col("total_rec_prncp")
+    recovered = F.col("recoveries") - F.col("collection_recovery_fee")
+    return ead, recovered, ead.isNotNull() & recovered.isNotNull() & (ead > 0)
+
+
 def loss_given_default_by(df: DataFrame, by: str, label: str = "default_flag") -> DataFrame:
     """Loss given default of defaulted loans per group.
 
@@ -143,9 +150,7 @@ def loss_given_default_by(df: DataFrame, by: str, label: str = "default_flag") -
     fee. ``lgd`` is one minus total recovery over total exposure, over
     defaulted loans with all four amounts known and a positive exposure.
     """
-    ead = F.col("funded_amnt") - F.col("total_rec_prncp")
-    recovered = F.col("recoveries") - F.col("collection_recovery_fee")
-    usable = ead.isNotNull() & recovered.isNotNull() & (ead > 0)
+    ead, recovered, usable = _default_amounts()
     out = (df.where(F.col(label) == 1).groupBy(by)
            .agg(F.count(F.lit(1)).alias("n_defaults"),
                 F.count_if(usable).alias("n_exposed"),
@@ -153,3 +158,52 @@ def loss_given_default_by(df: DataFrame, by: str, label: str = "default_flag") -
                 F.sum(F.when(usable, recovered)).alias("net_recovery")))
     return (out.withColumn("lgd", 1 - F.try_divide(F.col("net_recovery"), F.col("exposure")))
             .orderBy(F.asc_nulls_last(by)))
+
+
+def loss_parameters_by(train: DataFrame, by: str, label: str = "default_flag") -> DataFrame:
+    """Per group, ``lgd`` and ``ead_share`` of the defaulted loans in ``train``.
+
+    ``lgd`` is as in :func:`loss_given_default_by`; ``ead_share`` is the
+    exposure at default over the funded amount of the same loans, the part of
+    the loan still owed when it defaults.
+    """
+    ead, recovered, usable = _default_amounts()
+    out = (train.where(F.col(label) == 1).groupBy(by)
+           .agg(F.sum(F.when(usable, ead)).alias("_ead"),
+                F.sum(F.when(usable, recovered)).alias("_recovered"),
+                F.sum(F.when(usable, F.col("funded_amnt"))).alias("_funded")))
+    return out.select(by, (1 - F.try_divide(F.col("_recovered"), F.col("_ead"))).alias("lgd"),
+                      F.try_divide(F.col("_ead"), F.col("_funded")).alias("ead_share"))
+
+
+def expected_loss_by(scored: DataFrame, train: DataFrame, by: str, pd: str = "pd",
+                     label: str = "default_flag") -> DataFrame:
+    """Model-implied against realised credit loss per group of scored loans.
+
+    The expected loss of a loan is ``pd * funded_amnt * ead_share * lgd``,
+    with ``ead_share`` and ``lgd`` fitted per group on the defaulted loans of
+    ``train`` (a group without such loans gets NULL). The realised loss is the
+    exposure less the net recovery of the scored loans that defaulted;
+    defaulted loans with unknown amounts add nothing to it. Both sides are
+    aggregated to one row per group before they are joined (NULL groups
+    match).
+    """
+    ead, recovered, usable = _default_amounts()
+    defaulted = F.col(label) == 1
+    held = (scored.groupBy(by)
+            .agg(F.count(F.lit(1)).alias("n_loans"),
+                 F.count_if(defaulted).alias("n_defaults"),
+                 F.sum("funded_amnt").alias("funded_amnt"),
+                 F.avg(pd).alias("mean_pd"),
+                 F.avg(F.col(label).cast("double")).alias("default_rate"),
+                 F.sum(F.col(pd) * F.col("funded_amnt")).alias("_pd_funded"),
+                 F.sum(F.when(defaulted & usable, ead - recovered).otherwise(F.lit(0.0))).alias("realised_loss")))
+    params = loss_parameters_by(train, by, label).withColumnRenamed(by, "_by")
+    joined = held.join(params, held[by].eqNullSafe(params["_by"]), "left")
+    expected = F.col("_pd_funded") * F.col("ead_share") * F.col("lgd")
+    return (joined.select(by, "n_loans", "n_defaults", "funded_amnt", "mean_pd", "default_rate", "lgd",
+                          "ead_share", expected.alias("expected_loss"),
+                          F.col("realised_loss").cast("double").alias("realised_loss"),
+                          F.try_divide(expected, F.col("funded_amnt")).alias("expected_loss_rate"),
+                          F.try_divide(F.col("realised_loss"), F.col("funded_amnt")).alias("realised_loss_rate"))
+            .orderBy(F.asc_nulls_last(by)))

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from loanlens.functions.dates import quarter_start
 from loanlens.modeling import gbt
 from loanlens.modeling.registry import ModelStore
+from loanlens.operators import aggregates as agg
 from loanlens.operators import catalog as C
 from loanlens.operators import features as FT
 from loanlens.operators.ranking import roc_auc
@@ -106,21 +107,27 @@ def leakage_feature_importance(spark: SparkSession, root: str, top: int = 8,
     return counts.orderBy(F.desc("importance"), "feature").limit(top)
 
 
-def _holdout(spark: SparkSession, root: str, with_pricing: bool, name: str, extra=(), reuse: bool = False,
-             n_trees: int = gbt.N_TREES):
-    """Score the held-out rows with the model fitted on the training rows.
-
-    With ``reuse`` the current saved model for this input is used when there
-    is one (reports built on a trained model); otherwise a model is fitted
-    and saved as the new current one.
-    """
+def _feature_table(spark: SparkSession, root: str, with_pricing: bool, extra=()):
+    """The split cohort's model inputs (fitted on its training rows) plus ``extra`` columns, materialized."""
     numeric, text = model_inputs(spark, root, with_pricing)
     keep = [c for c in extra if c not in numeric + text]
     split = split_cohort(spark, root)
     raw = [c for c in numeric + text + keep if c in split.columns and c not in TRAIN_FEATURE_INPUTS]
     split = split.select(*[c for c in TRAIN_FEATURE_INPUTS if c in split.columns], *raw).checkpoint()
     table, caps, levels = build_train_features(split)
-    table = table.select("id", "split", "default_flag", *numeric, *text, *keep).checkpoint()
+    return table.select("id", "split", "default_flag", *numeric, *text, *keep).checkpoint(), numeric, text
+
+
+def _holdout(spark: SparkSession, root: str, with_pricing: bool, name: str, extra=(), reuse: bool = False,
+             n_trees: int = gbt.N_TREES, prepared=None):
+    """Score the held-out rows with the model fitted on the training rows.
+
+    With ``reuse`` the current saved model for this input is used when there
+    is one (reports built on a trained model); otherwise a model is fitted
+    and saved as the new current one. ``prepared`` passes in a result of
+    ``_feature_table`` for the same settings.
+    """
+    table, numeric, text = prepared or _feature_table(spark, root, with_pricing, extra)
     loaded = _models(spark).load(f"{name}-{_tag(root, n_trees)}") if reuse else None
     if loaded is not None:
         model, path = loaded
@@ -166,6 +173,22 @@ def profit_vs_lender_grades(spark: SparkSession, root: str, n_trees: int = gbt.N
     return compare_strategies(scored)
 
 
+LOSS_INPUTS = ("grade", "funded_amnt", "total_rec_prncp", "recoveries", "collection_recovery_fee")
+
+
+def expected_loss_by_grade(spark: SparkSession, root: str, n_trees: int = gbt.N_TREES) -> DataFrame:
+    """Model A's expected credit loss per grade on the held-out loans, next to the realised loss.
+
+    Expected loss is PD x exposure x LGD: the held-out PD of each loan times
+    its funded amount, scaled by the share still owed at default and the loss
+    given default, both fitted per grade on the training rows' defaults, so
+    no held-out outcome enters the estimate.
+    """
+    prepared = _feature_table(spark, root, False, LOSS_INPUTS)
+    scored, _, _ = _holdout(spark, root, False, "model_a", reuse=True, n_trees=n_trees, prepared=prepared)
+    return agg.expected_loss_by(scored, prepared[0].where(F.col("split") == TRAIN), "grade")
+
+
 def feature_attributions(spark: SparkSession, root: str, n_trees: int = gbt.N_TREES) -> DataFrame:
     """Per held-out loan, additive log-odds attributions of model A to its inputs."""
     from loanlens.modeling.attributions import attributions

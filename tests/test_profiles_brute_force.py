@@ -153,3 +153,73 @@ def test_portfolio_sums(spark):
         assert r.model_profit == pytest.approx(by_pd["profit"][:k].sum())
         assert r.grade_profit == pytest.approx(by_grade["profit"][:k].sum())
         assert r.model_default_rate == pytest.approx(by_pd["default_flag"][:k].mean())
+
+
+def _brute_expected_loss(scored: pd.DataFrame, train: pd.DataFrame) -> dict:
+    def amounts(df):
+        ead = df["funded_amnt"] - df["total_rec_prncp"]
+        rec = df["recoveries"] - df["collection_recovery_fee"]
+        return ead, rec, ead.notna() & rec.notna() & (ead > 0)
+
+    out = {}
+    ead_t, rec_t, ok_t = amounts(train)
+    ead_s, rec_s, ok_s = amounts(scored)
+    for g in pd.unique(scored["grade"]):
+        in_s = scored["grade"].isna() if pd.isna(g) else scored["grade"] == g
+        in_t = (train["grade"].isna() if pd.isna(g) else train["grade"] == g) & (train["default_flag"] == 1) & ok_t
+        lgd = ead_sh = None
+        if in_t.any():
+            lgd = 1 - rec_t[in_t].sum() / ead_t[in_t].sum()
+            ead_sh = ead_t[in_t].sum() / train["funded_amnt"][in_t].sum()
+        s = scored[in_s]
+        pd_funded = (s["pd"] * s["funded_amnt"]).sum()
+        hit = in_s & (scored["default_flag"] == 1) & ok_s
+        out[None if pd.isna(g) else g] = {
+            "n_loans": len(s), "n_defaults": int((s["default_flag"] == 1).sum()),
+            "lgd": lgd, "ead_share": ead_sh,
+            "expected_loss": None if lgd is None else pd_funded * ead_sh * lgd,
+            "realised_loss": float((ead_s[hit] - rec_s[hit]).sum()),
+        }
+    return out
+
+
+def test_expected_loss_matches_brute_force(spark):
+    from loanlens.operators.aggregates import expected_loss_by
+
+    schema = ("grade string, default_flag int, pd double, funded_amnt double, total_rec_prncp double, "
+              "recoveries double, collection_recovery_fee double")
+    train_rows = [
+        ("A", 1, None, 10000.0, 4000.0, 600.0, 100.0),
+        ("A", 1, None, 5000.0, 1000.0, 0.0, 0.0),
+        ("A", 0, None, 8000.0, 8000.0, 0.0, 0.0),
+        ("B", 1, None, 12000.0, 2000.0, None, 10.0),   # unknown recovery: left out
+        ("B", 1, None, 9000.0, 3000.0, 900.0, 90.0),
+        ("B", 1, None, 7000.0, 7000.0, 0.0, 0.0),      # nothing owed: left out
+        (None, 1, None, 4000.0, 500.0, 50.0, 5.0),
+        ("D", 0, None, 3000.0, 3000.0, 0.0, 0.0),      # no defaults: no parameters
+    ]
+    scored_rows = [
+        ("A", 1, 0.30, 10000.0, 2500.0, 400.0, 40.0),
+        ("A", 0, 0.05, 6000.0, 6000.0, 0.0, 0.0),
+        ("A", 0, 0.10, 6000.0, 6000.0, 0.0, 0.0),      # repeated row
+        ("A", 0, 0.10, 6000.0, 6000.0, 0.0, 0.0),
+        ("B", 1, 0.40, 9000.0, None, 0.0, 0.0),        # unknown principal: no realised loss
+        ("B", 0, 0.20, None, None, None, None),
+        (None, 1, 0.50, 2000.0, 100.0, 20.0, 2.0),
+        ("D", 0, 0.15, 3000.0, 3000.0, 0.0, 0.0),
+        ("E", 1, 0.60, 1000.0, 0.0, 0.0, 0.0),         # grade unseen in training
+    ]
+    train = spark.createDataFrame(train_rows, schema)
+    scored = spark.createDataFrame(scored_rows, schema)
+    got = {r["grade"]: r for r in expected_loss_by(scored, train, "grade").collect()}
+    want = _brute_expected_loss(scored.toPandas(), train.toPandas())
+    assert set(got) == set(want)
+    for g, w in want.items():
+        r = got[g]
+        assert (r.n_loans, r.n_defaults) == (w["n_loans"], w["n_defaults"])
+        for k in ("lgd", "ead_share", "expected_loss"):
+            assert (r[k] is None) == (w[k] is None), (g, k)
+            if w[k] is not None:
+                assert r[k] == pytest.approx(w[k])
+        assert r.realised_loss == pytest.approx(w["realised_loss"])
+    assert got["A"].realised_loss == pytest.approx(10000 - 2500 - 360)
