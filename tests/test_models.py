@@ -72,3 +72,25 @@ def test_calibration_shares_straddling_copies(spark):
     cuts = np.cumsum([0] + [r.n for r in out])
     for r, lo, hi in zip(out, cuts[:-1], cuts[1:]):
         assert r.mean_pd == pytest.approx(pdf["pd"][lo:hi].mean())
+
+
+def test_expected_loss_by_grade_uses_held_out_and_training_rows(spark, split):
+    out = M.expected_loss_by_grade(spark, sf_dir(), n_trees=20).toPandas()
+    cols = ["grade", "default_flag", "funded_amnt", "total_rec_prncp", "recoveries", "collection_recovery_fee"]
+    rows = split.select("split", *cols).toPandas()
+    ead = rows["funded_amnt"] - rows["total_rec_prncp"]
+    rec = rows["recoveries"] - rows["collection_recovery_fee"]
+    known = ead.notna() & rec.notna() & (ead > 0) & (rows["default_flag"] == 1)
+    test = rows["split"] == TEST
+    assert out["n_loans"].sum() == test.sum()
+    for r in out.itertuples():
+        in_grade = rows["grade"].isna() if r.grade is None else rows["grade"] == r.grade
+        held = test & in_grade
+        assert r.n_loans == held.sum()
+        assert r.realised_loss == pytest.approx((ead - rec)[held & known].sum())
+        fit = (rows["split"] == TRAIN) & in_grade & known
+        if fit.any():
+            assert r.lgd == pytest.approx(1 - rec[fit].sum() / ead[fit].sum())
+            assert r.expected_loss > 0 and 0 < r.mean_pd < 1
+        else:
+            assert r.lgd is None or np.isnan(r.lgd)
