@@ -158,6 +158,21 @@ def calibration_by_decile(spark: SparkSession, root: str, n_groups: int = 10,
     return calibration_table(scored, "pd", "default_flag", "id", n_groups)
 
 
+def platt_calibration_summary(spark: SparkSession, root: str, n_trees: int = gbt.N_TREES) -> DataFrame:
+    """Model A's held-out PD before and after cross-fitted Platt calibration.
+
+    One row per score (``pd`` and ``pd_calibrated``): loans scored, mean PD,
+    observed default rate, Brier score and log loss. Calibration rescales
+    the log-odds, so the ranking, and with it the AUC, is unchanged.
+    """
+    from loanlens.modeling.evaluation import platt_cross_fit, score_quality
+
+    scored = _holdout(spark, root, False, "model_a", reuse=True, n_trees=n_trees)[0].select(
+        "id", "default_flag", "pd")
+    calibrated = platt_cross_fit(scored, "pd", "default_flag", "id").checkpoint()
+    return score_quality(calibrated, ["pd", "pd_calibrated"], "default_flag")
+
+
 def profit_vs_lender_grades(spark: SparkSession, root: str, n_trees: int = gbt.N_TREES) -> DataFrame:
     """Profit of accepting the lowest-PD held-out loans versus the best-graded ones.
 

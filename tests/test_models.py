@@ -94,3 +94,12 @@ def test_expected_loss_by_grade_uses_held_out_and_training_rows(spark, split):
             assert r.expected_loss > 0 and 0 < r.mean_pd < 1
         else:
             assert r.lgd is None or np.isnan(r.lgd)
+
+
+def test_platt_calibration_summary_covers_held_out_rows(spark, split):
+    out = {r.score: r for r in M.platt_calibration_summary(spark, sf_dir(), n_trees=20).collect()}
+    n_test = split.where(F.col("split") == TEST).count()
+    assert set(out) == {"pd", "pd_calibrated"}
+    assert out["pd"].n == out["pd_calibrated"].n == n_test
+    assert out["pd"].default_rate == pytest.approx(out["pd_calibrated"].default_rate)
+    assert all(0 < r.brier < 0.25 and r.log_loss > 0 for r in out.values())

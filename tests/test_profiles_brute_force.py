@@ -223,3 +223,59 @@ def test_expected_loss_matches_brute_force(spark):
                 assert r[k] == pytest.approx(w[k])
         assert r.realised_loss == pytest.approx(w["realised_loss"])
     assert got["A"].realised_loss == pytest.approx(10000 - 2500 - 360)
+
+
+def _newton_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    X = np.column_stack([np.ones_like(x), x])
+    w = np.zeros(2)
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-X @ w))
+        step = np.linalg.solve(X.T @ (X * (p * (1 - p))[:, None]), X.T @ (y - p))
+        w += step
+        if np.abs(step).max() < 1e-12:
+            break
+    return w
+
+
+def test_platt_cross_fit_matches_newton_fit_on_other_half(spark):
+    from loanlens.modeling.evaluation import PROB_EPS, platt_cross_fit, score_quality
+    from loanlens.operators.split import stratified_split
+
+    rng = np.random.default_rng(7)
+    z = rng.normal(-1.5, 1.0, 600)
+    y = (rng.random(600) < 1 / (1 + np.exp(-z))).astype(int)
+    raw = 1 / (1 + np.exp(-(2 * z + 0.8)))  # deliberately over-confident and too high
+    rows = [(f"L{i}", float(raw[i]), int(y[i])) for i in range(600)]
+    rows += [("L0", float(raw[0]), int(y[0]))] * 2      # repeated rows of one loan
+    rows += [("n1", None, 1), ("n2", float("nan"), 0), ("n3", 0.3, None)]
+    df = spark.createDataFrame(rows, "id string, pd double, default_flag int")
+
+    out = platt_cross_fit(df, "pd", "default_flag", "id").toPandas()
+    assert len(out) == len(rows)
+    assert out.loc[out["id"].isin(["n1", "n2", "n3"]), "pd_calibrated"].isna().all()
+
+    halves = stratified_split(df.where("pd IS NOT NULL AND NOT isnan(pd) AND default_flag IS NOT NULL"),
+                              "default_flag", "id", 0.5, "_half").toPandas()
+    halves["logit"] = np.log(np.clip(halves["pd"], PROB_EPS, 1 - PROB_EPS)
+                             / (1 - np.clip(halves["pd"], PROB_EPS, 1 - PROB_EPS)))
+    want = {}
+    for fit_on in ("train", "test"):
+        fit = halves[halves["_half"] == fit_on]
+        w = _newton_logistic(fit["logit"].to_numpy(), fit["default_flag"].to_numpy().astype(float))
+        other = halves[halves["_half"] != fit_on]
+        for i, lg in zip(other["id"], other["logit"]):
+            want.setdefault(i, set()).add(round(float(1 / (1 + np.exp(-(w[0] + w[1] * lg)))), 6))
+    got = out.dropna(subset=["pd_calibrated"])
+    for i, v in zip(got["id"], got["pd_calibrated"]):
+        assert any(abs(v - u) < 1e-5 for u in want[i]), i
+
+    q = {r.score: r for r in score_quality(spark.createDataFrame(out), ["pd", "pd_calibrated"]).collect()}
+    ok = out.dropna(subset=["pd_calibrated"])
+    yy = ok["default_flag"].astype(float)
+    for s in ("pd", "pd_calibrated"):
+        p = ok[s].to_numpy()
+        assert q[s].n == len(ok)
+        assert q[s].brier == pytest.approx(float(np.mean((p - yy) ** 2)))
+        pc = np.clip(p, PROB_EPS, 1 - PROB_EPS)
+        assert q[s].log_loss == pytest.approx(float(-np.mean(yy * np.log(pc) + (1 - yy) * np.log(1 - pc))))
+    assert q["pd_calibrated"].brier < q["pd"].brier
