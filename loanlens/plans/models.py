@@ -225,22 +225,55 @@ def _apply(df: DataFrame, caps, levels) -> DataFrame:
     return FT.state_groups(FT.apply_caps(FT.engineer_features(df), caps), levels)
 
 
-def out_of_time_validation(spark: SparkSession, root: str, cutoff: str = OOT_CUTOFF,
-                           n_trees: int = gbt.N_TREES) -> DataFrame:
-    """Train model A before ``cutoff``; AUC on each later origination quarter."""
+def _out_of_time_scores(spark: SparkSession, root: str, cutoff: str, n_trees: int, reuse: bool) -> DataFrame:
+    """Model A fitted on loans issued before ``cutoff``, scoring every later loan (with ``vintage``).
+
+    The fitted model is saved as the current out-of-time model for this
+    input and cutoff; with ``reuse`` a saved one is used instead of a new fit.
+    Caps and state levels are refitted on the same rows (cheap and exact).
+    """
     numeric, text = model_inputs(spark, root)
     c = cohort(spark, root).checkpoint()
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    model, caps, levels = _fit_on(c.where(F.col("issue_date") < cut), numeric, text, n_trees)
+    name = f"model_a_oot-{cutoff}-{_tag(root, n_trees)}"
+    loaded = _models(spark).load(name) if reuse else None
+    if loaded is not None:
+        derived = FT.engineer_features(c.where(F.col("issue_date") < cut))
+        caps = FT.collect_caps(FT.fit_caps(derived))
+        levels = FT.top_categories(derived, "addr_state", 10)
+        model = loaded[0]
+    else:
+        model, caps, levels = _fit_on(c.where(F.col("issue_date") < cut), numeric, text, n_trees)
+        _models(spark).save(model, name)
     later = _apply(c.where(F.col("issue_date") >= cut), caps, levels) \
         .withColumn("vintage", quarter_start("issue_date"))
-    scored = gbt.score(model, later)
+    return gbt.score(model, later)
+
+
+def out_of_time_validation(spark: SparkSession, root: str, cutoff: str = OOT_CUTOFF,
+                           n_trees: int = gbt.N_TREES) -> DataFrame:
+    """Train model A before ``cutoff``; AUC on each later origination quarter."""
+    scored = _out_of_time_scores(spark, root, cutoff, n_trees, reuse=False)
     aucs = roc_auc(scored, "default_flag", "pd", "vintage")
-    counts = later.groupBy("vintage").agg(F.count(F.lit(1)).alias("n_loans"),
-                                          F.sum("default_flag").cast("bigint").alias("n_defaults"))
+    counts = scored.groupBy("vintage").agg(F.count(F.lit(1)).alias("n_loans"),
+                                           F.sum("default_flag").cast("bigint").alias("n_defaults"))
     return counts.join(aucs.select("vintage", "auc"), "vintage", "left").orderBy("vintage")
 
 
+def out_of_time_calibration_by_vintage(spark: SparkSession, root: str, cutoff: str = OOT_CUTOFF,
+                                       n_trees: int = gbt.N_TREES) -> DataFrame:
+    """Mean PD of the out-of-time model A against the observed default rate per later quarter.
+
+    Reuses the saved out-of-time model when there is one. A gap that grows
+    with the quarter is drift the model does not see: ranking (AUC) can hold
+    while the level of risk moves.
+    """
+    from loanlens.modeling.evaluation import calibration_by
+
+    scored = _out_of_time_scores(spark, root, cutoff, n_trees, reuse=True)
+    return calibration_by(scored, "vintage", "pd", "default_flag")
+
+
 def rolling_vintage_backtest(spark: SparkSession, root: str, first: int = BACKTEST_FIRST_QUARTER,
                              parallel: int = 4, n_trees: int = gbt.N_TREES) -> DataFrame:
     """Walk forward by quarter: train on all earlier quarters, test on the next one.

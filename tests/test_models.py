@@ -103,3 +103,20 @@ def test_platt_calibration_summary_covers_held_out_rows(spark, split):
     assert out["pd"].n == out["pd_calibrated"].n == n_test
     assert out["pd"].default_rate == pytest.approx(out["pd_calibrated"].default_rate)
     assert all(0 < r.brier < 0.25 and r.log_loss > 0 for r in out.values())
+
+
+def test_out_of_time_calibration_covers_later_quarters(spark):
+    from loanlens.functions.dates import quarter_start
+    from loanlens.plans.inputs import cohort
+
+    later = (cohort(spark, sf_dir()).where(F.col("issue_date") >= F.lit(M.OOT_CUTOFF).cast("timestamp_ntz"))
+             .groupBy(quarter_start("issue_date").alias("vintage"))
+             .agg(F.count(F.lit(1)).alias("n"), F.avg("default_flag").alias("rate")).collect())
+    want = {r.vintage: r for r in later}
+    M.out_of_time_validation(spark, sf_dir(), n_trees=20).collect()
+    got = M.out_of_time_calibration_by_vintage(spark, sf_dir(), n_trees=20).collect()
+    assert {r.vintage for r in got} == set(want)
+    for r in got:
+        assert r.n_loans == want[r.vintage].n
+        assert r.default_rate == pytest.approx(want[r.vintage].rate)
+        assert 0 < r.mean_pd < 1 and r.calibration_gap == pytest.approx(r.mean_pd - r.default_rate)

@@ -279,3 +279,22 @@ def test_platt_cross_fit_matches_newton_fit_on_other_half(spark):
         pc = np.clip(p, PROB_EPS, 1 - PROB_EPS)
         assert q[s].log_loss == pytest.approx(float(-np.mean(yy * np.log(pc) + (1 - yy) * np.log(1 - pc))))
     assert q["pd_calibrated"].brier < q["pd"].brier
+
+
+def test_calibration_by_group_matches_brute_force(spark):
+    from loanlens.modeling.evaluation import calibration_by
+
+    rows = [("q1", 0.1, 0), ("q1", 0.3, 1), ("q1", 0.3, 1), ("q2", 0.2, 0), ("q2", None, 1),
+            ("q2", float("nan"), 0), ("q2", 0.6, None), (None, 0.5, 1), ("q3", 0.05, 0)]
+    df = spark.createDataFrame(rows, "vintage string, pd double, default_flag int")
+    got = {r.vintage: r for r in calibration_by(df, "vintage").collect()}
+    pdf = df.toPandas()
+    pdf = pdf[pdf["pd"].notna() & pdf["default_flag"].notna()]
+    assert set(got) == set(pdf["vintage"].where(pdf["vintage"].notna(), None))
+    for v, g in pdf.groupby(pdf["vintage"].fillna("<null>")):
+        r = got[None if v == "<null>" else v]
+        y = g["default_flag"].astype(float)
+        assert (r.n_loans, r.n_defaults) == (len(g), int(y.sum()))
+        assert r.mean_pd == pytest.approx(g["pd"].mean())
+        assert r.calibration_gap == pytest.approx(g["pd"].mean() - y.mean())
+        assert r.brier == pytest.approx(float(((g["pd"] - y) ** 2).mean()))
