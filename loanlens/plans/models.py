@@ -274,6 +274,30 @@ def out_of_time_calibration_by_vintage(spark: SparkSession, root: str, cutoff: s
     return calibration_by(scored, "vintage", "pd", "default_flag")
 
 
+def out_of_time_recalibration(spark: SparkSession, root: str, cutoff: str = OOT_CUTOFF,
+                              n_trees: int = gbt.N_TREES) -> DataFrame:
+    """Calibration per later quarter before and after refitting only the PD level.
+
+    The out-of-time model's trees stay as they are; a Platt scaling is fitted
+    on the first quarter after ``cutoff`` and applied to every later quarter.
+    Each row gives a quarter's default rate with the mean PD, gap and Brier
+    score of the original and of the recalibrated PD.
+    """
+    from loanlens.modeling.evaluation import apply_platt, calibration_by, fit_platt
+
+    scored = (_out_of_time_scores(spark, root, cutoff, n_trees, reuse=True)
+              .select("vintage", "default_flag", "pd").checkpoint())
+    first = scored.agg(F.min("vintage")).first()[0]
+    a, b = fit_platt(scored.where(F.col("vintage") == F.lit(first)), "pd", "default_flag")
+    later = scored.where(F.col("vintage") > F.lit(first)).withColumn("pd_recalibrated", apply_platt("pd", a, b))
+    before = calibration_by(later, "vintage", "pd", "default_flag")
+    after = calibration_by(later, "vintage", "pd_recalibrated", "default_flag").select(
+        "vintage", F.col("mean_pd").alias("mean_pd_recalibrated"),
+        F.col("calibration_gap").alias("calibration_gap_recalibrated"),
+        F.col("brier").alias("brier_recalibrated"))
+    return before.join(after, "vintage", "left").orderBy("vintage")
+
+
 def rolling_vintage_backtest(spark: SparkSession, root: str, first: int = BACKTEST_FIRST_QUARTER,
                              parallel: int = 4, n_trees: int = gbt.N_TREES) -> DataFrame:
     """Walk forward by quarter: train on all earlier quarters, test on the next one.

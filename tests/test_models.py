@@ -120,3 +120,15 @@ def test_out_of_time_calibration_covers_later_quarters(spark):
         assert r.n_loans == want[r.vintage].n
         assert r.default_rate == pytest.approx(want[r.vintage].rate)
         assert 0 < r.mean_pd < 1 and r.calibration_gap == pytest.approx(r.mean_pd - r.default_rate)
+
+
+def test_out_of_time_recalibration_scores_quarters_after_the_first(spark):
+    got = M.out_of_time_recalibration(spark, sf_dir(), n_trees=20).collect()
+    plain = {r.vintage: r for r in M.out_of_time_calibration_by_vintage(spark, sf_dir(), n_trees=20).collect()}
+    first = min(plain)
+    assert {r.vintage for r in got} == set(plain) - {first}
+    for r in got:
+        p = plain[r.vintage]
+        assert (r.n_loans, r.default_rate) == (p.n_loans, pytest.approx(p.default_rate))
+        assert r.mean_pd == pytest.approx(p.mean_pd)
+        assert 0 < r.mean_pd_recalibrated < 1 and r.brier_recalibrated > 0
