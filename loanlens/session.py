@@ -43,23 +43,28 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder the cluster names.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder that ``spark.checkpoint.dir`` names, the same in every application.
 
-    The folder comes from ``spark.checkpoint.dir`` (or one already set on the
-    context). Only when neither is set -- a test or a laptop session -- is a
-    private folder created and set.
+    Spark itself writes checkpoints to a new random folder below it each time, so whatever a
+    restart has to find again goes by this path. Only a session that leaves the setting unset
+    (a test or a laptop run) gets a private folder.
     """
-    sc = spark.sparkContext
-    path = sc.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = sc.getConf().get("spark.checkpoint.dir", None)
-        if not path:
-            path = tempfile.mkdtemp(prefix="loanlens-ckpt-")
-        sc.setCheckpointDir(path)
+        path = tempfile.mkdtemp(prefix="loanlens-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return _local_path(path)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Let ``DataFrame.checkpoint`` write below :func:`checkpoint_root`; return that folder."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """Root folder under which jobs store their tables (the session warehouse)."""
     return _local_path(spark.conf.get("spark.sql.warehouse.dir"))
