@@ -144,6 +144,11 @@ def _sizes_fit(a: Column, b: Column) -> Column:
     return 100 * F.least(a, b) >= MIN_PERCENT * F.greatest(a, b)
 
 
+def _in_prefix(at: Column, size: Column, other: Column) -> Column:
+    """Whether a shingle's place is early enough to be the first that a similar pair of these sizes shares."""
+    return at <= size - _needed(size, other)
+
+
 def _possible_partners(documents: DataFrame, sets: DataFrame) -> DataFrame:
     """Sets that may have a partner, with their shared shingles, rarest first.
 
@@ -174,23 +179,27 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _one_each(prefixes: DataFrame, step: int) -> DataFrame:
-    """For every set one other set of another component, with which it shares many prefix shingles.
+    """For every set one of another component, with which it shares many prefix shingles.
 
-    All sets of a shingle look at the same two, of which at least one is in another component.
+    All sets of a shingle look at the same one: one with few shingles of its own, as the original of
+    many edited copies is. Among equals another one is taken in every step.
     """
-    rank = F.struct(F.xxhash64("label", F.lit(step)).alias("x"), F.xxhash64("set_id", F.lit(step)).alias("y"),
+    rank = F.struct(F.floor(20 * F.col("own") / F.col("n")).alias("own"), F.xxhash64("set_id", F.lit(step)).alias("x"),
                     "label", "set_id", "n")
-    ends = (prefixes.groupBy("shingle").agg(F.min(rank).alias("low"), F.max(rank).alias("high"))
-            .where("low.label <> high.label"))
-    other = F.when(F.col("label") != F.col("low.label"), F.col("low")).otherwise(F.col("high"))
-    return (prefixes.join(ends, "shingle").withColumn("other", other)
-            .where(_sizes_fit(F.col("n"), F.col("other.n")))
+    central = prefixes.groupBy("shingle").agg(F.min(rank).alias("other"))
+    return (prefixes.join(central, "shingle")
+            .where((F.col("label") != F.col("other.label")) & _sizes_fit(F.col("n"), F.col("other.n"))
+                   & _in_prefix(F.col("at"), F.col("n"), F.col("other.n")))
             .groupBy(F.col("set_id").alias("a"), F.col("other.set_id").alias("b")).agg(F.count(F.lit(1)).alias("k"))
             .groupBy("a").agg(F.max_by("b", F.struct("k", "b")).alias("b")))
 
 
 def _all_left(prefixes: DataFrame) -> DataFrame:
-    """Every pair of sets in different components that passes the length and positional filters."""
+    """Every pair of sets in different components that passes the length and positional filters.
+
+    The sizes of a pair tell how early its first shared shingle must come in both sets. Shingles
+    that only one set has come first, so edited texts that differ too much seldom meet at all.
+    """
     home = (prefixes.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("k"))
             .groupBy("shingle").agg(F.max_by("label", F.struct("k", "label")).alias("home"),
                                     F.count(F.lit(1)).alias("labels")).where("labels > 1").drop("labels"))
@@ -199,7 +208,8 @@ def _all_left(prefixes: DataFrame) -> DataFrame:
     x, y = mixed.where("label <> home").alias("x"), mixed.alias("y")
     pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label"))
                    & ((F.col("y.label") == F.col("y.home")) | (F.col("x.set_id") < F.col("y.set_id")))
-                   & _sizes_fit(F.col("x.n"), F.col("y.n")))
+                   & _sizes_fit(F.col("x.n"), F.col("y.n")) & _in_prefix(F.col("x.at"), F.col("x.n"), F.col("y.n"))
+                   & _in_prefix(F.col("y.at"), F.col("y.n"), F.col("x.n")))
     first = F.col("x.set_id") < F.col("y.set_id")
     by_id = lambda c, turned=False: F.when(first != turned, F.col(f"x.{c}")).otherwise(F.col(f"y.{c}"))
     after = F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) - 1
@@ -229,20 +239,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sets = stored(shingle_sets(documents), "sets")
     partners = stored(_possible_partners(documents, sets), "partners")
     exploded = partners.select("set_id", "n", "own", F.posexplode(F.slice("shingles", F.lit(1), F.col("joined"))))
-    prefixes = stored(exploded.select("set_id", "n", (F.col("own") + F.col("pos")).alias("at"),
+    prefixes = stored(exploded.select("set_id", "n", "own", (F.col("own") + F.col("pos")).alias("at"),
                                       F.col("col").alias("shingle")), "prefixes")
     labels = partners.select(F.col("set_id").alias("id"), F.col("set_id").alias("label"))
-    step = 0
-    while True:
+    before, step, last = float("inf"), 0, False
+    while not last:
         labelled = prefixes.join(labels.withColumnRenamed("id", "set_id"), "set_id")
         rows, pairs = _pairs_left(labelled)
-        last = pairs <= 2 * rows or step < 0
+        # Comparing one by one goes on only while it clearly cuts the pairs that the last pass makes.
+        last = pairs <= 2 * rows or pairs > 0.8 * before
         if pairs:
-            links = stored(_verified(_all_left(labelled) if last else _one_each(labelled, step), partners), "similar")
-            labels = merge_linked(labels, links)
-            step = -1 if links.isEmpty() else step + 1
-        if last:
-            break
+            chosen = _all_left(labelled) if last else _one_each(labelled, step)
+            labels = merge_linked(labels, stored(_verified(chosen, partners), "similar"))
+        before, step = pairs, step + 1
     joined = sets.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("label", "set_id").alias("label"))
     least = joined.where("label IS NOT NULL").groupBy("label").agg(F.min("doc_id").alias("least"))
