@@ -25,9 +25,9 @@ def monthly_volume(rejected: DataFrame) -> DataFrame:
 
 
 def parse_dti_pct(c) -> F.Column:
-    """``'24.05%'`` to 24.05: trim, drop one trailing ``%``, read as a number (NULL if not)."""
-    text = F.regexp_replace(F.trim(c), "%$", "")
-    return F.trim(text).try_cast("double")
+    """``'24.05%'`` to 24.05: trim, drop one trailing ``%``, read as a decimal number (NULL if not)."""
+    text = F.trim(F.regexp_replace(F.trim(c), "%$", ""))
+    return F.when(text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
 
 
 def dti_profile_by_year(rejected: DataFrame) -> DataFrame:

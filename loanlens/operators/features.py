@@ -118,22 +118,14 @@ def state_groups(df: DataFrame, levels=None, col: str = "addr_state", top_n: int
     return df.withColumn(group_col, group_rare(F.col(col), levels))
 
 
-MAX_ONE_HOT_LEVELS = 1000
-
-
 def one_hot(df: DataFrame, col: str, prefix: str, levels=None) -> DataFrame:
     """Replace ``col`` with one boolean ``<prefix>_<value>`` column per level, sorted.
 
-    Without ``levels`` the observed values are used; at most
-    ``MAX_ONE_HOT_LEVELS`` are fetched, and more than that is an error (such
-    a column should be grouped first, as :func:`encode_state` does).
+    Without ``levels`` the observed values are used. The result is as wide as there are levels, so a
+    column with many should be grouped first, as :func:`encode_state` does.
     """
     if levels is None:
-        found = (df.select(col).where(F.col(col).isNotNull()).distinct()
-                 .limit(MAX_ONE_HOT_LEVELS + 1).collect())
-        if len(found) > MAX_ONE_HOT_LEVELS:
-            raise ValueError(f"{col} has more than {MAX_ONE_HOT_LEVELS} levels; group rare values first")
-        levels = [r[0] for r in found]
+        levels = [r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect()]
     levels = sorted(levels)
     return df.withColumns({f"{prefix}_{v}": F.col(col).eqNullSafe(F.lit(v)) for v in levels}).drop(col)
 

@@ -180,9 +180,11 @@ def roc_auc(df: DataFrame, label: str, score, group_cols=None) -> DataFrame:
     ranked = prefix_totals(per_score, ["_s"], ["_neg"], F.col("_s"))
     contrib = F.col("_pos").cast("double") * (F.col("_neg_before").cast("double")
                                               + F.col("_neg").cast("double") / 2)
-    out = ranked.groupBy(GROUP_KEY).agg(
-        F.sum("_pos").cast("long").alias("n_pos"), F.sum("_neg").cast("long").alias("n_neg"),
-        F.sum(contrib).alias("_area"))
+    sums = [F.coalesce(F.sum("_pos"), F.lit(0)).cast("long").alias("n_pos"),
+            F.coalesce(F.sum("_neg"), F.lit(0)).cast("long").alias("n_neg"), F.sum(contrib).alias("_area")]
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
                  F.col("_area") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double")))
+    if not group_cols:      # one row, also without any score
+        return ranked.agg(*sums).select("n_pos", "n_neg", auc.alias("auc"))
+    out = ranked.groupBy(GROUP_KEY).agg(*sums)
     return unpack_groups(out.select(GROUP_KEY, "n_pos", "n_neg", auc.alias("auc")), group_cols)

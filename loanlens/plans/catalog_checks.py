@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators import catalog as C
 from loanlens.operators import checks as K
-from loanlens.plans.cohort_reports import COHORT_SQL
 from loanlens.plans.inputs import catalog, cohort, feature_lists
 
 log = logging.getLogger(__name__)
 
 # Expected terminal statuses against those present in the cohort.
 CHECK_TERMINAL_STATUSES_SQL = f"""
-WITH cohort AS ({COHORT_SQL}),
+WITH
 e AS (SELECT * FROM (VALUES ('Fully Paid'), ('Charged Off')) t(loan_status)),
 p AS (SELECT DISTINCT loan_status FROM cohort),
 u AS (SELECT coalesce(e.loan_status, p.loan_status) AS loan_status, e.loan_status IS NOT NULL AS expected,
@@ -27,7 +26,6 @@ FROM u ORDER BY 1 NULLS LAST
 
 # Earliest and latest cohort issue date, and whether both lie in the window.
 CHECK_ISSUE_WINDOW_SQL = f"""
-WITH cohort AS ({COHORT_SQL})
 SELECT min(issue_date) AS min_issue_date, max(issue_date) AS max_issue_date,
        coalesce(min(issue_date) >= TIMESTAMP '2012-01-01'
                 AND max(issue_date) < TIMESTAMP '2015-10-01', false) AS passed

@@ -10,24 +10,11 @@ from loanlens.functions.text import fold_title
 from loanlens.operators import aggregates as agg
 from loanlens.plans.inputs import cohort, raw_loans
 
-# The cohort as SQL, shared by the reference queries below.
-COHORT_SQL = """
-SELECT *,
-       CASE WHEN loan_status = 'Charged Off' THEN 1 ELSE 0 END AS default_flag,
-       strptime(issue_d, '%b-%Y') AS issue_date
-FROM accepted_loans
-WHERE loan_amnt IS NOT NULL
-  AND trim(term) = '36 months'
-  AND loan_status IN ('Fully Paid', 'Charged Off')
-  AND strptime(issue_d, '%b-%Y') BETWEEN DATE '2012-01-01' AND TIMESTAMP '2015-09-30 23:59:59.999999'
-"""
-
 # Percent rounded half up to 2 decimals, in integer arithmetic.
 _PCT = "((20000 * sum(default_flag) + count(*)) // (2 * count(*))) / 100.0"
 
 # Default rate per origination quarter.
 VINTAGE_DEFAULT_RATES_SQL = f"""
-WITH cohort AS ({COHORT_SQL})
 SELECT CAST(date_trunc('quarter', issue_date) AS TIMESTAMP) AS vintage,
        count(*) AS n_loans, {_PCT} AS default_rate_pct
 FROM cohort GROUP BY 1 ORDER BY 1
@@ -35,7 +22,6 @@ FROM cohort GROUP BY 1 ORDER BY 1
 
 # Unrounded default fraction per origination quarter.
 VINTAGE_DEFAULT_CURVE_SQL = f"""
-WITH cohort AS ({COHORT_SQL})
 SELECT CAST(date_trunc('quarter', issue_date) AS TIMESTAMP) AS vintage,
        avg(default_flag) AS default_rate
 FROM cohort GROUP BY 1 ORDER BY 1
@@ -43,28 +29,24 @@ FROM cohort GROUP BY 1 ORDER BY 1
 
 # Default rate per lender grade.
 DEFAULT_RATES_BY_GRADE_SQL = f"""
-WITH cohort AS ({COHORT_SQL})
 SELECT grade, count(*) AS n_loans, {_PCT} AS default_rate_pct
 FROM cohort GROUP BY 1 ORDER BY 1 NULLS LAST
 """
 
 # Default rate per borrower state, largest first.
 DEFAULT_RATES_BY_STATE_SQL = f"""
-WITH cohort AS ({COHORT_SQL})
 SELECT addr_state, count(*) AS n_loans, sum(default_flag) AS n_defaults, {_PCT} AS default_rate_pct
 FROM cohort GROUP BY 1 ORDER BY n_loans DESC, addr_state NULLS LAST
 """
 
 # Default rate per loan purpose.
 DEFAULT_RATES_BY_PURPOSE_SQL = f"""
-WITH cohort AS ({COHORT_SQL})
 SELECT purpose, count(*) AS n_loans, sum(default_flag) AS n_defaults, {_PCT} AS default_rate_pct
 FROM cohort GROUP BY 1 ORDER BY 1 NULLS LAST
 """
 
 # Default rate per employment length in years (exact label lookup).
 DEFAULT_RATES_BY_EMP_LENGTH_SQL = f"""
-WITH cohort AS ({COHORT_SQL})
 SELECT CAST(CASE emp_length WHEN '< 1 year' THEN 0 WHEN '1 year' THEN 1 WHEN '2 years' THEN 2
             WHEN '3 years' THEN 3 WHEN '4 years' THEN 4 WHEN '5 years' THEN 5 WHEN '6 years' THEN 6
             WHEN '7 years' THEN 7 WHEN '8 years' THEN 8 WHEN '9 years' THEN 9 WHEN '10+ years' THEN 10
@@ -75,7 +57,6 @@ FROM cohort GROUP BY 1 ORDER BY 1 NULLS LAST
 
 # Default rate per 20-point band of the FICO midpoint.
 DEFAULT_RATES_BY_FICO_BAND_SQL = f"""
-WITH cohort AS ({COHORT_SQL})
 SELECT CAST(20 * floor((fico_range_low + fico_range_high) / 2 / 20) AS DOUBLE) AS band_start,
        count(*) AS n_loans, sum(default_flag) AS n_defaults, {_PCT} AS default_rate_pct
 FROM cohort GROUP BY 1 ORDER BY 1 NULLS LAST
@@ -83,7 +64,6 @@ FROM cohort GROUP BY 1 ORDER BY 1 NULLS LAST
 
 # Mean interest rate and realised default fraction per sub-grade.
 PRICING_BY_SUB_GRADE_SQL = f"""
-WITH cohort AS ({COHORT_SQL})
 SELECT sub_grade, count(*) AS n_loans, sum(default_flag) AS n_defaults,
        avg(int_rate) AS avg_int_rate, sum(default_flag) / count(*) AS default_rate
 FROM cohort GROUP BY 1 ORDER BY 1 NULLS LAST
@@ -91,7 +71,7 @@ FROM cohort GROUP BY 1 ORDER BY 1 NULLS LAST
 
 # The 20 most common folded employment titles.
 TOP_EMPLOYER_TITLES_SQL = f"""
-WITH cohort AS ({COHORT_SQL}),
+WITH
 keyed AS (SELECT NULLIF(lower(trim(regexp_replace(emp_title, '\\s+', ' ', 'g'))), '') AS title_key,
                  default_flag FROM cohort)
 SELECT title_key, count(*) AS n_loans, sum(default_flag) AS n_defaults,
@@ -119,15 +99,8 @@ SELECT loan_status, count(*) AS n FROM accepted_loans WHERE loan_amnt IS NOT NUL
 GROUP BY 1 ORDER BY n DESC, loan_status NULLS LAST
 """
 
-# Earliest and latest issue month of the raw data rows.
-RAW_ISSUE_DATE_RANGE_SQL = """
-SELECT min(strptime(issue_d, '%b-%Y')) AS first_loan, max(strptime(issue_d, '%b-%Y')) AS last_loan
-FROM accepted_loans WHERE loan_amnt IS NOT NULL
-"""
-
 # Cohort rows and columns (every export column plus the two derived ones).
 COHORT_SHAPE_SQL = f"""
-WITH cohort AS ({COHORT_SQL})
 SELECT count(*) AS n_rows,
        CAST((SELECT count(*) FROM (DESCRIBE SELECT * FROM cohort)) AS INTEGER) AS n_columns
 FROM cohort
@@ -135,7 +108,7 @@ FROM cohort
 
 # Sub-grade mix and default fraction per origination quarter.
 SUB_GRADE_MIX_BY_VINTAGE_SQL = f"""
-WITH cohort AS ({COHORT_SQL}),
+WITH
 g AS (SELECT CAST(date_trunc('quarter', issue_date) AS TIMESTAMP) AS vintage, sub_grade,
              count(*) AS n_loans, sum(default_flag) AS n_defaults
       FROM cohort GROUP BY ALL)
@@ -146,7 +119,7 @@ FROM g ORDER BY vintage NULLS LAST, sub_grade NULLS LAST
 
 # Realised return of the matured cohort per sub-grade: repaid over funded.
 REALISED_RETURN_BY_SUB_GRADE_SQL = f"""
-WITH cohort AS ({COHORT_SQL}),
+WITH
 g AS (SELECT sub_grade, count(*) AS n_loans,
              count_if(funded_amnt IS NOT NULL AND total_pymnt IS NOT NULL) AS n_priced,
              sum(CASE WHEN funded_amnt IS NOT NULL AND total_pymnt IS NOT NULL THEN funded_amnt END) AS funded_amnt,
@@ -161,7 +134,7 @@ FROM g ORDER BY sub_grade NULLS LAST
 
 # Loss given default of charged-off cohort loans per grade.
 LOSS_GIVEN_DEFAULT_BY_GRADE_SQL = f"""
-WITH cohort AS ({COHORT_SQL}),
+WITH
 d AS (SELECT grade, funded_amnt - total_rec_prncp AS ead, recoveries - collection_recovery_fee AS rec
       FROM cohort WHERE default_flag = 1),
 g AS (SELECT grade, count(*) AS n_defaults,

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from loanlens.functions.features import loan_to_income
 from loanlens.operators import features as FT
 from loanlens.operators.split import TRAIN, stratified_split
-from loanlens.plans.cohort_reports import COHORT_SQL
 from loanlens.plans.inputs import cohort
 from loanlens.sources.tables import TableStore
 
@@ -26,7 +25,7 @@ ENGINEERED_OUTPUT = ["id", "member_id", "loan_amnt", "funded_amnt", "term", "int
 
 # The 80/20 split: per class, rows ordered by md5(id) then id; the first q_c are test.
 SPLIT_SQL = f"""
-WITH cohort AS ({COHORT_SQL}),
+WITH
 n AS (SELECT default_flag, count(*) AS n_c FROM cohort GROUP BY 1),
 t AS (SELECT sum(n_c) AS n, (sum(n_c) + 4) // 5 AS total FROM n),
 e AS (SELECT default_flag, (total * n_c) // n AS fl, (total * n_c) % n AS rem FROM n, t),
@@ -68,7 +67,7 @@ FROM s, b
 
 # The seven derived features appended to every cohort row (listed columns).
 ENGINEERED_FEATURES_SQL = f"""
-WITH cohort AS ({COHORT_SQL}),
+WITH
 f AS (SELECT *, CAST(CASE emp_length WHEN '< 1 year' THEN 0 WHEN '1 year' THEN 1 WHEN '2 years' THEN 2
             WHEN '3 years' THEN 3 WHEN '4 years' THEN 4 WHEN '5 years' THEN 5 WHEN '6 years' THEN 6
             WHEN '7 years' THEN 7 WHEN '8 years' THEN 8 WHEN '9 years' THEN 9 WHEN '10+ years' THEN 10
@@ -88,7 +87,7 @@ FROM f
 
 # States grouped into the ten most frequent (ties by value) plus Other.
 STATE_GROUPS_SQL = f"""
-WITH cohort AS ({COHORT_SQL}),
+WITH
 top AS (SELECT addr_state FROM cohort WHERE addr_state IS NOT NULL GROUP BY 1
         ORDER BY count(*) DESC, addr_state LIMIT 10)
 SELECT id, addr_state,

@@ -10,13 +10,12 @@ from loanlens.operators import profile as P
 from loanlens.operators.ranking import exact_quantiles
 from loanlens.plans.inputs import cohort, raw_loans
 
-from loanlens.plans.cohort_reports import COHORT_SQL
 
 HISTOGRAM_COLUMNS = ["loan_amnt", "dti", "revol_util", "fico_range_low"]
 
 # The 40 cohort columns with the highest NULL share.
 COHORT_MISSINGNESS_TOP40_SQL = f"""
-WITH cohort AS ({COHORT_SQL}),
+WITH
 m AS (SELECT avg(CASE WHEN COLUMNS(*) IS NULL THEN 1.0 ELSE 0.0 END) FROM cohort)
 SELECT column_name, CAST(missing_share AS DOUBLE) AS missing_share
 FROM (UNPIVOT m ON COLUMNS(*) INTO NAME column_name VALUE missing_share)
@@ -25,7 +24,7 @@ ORDER BY missing_share DESC, column_name LIMIT 40
 
 # Whether the loan id identifies cohort rows uniquely.
 LOAN_ID_UNIQUENESS_SQL = f"""
-WITH cohort AS ({COHORT_SQL}), k AS (SELECT id, count(*) AS c FROM cohort GROUP BY id)
+WITH k AS (SELECT id, count(*) AS c FROM cohort GROUP BY id)
 SELECT CAST(coalesce(sum(c), 0) AS BIGINT) AS n_rows, count(*) AS n_distinct_ids,
        count(*) FILTER (WHERE c > 1) AS n_repeated_ids, count(*) FILTER (WHERE c > 1) = 0 AS is_unique
 FROM k
@@ -33,27 +32,23 @@ FROM k
 
 # Cohort rows with utilisation strictly above 120.
 REVOL_UTIL_ABOVE_120_SQL = f"""
-WITH cohort AS ({COHORT_SQL})
 SELECT count(*) FILTER (WHERE revol_util > 120) AS n_above FROM cohort
 """
 
 # The ten highest incomes of the cohort, ties by id.
 TOP_INCOMES_SQL = f"""
-WITH cohort AS ({COHORT_SQL})
 SELECT id, annual_inc, emp_title, loan_amnt, grade FROM cohort
 ORDER BY annual_inc DESC NULLS LAST, id LIMIT 10
 """
 
 # The ten most frequent cohort states.
 TOP_STATES_SQL = f"""
-WITH cohort AS ({COHORT_SQL})
 SELECT addr_state, count(*) AS n FROM cohort WHERE addr_state IS NOT NULL
 GROUP BY 1 ORDER BY n DESC, addr_state LIMIT 10
 """
 
 # Cohort income: moments, extremes and interpolated upper percentiles.
 ANNUAL_INC_DESCRIBE_SQL = f"""
-WITH cohort AS ({COHORT_SQL})
 SELECT count(annual_inc) AS count, avg(annual_inc) AS mean, stddev_samp(annual_inc) AS std,
        min(annual_inc) AS min, quantile_cont(annual_inc, 0.5) AS p50, quantile_cont(annual_inc, 0.9) AS p90,
        quantile_cont(annual_inc, 0.99) AS p99, quantile_cont(annual_inc, 0.999) AS p999,
@@ -63,7 +58,6 @@ FROM cohort
 
 # Cohort utilisation: moments, extremes and extreme upper percentiles.
 REVOL_UTIL_DESCRIBE_SQL = f"""
-WITH cohort AS ({COHORT_SQL})
 SELECT count(revol_util) AS count, avg(revol_util) AS mean, stddev_samp(revol_util) AS std,
        min(revol_util) AS min, quantile_cont(revol_util, 0.5) AS p50, quantile_cont(revol_util, 0.99) AS p99,
        quantile_cont(revol_util, 0.999) AS p999, quantile_cont(revol_util, 0.9999) AS p9999,
@@ -73,8 +67,7 @@ FROM cohort
 
 # Fifty equal-width bins per column over its own range, empty bins kept.
 _HISTOGRAM_SQL = """
-WITH cohort AS ({cohort}),
-long AS (
+WITH long AS (
   SELECT 'loan_amnt' AS column_name, loan_amnt AS v FROM cohort UNION ALL
   SELECT 'dti', dti FROM cohort UNION ALL
   SELECT 'revol_util', revol_util FROM cohort UNION ALL
@@ -94,9 +87,9 @@ SELECT g.column_name, g.bin, g.lo + (g.bin - 1) * g.w AS lower, g.lo + g.bin * g
 FROM grid g LEFT JOIN c USING (column_name, bin)
 ORDER BY 1, 2
 """
-COHORT_HISTOGRAMS_SQL = _HISTOGRAM_SQL.format(cohort=COHORT_SQL, extra="")
+COHORT_HISTOGRAMS_SQL = _HISTOGRAM_SQL.format(extra="")
 REVOL_UTIL_HISTOGRAM_TO_120_SQL = _HISTOGRAM_SQL.format(
-    cohort=COHORT_SQL, extra="AND column_name = 'revol_util' AND v <= 120")
+    extra="AND column_name = 'revol_util' AND v <= 120")
 
 
 def column_summary(spark: SparkSession, root: str) -> DataFrame:

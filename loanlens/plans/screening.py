@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.operators.ranking import roc_auc
-from loanlens.plans.cohort_reports import COHORT_SQL
 from loanlens.plans.inputs import catalog, cohort
 
 # Exact AUC of the interest rate as a default score (ties count one half).
 INT_RATE_ROC_AUC_SQL = f"""
-WITH cohort AS ({COHORT_SQL}),
+WITH
 s AS (SELECT int_rate, sum(default_flag) AS pos, count(*) - sum(default_flag) AS neg
       FROM cohort WHERE int_rate IS NOT NULL GROUP BY 1),
 c AS (SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY int_rate ROWS BETWEEN UNBOUNDED PRECEDING

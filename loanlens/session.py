@@ -24,17 +24,20 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "loanlens", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.
 
     ANSI mode stays on so that unparseable months and numbers raise instead of
     turning into NULL; the session time zone is UTC because every timestamp the
-    jobs produce is zone-less.
+    jobs produce is zone-less. Master and shuffle partitions are left to the cluster unless given.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

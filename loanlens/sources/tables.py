@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,8 +74,10 @@ class TableStore:
     def current_version(self, name: str) -> str | None:
         try:
             log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
-        except Exception:  # no table was ever published under this root
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None     # no table was ever published under this root
         row = log.where(F.col("table_name") == name).agg(F.max("version")).first()
         return row[0] if row else None
 

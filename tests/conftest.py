@@ -35,6 +35,19 @@ def scratch_dir():
     return tempfile.mkdtemp(prefix="loanlens-case-")
 
 
+def expected_cohort(folder: str):
+    """The matured 36-month loans of 2012 to September 2015, picked with pandas."""
+    import pandas as pd
+
+    loans = pd.read_parquet(os.path.join(folder, "accepted_loans.parquet"))
+    month = pd.to_datetime(loans["issue_d"], format="%b-%Y")
+    wanted = (loans["loan_amnt"].notna() & loans["term"].str.strip().eq("36 months")
+              & loans["loan_status"].isin(["Fully Paid", "Charged Off"])
+              & month.ge("2012-01-01") & month.lt("2015-10-01"))
+    flag = loans["loan_status"].eq("Charged Off").astype("int32")
+    return loans.assign(default_flag=flag, issue_date=month)[wanted]
+
+
 def _duck_over(folder: str):
     import duckdb
 
@@ -42,12 +55,14 @@ def _duck_over(folder: str):
     for name in ["accepted_loans", "rejected_applications", "column_catalog", "feature_lists"]:
         path = os.path.join(folder, f"{name}.parquet")
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    con.register("expected_cohort", expected_cohort(folder))
+    con.sql("CREATE TABLE cohort AS SELECT * FROM expected_cohort")
     return con
 
 
 @pytest.fixture(scope="session")
 def duck():
-    """DuckDB connection with the sf0.01 tables registered as views."""
+    """DuckDB connection with the sf0.01 tables registered as views, and the expected cohort."""
     return _duck_over(sf_dir())
 
 

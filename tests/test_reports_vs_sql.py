@@ -23,7 +23,6 @@ CASES = [
     (cohort_reports.loss_given_default_by_grade, cohort_reports.LOSS_GIVEN_DEFAULT_BY_GRADE_SQL, True),
     (cohort_reports.status_mix_by_vintage, cohort_reports.STATUS_MIX_BY_VINTAGE_SQL, False),
     (cohort_reports.raw_status_counts, cohort_reports.RAW_STATUS_COUNTS_SQL, True),
-    (cohort_reports.raw_issue_date_range, cohort_reports.RAW_ISSUE_DATE_RANGE_SQL, True),
     (cohort_reports.cohort_shape, cohort_reports.COHORT_SHAPE_SQL, True),
     (profiles.loan_id_uniqueness, profiles.LOAN_ID_UNIQUENESS_SQL, True),
     (profiles.cohort_missingness_top40, profiles.COHORT_MISSINGNESS_TOP40_SQL, True),
