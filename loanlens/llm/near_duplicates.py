@@ -206,10 +206,14 @@ def _all_left(prefixes: DataFrame) -> DataFrame:
     mixed = prefixes.join(home, "shingle")
     # Pairs begin at sets outside a shingle's largest component, so none of that component's own are made.
     x, y = mixed.where("label <> home").alias("x"), mixed.alias("y")
+    # At most so many shingles can be shared before this one, and so many after it.
+    earlier = F.least(F.col("x.at") - F.col("x.own"), F.col("y.at") - F.col("y.own"))
+    later = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) - 1
+    most = earlier + 1 + later
     pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label"))
                    & ((F.col("y.label") == F.col("y.home")) | (F.col("x.set_id") < F.col("y.set_id")))
                    & _sizes_fit(F.col("x.n"), F.col("y.n")) & _in_prefix(F.col("x.at"), F.col("x.n"), F.col("y.n"))
-                   & _in_prefix(F.col("y.at"), F.col("y.n"), F.col("x.n")))
+                   & _in_prefix(F.col("y.at"), F.col("y.n"), F.col("x.n")) & (most >= _needed(F.col("x.n"), F.col("y.n"))))
     first = F.col("x.set_id") < F.col("y.set_id")
     by_id = lambda c, turned=False: F.when(first != turned, F.col(f"x.{c}")).otherwise(F.col(f"y.{c}"))
     after = F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) - 1
