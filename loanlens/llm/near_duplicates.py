@@ -31,7 +31,7 @@ from loanlens.sources.tables import read_source
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75            # of the union, that two sets must share
 _PART_SHINGLES = 2_000_000  # that one task sorts at a time
-_SUFFIX_RANGES = 8
+_SIGNATURE_WORDS = 8        # of 64 bits each, for the suffix filter
 
 
 def _sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -152,7 +152,7 @@ def _in_prefix(at: Column, size: Column, other: Column) -> Column:
 def _possible_partners(documents: DataFrame, sets: DataFrame) -> DataFrame:
     """Sets that may have a partner, with their shared shingles, rarest first.
 
-    ``ranges`` counts a set's shared shingles by range of hashes, for the suffix filter.
+    ``bits`` has a bit set for every shared shingle, for the suffix filter.
     """
     distinct = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.max("n_shingles").alias("n"))
     parts = int((distinct.agg(F.sum("n")).first()[0] or 0) // _PART_SHINGLES + 1)
@@ -161,21 +161,49 @@ def _possible_partners(documents: DataFrame, sets: DataFrame) -> DataFrame:
     ordered = shared.groupBy("set_id").agg(F.sort_array(F.collect_set(F.struct("frequency", "shingle"))).alias("s"))
     own = F.col("n") - F.size("s")
     prefix = F.col("n") - F.ceil(MIN_PERCENT * F.col("n") / 100) + 1
-    in_range = lambda i: F.size(F.filter("shingles", lambda x: F.pmod(x, F.lit(_SUFFIX_RANGES)) == i))
-    ranges = F.array(*map(in_range, range(_SUFFIX_RANGES)))
+    bit = lambda x: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(x, 8).bitwiseAND(63).cast("int"))
+    word = lambda i: F.aggregate(F.filter("shingles", lambda x: F.pmod(x, F.lit(_SIGNATURE_WORDS)) == i),
+                                 F.lit(0).cast("long"), lambda found, x: found.bitwiseOR(bit(x)))
     return (ordered.join(distinct, "set_id").where(own < prefix)
             .select("set_id", "n", own.alias("own"), (prefix - own).cast("int").alias("joined"),
-                    F.col("s.shingle").alias("shingles")).withColumn("ranges", ranges))
+                    F.col("s.shingle").alias("shingles"))
+            .withColumn("bits", F.array(*map(word, range(_SIGNATURE_WORDS)))))
+
+
+def _suffixes_fit(x: str, y: str) -> Column:
+    """Whether the bits of two sets leave room for the overlap they need.
+
+    A bit that only one of them has stands for at least one shingle that the other lacks.
+    """
+    def most(a: str, b: str) -> Column:
+        only = (F.bit_count(F.col(f"{a}.bits")[i].bitwiseAND(F.bitwise_not(F.col(f"{b}.bits")[i])))
+                for i in range(_SIGNATURE_WORDS))
+        return F.col(f"{a}.n") - F.col(f"{a}.own") - sum(only, F.lit(0))
+
+    return F.least(most(x, y), most(y, x)) >= _needed(F.col(f"{x}.n"), F.col(f"{y}.n"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar, after the suffix filter."""
-    side = lambda x: sets.select(F.col("set_id").alias(x), F.struct("n", "ranges", "shingles").alias(f"of_{x}"))
-    need = _needed(F.col("of_a.n"), F.col("of_b.n"))
-    most = sum((F.least(F.col("of_a.ranges")[i], F.col("of_b.ranges")[i]) for i in range(_SUFFIX_RANGES)), F.lit(0))
+    """The pairs ``a``, ``b`` whose sets are similar."""
+    side = lambda x: sets.select(F.col("set_id").alias(x), F.struct("n", "shingles").alias(f"of_{x}"))
     overlap = F.size(F.array_intersect("of_a.shingles", "of_b.shingles"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(F.when(most >= need, overlap >= need).otherwise(False)).select("a", "b"))
+            .where(overlap >= _needed(F.col("of_a.n"), F.col("of_b.n"))).select("a", "b"))
+
+
+def _contested(prefixes: DataFrame) -> DataFrame:
+    """The rows of shingles that sets of different components share.
+
+    ``home`` is the component that most of a shingle's sets are in, and ``pairs`` adds up to the
+    number of pairs that all shingles would make.
+    """
+    k = F.col("k").cast("double")
+    by_shingle = (prefixes.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("k"))
+                  .groupBy("shingle").agg(F.max_by("label", F.struct("k", "label")).alias("home"),
+                                          F.count(F.lit(1)).alias("labels"),
+                                          ((F.sum(k) - F.sum(k * k) / F.sum(k)) / 2).alias("pairs"))
+                  .where("labels > 1").drop("labels"))
+    return prefixes.join(by_shingle, "shingle")
 
 
 def _one_each(prefixes: DataFrame, step: int) -> DataFrame:
@@ -194,16 +222,13 @@ def _one_each(prefixes: DataFrame, step: int) -> DataFrame:
             .groupBy("a").agg(F.max_by("b", F.struct("k", "b")).alias("b")))
 
 
-def _all_left(prefixes: DataFrame) -> DataFrame:
-    """Every pair of sets in different components that passes the length and positional filters.
+def _all_left(contested: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every pair of sets in different components that passes the length, positional and suffix filters.
 
     The sizes of a pair tell how early its first shared shingle must come in both sets. Shingles
     that only one set has come first, so edited texts that differ too much seldom meet at all.
     """
-    home = (prefixes.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("k"))
-            .groupBy("shingle").agg(F.max_by("label", F.struct("k", "label")).alias("home"),
-                                    F.count(F.lit(1)).alias("labels")).where("labels > 1").drop("labels"))
-    mixed = prefixes.join(home, "shingle")
+    mixed = contested.join(sets.select("set_id", "bits"), "set_id")
     # Pairs begin at sets outside a shingle's largest component, so none of that component's own are made.
     x, y = mixed.where("label <> home").alias("x"), mixed.alias("y")
     # At most so many shingles can be shared before this one, and so many after it.
@@ -213,7 +238,8 @@ def _all_left(prefixes: DataFrame) -> DataFrame:
     pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label"))
                    & ((F.col("y.label") == F.col("y.home")) | (F.col("x.set_id") < F.col("y.set_id")))
                    & _sizes_fit(F.col("x.n"), F.col("y.n")) & _in_prefix(F.col("x.at"), F.col("x.n"), F.col("y.n"))
-                   & _in_prefix(F.col("y.at"), F.col("y.n"), F.col("x.n")) & (most >= _needed(F.col("x.n"), F.col("y.n"))))
+                   & _in_prefix(F.col("y.at"), F.col("y.n"), F.col("x.n")) & (most >= _needed(F.col("x.n"), F.col("y.n")))
+                   & _suffixes_fit("x", "y"))
     first = F.col("x.set_id") < F.col("y.set_id")
     by_id = lambda c, turned=False: F.when(first != turned, F.col(f"x.{c}")).otherwise(F.col(f"y.{c}"))
     after = F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) - 1
@@ -223,15 +249,6 @@ def _all_left(prefixes: DataFrame) -> DataFrame:
             .where(F.col("k") + after >= _needed(F.col("na"), F.col("nb"))).select("a", "b"))
 
 
-def _pairs_left(prefixes: DataFrame) -> tuple[int, int]:
-    """Prefix rows, and the pairs of different components that they would make."""
-    k = F.col("k").cast("double")
-    by_shingle = (prefixes.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("k"))
-                  .groupBy("shingle").agg(F.sum(k).alias("k"), F.sum(k * k).alias("kk")))
-    rows, pairs = by_shingle.agg(F.sum("k"), F.sum((F.col("k") * F.col("k") - F.col("kk")) / 2)).first()
-    return int(rows or 0), int(pairs or 0)
-
-
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Component of similar documents for every document: ``doc_id``, ``n_shingles``, ``component_id``.
 
@@ -243,18 +260,21 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sets = stored(shingle_sets(documents), "sets")
     partners = stored(_possible_partners(documents, sets), "partners")
     exploded = partners.select("set_id", "n", "own", F.posexplode(F.slice("shingles", F.lit(1), F.col("joined"))))
-    prefixes = stored(exploded.select("set_id", "n", "own", (F.col("own") + F.col("pos")).alias("at"),
-                                      F.col("col").alias("shingle")), "prefixes")
+    prefixes = exploded.select("set_id", "n", "own", (F.col("own") + F.col("pos")).alias("at"),
+                               F.col("col").alias("shingle"), F.col("set_id").alias("label"))
     labels = partners.select(F.col("set_id").alias("id"), F.col("set_id").alias("label"))
-    before, step, last = float("inf"), 0, False
+    at_first, before, step, last = None, float("inf"), 0, False
     while not last:
-        labelled = prefixes.join(labels.withColumnRenamed("id", "set_id"), "set_id")
-        rows, pairs = _pairs_left(labelled)
+        # Shingles whose sets are all linked by now have no part in later steps.
+        contested = stored(_contested(prefixes), "contested")
+        rows, pairs = contested.agg(F.count(F.lit(1)), F.coalesce(F.sum("pairs"), F.lit(0.0))).first()
+        at_first = at_first or rows
         # Comparing one by one goes on only while it clearly cuts the pairs that the last pass makes.
-        last = pairs <= 2 * rows or pairs > 0.8 * before
-        if pairs:
-            chosen = _all_left(labelled) if last else _one_each(labelled, step)
+        last = pairs <= 2 * at_first or pairs > 0.8 * before
+        if rows:
+            chosen = _all_left(contested, partners) if last else _one_each(contested, step)
             labels = merge_linked(labels, stored(_verified(chosen, partners), "similar"))
+        prefixes = contested.drop("label", "home", "pairs").join(labels.withColumnRenamed("id", "set_id"), "set_id")
         before, step = pairs, step + 1
     joined = sets.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("label", "set_id").alias("label"))
