@@ -79,9 +79,10 @@ def _attribute(x: np.ndarray, trees: list[dict], weights: np.ndarray, n_feat: in
 
 
 def attributions(model: FittedModel, model_path: str, df: DataFrame, key: str = "id") -> DataFrame:
-    """``(key, feature, attribution)`` rows per loan, plus one ``_bias`` row per loan.
+    """``(key, row, feature, attribution)``: a row per loan and input, and one for the ``_bias``.
 
-    The attributions of a loan sum to ``log(pd / (1 - pd))`` of the model.
+    The attributions of a loan sum to ``log(pd / (1 - pd))`` of the model. ``row`` tells loans with
+    the same key apart.
     """
     spark = df.sparkSession
     nodes = tree_nodes(spark, model, model_path).toPandas()
@@ -93,7 +94,7 @@ def attributions(model: FittedModel, model_path: str, df: DataFrame, key: str =
     assembled = fill_missing(df, model.fill_values)
     for stage in prep:
         assembled = stage.transform(assembled)
-    vectors = assembled.select(F.col(key).alias("key"), vector_to_array("features").alias("x"))
+    vectors = assembled.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), vector_to_array("features").alias("x"))
     bc = spark.sparkContext.broadcast((trees, weights, names))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,10 +105,8 @@ def attributions(model: FittedModel, model_path: str, df: DataFrame, key: str =
                 continue
             x = np.vstack(b["x"].to_numpy())
             a = _attribute(x, t, w, len(nm))
-            keep = a != 0
-            keep[:, -1] = True
-            r, c = np.nonzero(keep)
-            yield pd.DataFrame({key: b["key"].to_numpy()[r], "feature": labels[c], "attribution": a[r, c]})
+            yield pd.DataFrame({key: b["key"].repeat(len(labels)), "row": b["row"].repeat(len(labels)),
+                                "feature": np.tile(labels, len(b)), "attribution": a.ravel()})
 
-    schema = f"{key} string, feature string, attribution double"
+    schema = f"{key} string, row long, feature string, attribution double"
     return vectors.mapInPandas(run, schema)

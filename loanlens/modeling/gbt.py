@@ -36,12 +36,17 @@ CACHE_NODE_IDS = False
 
 @dataclass
 class FittedModel:
-    """A fitted pipeline with the input names in vector order."""
+    """A fitted pipeline with the input names in vector order.
+
+    ``caps`` and ``state_levels`` are what its features were prepared with.
+    """
 
     pipeline: PipelineModel
     feature_names: list[str]
     fill_values: dict = field(default_factory=dict)
     label: str = "default_flag"
+    caps: dict = field(default_factory=dict)
+    state_levels: list = field(default_factory=list)
 
     @property
     def classifier(self):

@@ -28,7 +28,7 @@ class ModelStore:
         path = self._path(name, version)
         model.pipeline.write().save(f"{path}/pipeline")
         info = json.dumps({"feature_names": model.feature_names, "fill_values": model.fill_values,
-                           "label": model.label})
+                           "label": model.label, "caps": model.caps, "state_levels": model.state_levels})
         self.spark.createDataFrame([(info,)], "value string").coalesce(1).write.text(f"{path}/info")
         self.store.publish({f"models/{name}": version})
         return path
@@ -37,8 +37,9 @@ class ModelStore:
         version = self.store.current_version(f"models/{name}")
         if version is None:
             return None
-        path = self._path(name, version)
+        return self.load_from(self._path(name, version))
+
+    def load_from(self, path: str) -> tuple[FittedModel, str]:
+        """The model that :meth:`save` wrote to ``path``, whichever is current by now."""
         info = json.loads(self.spark.read.text(f"{path}/info").first()[0])
-        model = FittedModel(PipelineModel.load(f"{path}/pipeline"), info["feature_names"],
-                            info["fill_values"], info["label"])
-        return model, path
+        return FittedModel(PipelineModel.load(f"{path}/pipeline"), **info), path

@@ -103,10 +103,13 @@ def _scalar(df: DataFrame):
     return df.first()[0]
 
 
-def require_all_passed(report: DataFrame) -> DataFrame:
-    """Raise :class:`CheckFailed` naming every failed check; else return the report."""
-    rows = report.collect()
-    failed = [r["check_name"] for r in rows if not r["passed"]]
+def require_all_passed(report: DataFrame, reported_only: tuple[str, ...] = ()) -> DataFrame:
+    """Raise :class:`CheckFailed` naming every failed check; else return the report.
+
+    The checks of ``reported_only`` may fail without stopping the job.
+    """
+    failed = [r["check_name"] for r in report.where(~F.col("passed")).collect()
+              if r["check_name"] not in reported_only]
     if failed:
         raise CheckFailed(f"cohort checks failed: {failed}")
-    return report.sparkSession.createDataFrame(rows, report.schema)
+    return report

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.operators import catalog as C
 from loanlens.operators import checks as K
 from loanlens.plans.inputs import catalog, cohort, feature_lists
+from loanlens.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
 
@@ -94,10 +95,14 @@ def check_issue_window(spark: SparkSession, root: str) -> DataFrame:
     return K.check_issue_window(cohort(spark, root))
 
 
-def cohort_validation_suite(spark: SparkSession, root: str) -> DataFrame:
-    """All cohort checks in one job; raises after reporting if any fails."""
-    report = K.validation_suite(cohort(spark, root), feature_lists(spark, root))
-    return K.require_all_passed(report)
+def cohort_validation_suite(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """All cohort checks in one job, stored as table ``cohort_checks``; then raises if one failed.
+
+    Exports repeat loans, so repeated ids are only reported.
+    """
+    store = store or TableStore.default(spark)
+    store.save(K.validation_suite(cohort(spark, root), feature_lists(spark, root)), "cohort_checks")
+    return K.require_all_passed(store.load("cohort_checks"), reported_only=("unique_id",))
 
 
 def cohort_validation_report(spark: SparkSession, root: str) -> DataFrame:

@@ -25,7 +25,7 @@ from loanlens.operators.ranking import roc_auc
 from loanlens.operators.split import TEST, TRAIN
 from loanlens.plans.features import TRAIN_FEATURE_INPUTS, build_train_features, split_cohort
 from loanlens.plans.inputs import cohort, feature_lists
-from loanlens.sources.tables import TableStore
+from loanlens.sources.tables import TableStore, read_source
 
 # Raw model A columns replaced by derived features.
 REPLACED_BY_DERIVED = {"emp_length", "addr_state", "earliest_cr_line"}
@@ -35,9 +35,17 @@ OOT_CUTOFF = "2014-07-01"
 BACKTEST_FIRST_QUARTER = 5
 
 
-def _tag(root: str, n_trees: int = gbt.N_TREES) -> str:
-    """Names a saved model by its input folder and its training settings."""
-    spec = (f"{root}|{n_trees}|{gbt.LEARNING_RATE}|{gbt.MAX_DEPTH}|{gbt.MIN_ROWS_PER_LEAF}|"
+def _data_version(spark: SparkSession, root: str) -> str:
+    """Changes with the names, sizes and times of the files that models are fitted on."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    versions = (read_source(spark, root, name).select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()[0]
+                for name in ("accepted_loans", "feature_lists"))
+    return "|".join(map(str, versions))
+
+
+def _tag(spark: SparkSession, root: str, n_trees: int = gbt.N_TREES) -> str:
+    """Names a saved model by the data it was fitted on and its training settings."""
+    spec = (f"{root}|{_data_version(spark, root)}|{n_trees}|{gbt.LEARNING_RATE}|{gbt.MAX_DEPTH}|{gbt.MIN_ROWS_PER_LEAF}|"
             f"{gbt.MAX_BINS}|{gbt.SEED}")
     return hashlib.md5(spec.encode()).hexdigest()[:12]
 
@@ -80,7 +88,7 @@ def _leakage_data(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]
 def _fit_leakage(spark: SparkSession, root: str, n_trees: int = gbt.N_TREES):
     data, cols = _leakage_data(spark, root)
     model = gbt.fit_classifier(data.where(F.col("split") == TRAIN), cols, n_trees=n_trees)
-    path = _models(spark).save(model, f"leakage_exhibit-{_tag(root, n_trees)}")
+    path = _models(spark).save(model, f"leakage_exhibit-{_tag(spark, root, n_trees)}")
     return data, cols, model, path
 
 
@@ -98,7 +106,7 @@ def leakage_exhibit_auc(spark: SparkSession, root: str, n_trees: int = gbt.N_TRE
 def leakage_feature_importance(spark: SparkSession, root: str, top: int = 8,
                                n_trees: int = gbt.N_TREES) -> DataFrame:
     """The leaky columns the exhibit model splits on most often."""
-    loaded = _models(spark).load(f"leakage_exhibit-{_tag(root, n_trees)}")
+    loaded = _models(spark).load(f"leakage_exhibit-{_tag(spark, root, n_trees)}")
     if loaded is None:
         _, _, model, path = _fit_leakage(spark, root, n_trees)
     else:
@@ -115,7 +123,8 @@ def _feature_table(spark: SparkSession, root: str, with_pricing: bool, extra=())
     raw = [c for c in numeric + text + keep if c in split.columns and c not in TRAIN_FEATURE_INPUTS]
     split = split.select(*[c for c in TRAIN_FEATURE_INPUTS if c in split.columns], *raw).checkpoint()
     table, caps, levels = build_train_features(split)
-    return table.select("id", "split", "default_flag", *numeric, *text, *keep).checkpoint(), numeric, text
+    table = table.select("id", "split", "default_flag", *numeric, *text, *keep).checkpoint()
+    return table, numeric, text, caps, levels
 
 
 def _holdout(spark: SparkSession, root: str, with_pricing: bool, name: str, extra=(), reuse: bool = False,
@@ -127,13 +136,14 @@ def _holdout(spark: SparkSession, root: str, with_pricing: bool, name: str, extr
     and saved as the new current one. ``prepared`` passes in a result of
     ``_feature_table`` for the same settings.
     """
-    table, numeric, text = prepared or _feature_table(spark, root, with_pricing, extra)
-    loaded = _models(spark).load(f"{name}-{_tag(root, n_trees)}") if reuse else None
+    table, numeric, text, caps, levels = prepared or _feature_table(spark, root, with_pricing, extra)
+    loaded = _models(spark).load(f"{name}-{_tag(spark, root, n_trees)}") if reuse else None
     if loaded is not None:
         model, path = loaded
     else:
         model = gbt.fit_classifier(table.where(F.col("split") == TRAIN), numeric, text, n_trees=n_trees)
-        path = _models(spark).save(model, f"{name}-{_tag(root, n_trees)}")
+        model.caps, model.state_levels = caps, levels
+        path = _models(spark).save(model, f"{name}-{_tag(spark, root, n_trees)}")
     return gbt.score(model, table.where(F.col("split") == TEST)), model, path
 
 
@@ -212,17 +222,20 @@ def feature_attributions(spark: SparkSession, root: str, n_trees: int = gbt.N_TR
     return attributions(model, f"{path}/pipeline", scored.drop("pd"), "id")
 
 
-def _fit_on(train: DataFrame, numeric: list[str], text: list[str], n_trees: int = gbt.N_TREES):
+def fit_with_features(train: DataFrame, numeric: list[str], text: list[str],
+                      n_trees: int = gbt.N_TREES) -> gbt.FittedModel:
+    """Fit a model on loans as loaded; it keeps the income caps and state levels of these loans."""
     derived = FT.engineer_features(train)
     caps = FT.collect_caps(FT.fit_caps(derived))
     levels = FT.top_categories(derived, "addr_state", 10)
-    prepared = FT.state_groups(FT.apply_caps(derived, caps), levels)
-    model = gbt.fit_classifier(prepared, numeric, text, n_trees=n_trees)
-    return model, caps, levels
+    model = gbt.fit_classifier(FT.state_groups(FT.apply_caps(derived, caps), levels), numeric, text, n_trees=n_trees)
+    model.caps, model.state_levels = caps, levels
+    return model
 
 
-def _apply(df: DataFrame, caps, levels) -> DataFrame:
-    return FT.state_groups(FT.apply_caps(FT.engineer_features(df), caps), levels)
+def with_fitted_features(loans: DataFrame, model: gbt.FittedModel) -> DataFrame:
+    """Loans with the features that ``model`` scores, by the caps and state levels it was fitted with."""
+    return FT.state_groups(FT.apply_caps(FT.engineer_features(loans), model.caps), model.state_levels)
 
 
 def _out_of_time_scores(spark: SparkSession, root: str, cutoff: str, n_trees: int, reuse: bool) -> DataFrame:
@@ -230,22 +243,18 @@ def _out_of_time_scores(spark: SparkSession, root: str, cutoff: str, n_trees: in
 
     The fitted model is saved as the current out-of-time model for this
     input and cutoff; with ``reuse`` a saved one is used instead of a new fit.
-    Caps and state levels are refitted on the same rows (cheap and exact).
     """
     numeric, text = model_inputs(spark, root)
     c = cohort(spark, root).checkpoint()
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    name = f"model_a_oot-{cutoff}-{_tag(root, n_trees)}"
+    name = f"model_a_oot-{cutoff}-{_tag(spark, root, n_trees)}"
     loaded = _models(spark).load(name) if reuse else None
     if loaded is not None:
-        derived = FT.engineer_features(c.where(F.col("issue_date") < cut))
-        caps = FT.collect_caps(FT.fit_caps(derived))
-        levels = FT.top_categories(derived, "addr_state", 10)
         model = loaded[0]
     else:
-        model, caps, levels = _fit_on(c.where(F.col("issue_date") < cut), numeric, text, n_trees)
+        model = fit_with_features(c.where(F.col("issue_date") < cut), numeric, text, n_trees)
         _models(spark).save(model, name)
-    later = _apply(c.where(F.col("issue_date") >= cut), caps, levels) \
+    later = with_fitted_features(c.where(F.col("issue_date") >= cut), model) \
         .withColumn("vintage", quarter_start("issue_date"))
     return gbt.score(model, later)
 
@@ -313,8 +322,8 @@ def rolling_vintage_backtest(spark: SparkSession, root: str, first: int = BACKTE
     def run(q):
         train = c.where(F.col("vintage") < F.lit(q))
         test = c.where(F.col("vintage") == F.lit(q))
-        model, caps, levels = _fit_on(train, numeric, text, n_trees)
-        scored = gbt.score(model, _apply(test, caps, levels))
+        model = fit_with_features(train, numeric, text, n_trees)
+        scored = gbt.score(model, with_fitted_features(test, model))
         auc = roc_auc(scored, "default_flag", "pd").first()
         n_train = train.count()
         n_test = test.count()

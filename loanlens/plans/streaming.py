@@ -16,9 +16,13 @@ def _schema(spark: SparkSession, root: str):
 
 
 def stream_load_accepted(spark: SparkSession, root: str) -> DataFrame:
-    """Load arriving accepted-loans files into the streamed raw table (restart-safe)."""
+    """Load arriving accepted-loans files into table ``raw_accepted`` (restart-safe).
+
+    Table ``raw_accepted_dropped`` counts the non-data rows of each file.
+    """
     store = TableStore.default(spark)
-    table, _ = S.stream_load_accepted(spark, root, store, _schema(spark, root), glob=SOURCE_GLOB)
+    table, drops = S.stream_load_accepted(spark, root, store, _schema(spark, root), glob=SOURCE_GLOB)
+    store.save(S.dropped_per_file(spark, drops), "raw_accepted_dropped")
     return shown(spark.read.parquet(table))
 
 

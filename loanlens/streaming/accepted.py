@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from loanlens.functions.dates import quarter_start
 from loanlens.functions.numeric import pct_half_up
 from loanlens.operators.cohort import build_cohort
-from loanlens.session import ensure_checkpoint_dir
+from loanlens.session import ensure_checkpoint_dir, new_run_id
 from loanlens.sources.tables import TableStore
 
 
@@ -72,11 +72,18 @@ def stream_load_accepted(spark: SparkSession, source: str, store: TableStore, sc
 
     Rows without a loan amount are not stored; one marker per dropped row is
     written with its file name, so drops can be counted per file. Both
-    outputs use Spark's exactly-once file sink. Returns the table and the
-    drop-log paths.
+    outputs use Spark's exactly-once file sink. A restart goes on with the
+    same version of the table, which ``store.load("raw_accepted")`` reads
+    until a later full load replaces it. Returns the table and the drop-log
+    paths.
     """
     tag = _tag(spark, source)
-    table_path = f"{store.root}/stream/raw_accepted-{tag}"
+    progress = f"stream/raw_accepted-{tag}"
+    version = store.current_version(progress)
+    if version is None:
+        version = new_run_id()
+        store.publish({progress: version})
+    table_path = store.table_path("raw_accepted", version)
     drops_path = f"{store.root}/stream/raw_accepted_dropped-{tag}"
     rows = read_accepted_stream(spark, source, schema, fmt, glob=glob)
     data = rows.where(F.col("loan_amnt").isNotNull()).drop("_file")
@@ -89,12 +96,13 @@ def stream_load_accepted(spark: SparkSession, source: str, store: TableStore, sc
           .trigger(availableNow=True).start(drops_path))
     _run(q1)
     _run(q2)
+    store.publish({"raw_accepted": version})
     return table_path, drops_path
 
 
 def dropped_per_file(spark: SparkSession, drops_path: str) -> DataFrame:
     """Dropped non-data rows per export file."""
-    return spark.read.parquet(drops_path).groupBy("file").agg(F.count(F.lit(1)).alias("n_dropped"))
+    return spark.read.schema("file string").parquet(drops_path).groupBy("file").agg(F.count(F.lit(1)).alias("n_dropped"))
 
 
 def _complete_to_store(store: TableStore, name: str):

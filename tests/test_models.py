@@ -47,7 +47,9 @@ def test_honest_model_is_weaker_and_attributions_add_up(spark, split, scratch_di
 
     path = gbt.save_model(model, f"{scratch_dir}/model")
     att = attributions(model, path, scored.drop("pd"), "id")
-    sums = att.groupBy("id").agg(F.sum("attribution").alias("logit"))
+    per_loan = att.groupBy("id", "row").agg(F.count(F.lit(1)).alias("n"), F.sum("attribution").alias("logit"))
+    assert {r.n for r in per_loan.select("n").distinct().collect()} == {len(model.feature_names) + 1}
+    sums = per_loan.select("id", "logit")
     check = sums.join(scored.select("id", "pd"), "id").select(
         (F.col("logit") - F.log(F.col("pd") / (1 - F.col("pd")))).alias("d")).collect()
     assert max(abs(r.d) for r in check) < 1e-6

@@ -42,6 +42,9 @@ def test_stream_load_and_aggregates_survive_restart(spark, scratch_dir):
     want_rows = sorted(tuple(r) for r in data_rows(arrived).collect())
     got_rows = sorted(tuple(r) for r in spark.read.parquet(table).select(*schema.names).collect())
     assert got_rows == want_rows
+    assert store.load("raw_accepted").count() == len(want_rows)
+    per_file = S.dropped_per_file(spark, drops).collect()
+    assert sum(r.n_dropped for r in per_file) == arrived.where(F.col("loan_amnt").isNull()).count()
     n_dropped = spark.read.parquet(drops).count()
     assert n_dropped == arrived.where(F.col("loan_amnt").isNull()).count()
 
