@@ -29,20 +29,11 @@ def data_rows(df: DataFrame, required: str = "loan_amnt") -> DataFrame:
     return df.where(F.col(required).isNotNull())
 
 
-def non_data_flag(required: str = "loan_amnt") -> Column:
-    return F.col(required).isNull()
-
-
 def filter_term(df: DataFrame, term: str = TERM, col: str = "term") -> DataFrame:
     """Keep rows whose term equals ``term`` after trimming spaces; NULL drops."""
     return df.where(F.trim(F.col(col)) == F.lit(term))
 
 
-def filter_terminal(df: DataFrame, statuses=TERMINAL_STATUSES, col: str = "loan_status") -> DataFrame:
-    """Keep finished loans: exact, case-sensitive status match."""
-    return df.where(F.col(col).isin(*statuses))
-
-
 def window_end_exclusive(end: dt.date) -> dt.datetime:
     return dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
 
@@ -54,12 +45,6 @@ def in_window(ts: Column, start: dt.date = WINDOW_START, end: dt.date = WINDOW_E
     return (ts >= lo) & (ts < hi)
 
 
-def filter_issue_window(df: DataFrame, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END,
-                        col: str = "issue_d") -> DataFrame:
-    """Keep rows whose ``Mon-YYYY`` month lies in the closed date window."""
-    return df.where(in_window(parse_month(col), start, end))
-
-
 def label_default(status: Column, bad: str = DEFAULT_STATUS) -> Column:
     """1 for the bad status, else 0 (NULL included), as an int."""
     return F.when(status == F.lit(bad), 1).otherwise(0).cast("int")
@@ -70,14 +55,12 @@ def build_cohort(df: DataFrame, term: str = TERM, statuses=TERMINAL_STATUSES,
                  required: str = "loan_amnt") -> DataFrame:
     """The labelled cohort: every input column, then ``default_flag`` and ``issue_date``.
 
-    Repeated rows stay (deduplication is a separate, explicit step). The
-    status filter is an ``IN`` list, which reaches the Parquet scan as a
-    pushed filter.
+    Repeated rows stay (deduplication is a separate, explicit step). A month
+    that can't be read fails the job on any data row: the month is looked at
+    first, in one condition that the scan can't take apart.
     """
-    issue_date = parse_month("issue_d")
-    cohort = filter_terminal(filter_term(data_rows(df, required), term), statuses)
-    cohort = cohort.withColumn("issue_date", issue_date).where(in_window(F.col("issue_date"), start, end))
-    cols = [c for c in df.columns]
-    return cohort.select(*[F.col(c) for c in cols],
-                         label_default(F.col("loan_status")).alias("default_flag"),
-                         F.col("issue_date"))
+    matured = F.when(in_window(parse_month("issue_d"), start, end),
+                     (F.trim("term") == F.lit(term)) & F.col("loan_status").isin(*statuses)).otherwise(False)
+    return data_rows(df, required).where(matured).select(
+        *df.columns, label_default(F.col("loan_status")).alias("default_flag"),
+        parse_month("issue_d").alias("issue_date"))

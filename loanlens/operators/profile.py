@@ -94,8 +94,8 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 50, at_most: float | N
         F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
         F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"))
     ranges = ranges.withColumn("w", (F.col("hi") - F.col("lo")) / bins)
-    # One row per column: small, so the join below is planned as a broadcast.
-    binned = long.join(ranges, "column_name").select(
+    # One row per column, so it is broadcast; a shuffle would send a column's every value to one task.
+    binned = long.join(F.broadcast(ranges), "column_name").select(
         "column_name",
         F.least(F.lit(bins), F.lit(1) + F.floor((F.col("value") - F.col("lo")) / F.col("w")).cast("int"))
         .cast("int").alias("bin"))

@@ -1,13 +1,13 @@
 """Distributed ranking: running totals, exact quantiles and exact ROC AUC.
 
 A running total over an ordered table is normally a window with no
-partition, which pulls every row into one task. Here the ordered keys are
-cut into value ranges first: the total of each range is computed per range
-(a few rows per group), turned into offsets with a small window, and joined
-back, so the row-level window only ever runs inside one range. Ranges come
-from approximate quantiles of a numeric proxy of the sort order, so they hold
-similar numbers of keys. Keys are distinct by construction (callers count
-repeated values first), so one hot value can never overload a range.
+partition, which pulls every row into one task. Here Spark first cuts the keys
+into ranges of the full sort order, as many as their number asks for. The total
+of each range, one small row, gives the offset of the next, so the row-level
+window only ever runs inside one range. Which range a key is in is checkpointed,
+as it rests on a sample and must not change when an executor is lost. Keys are
+distinct by construction (callers count repeated values first), so one hot value
+can never overload a range.
 
 Group columns are packed into one struct key, which compares NULL fields as
 equal, so a NULL group is a group like any other in every join.
@@ -15,30 +15,14 @@ equal, so a NULL group is a group like any other in every join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.numeric import nan_to_null
 
-DEFAULT_RANGES = 64
+KEYS_PER_RANGE = 500_000
 GROUP_KEY = "_gk"
 _RANGE = "_range"
-# Small sides up to this many rows are broadcast; larger ones are shuffled,
-# where adaptive execution splits any skewed partition.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Join ``big`` to an aggregated ``small`` side, broadcasting it only if its row count is small.
-
-    The small side is an aggregate; it is cached and counted once, so the join
-    reuses it instead of recomputing it. Beyond the bound the join is a
-    regular shuffle join.
-    """
-    small = small.cache()
-    if small.count() <= BROADCAST_MAX_ROWS:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
 
 
 def _cols(names) -> list[str]:
@@ -58,61 +42,46 @@ def unpack_groups(df: DataFrame, group_cols) -> DataFrame:
     return df.select(*[F.col(f"{GROUP_KEY}.{c}").alias(c) for c in group_cols], *rest)
 
 
-def assign_ranges(keys: DataFrame, proxy: Column, n_ranges: int = DEFAULT_RANGES,
-                  accuracy: int = 10000) -> DataFrame:
-    """Add ``_range``: the index of the value range of ``proxy`` within each ``_gk`` group.
+def in_ranges(keys: DataFrame, order_cols, keys_per_range: int = KEYS_PER_RANGE) -> DataFrame:
+    """Materialized ``keys`` with ``_range``, which grows along the order of ``_gk`` and ``order_cols``."""
+    n_ranges = keys.count() // keys_per_range + 1
+    return (keys.repartitionByRange(n_ranges, GROUP_KEY, *_cols(order_cols))
+            .withColumn(_RANGE, F.spark_partition_id()).checkpoint())
 
-    ``proxy`` must not decrease along the sort order; equal proxies share a range.
-    """
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    with_proxy = keys.withColumn("_proxy", proxy.cast("double"))
-    bounds = with_proxy.groupBy(GROUP_KEY).agg(
-        F.array_distinct(F.percentile_approx("_proxy", probs, accuracy)).alias("_bounds"))
-    rng = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_proxy")))
-    return (join_small(with_proxy, bounds, GROUP_KEY, "left")
-            .withColumn(_RANGE, F.coalesce(rng, F.lit(0))).drop("_bounds", "_proxy"))
-
-
-def prefix_totals(keys: DataFrame, order_cols, weights, proxy: Column,
-                  n_ranges: int = DEFAULT_RANGES, keep_range: bool = False,
-                  materialize: bool = True) -> DataFrame:
+
+def _earlier(keys, order_cols):
+    """All rows with the same ``keys`` that come before the current one."""
+    return Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def prefix_totals(keys: DataFrame, order_cols, weights, keys_per_range: int = KEYS_PER_RANGE) -> DataFrame:
     """Add ``<w>_before``: the sum of ``w`` over keys strictly earlier in ``order_cols``.
 
     ``keys`` carries the group key ``_gk`` and one row per (group, order) key.
-    Sums are exact. The keys are read by several jobs (range bounds, range
-    totals, the final pass), so they are checkpointed once first unless the
-    caller already did.
+    Sums are exact.
     """
     order_cols, weights = _cols(order_cols), _cols(weights)
-    if materialize:
-        keys = keys.checkpoint()
-    ranged = assign_ranges(keys, proxy, n_ranges)
+    ranged = in_ranges(keys.checkpoint(), order_cols, keys_per_range)
     totals = ranged.groupBy(GROUP_KEY, _RANGE).agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
     # One row per range, so this window is small even for a single group.
-    w_ranges = (Window.partitionBy(GROUP_KEY).orderBy(_RANGE)
-                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(GROUP_KEY, _RANGE, *[
-        F.coalesce(F.sum(f"_t_{w}").over(w_ranges), F.lit(0)).alias(f"_o_{w}") for w in weights])
-    w_rows = (Window.partitionBy(GROUP_KEY, _RANGE).orderBy(*order_cols)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    out = join_small(ranged, offsets, [GROUP_KEY, _RANGE], "left")
-    for w in weights:
-        out = out.withColumn(f"{w}_before",
-                             F.col(f"_o_{w}") + F.coalesce(F.sum(w).over(w_rows), F.lit(0)))
-    out = out.drop(*[f"_o_{w}" for w in weights])
-    return out if keep_range else out.drop(_RANGE)
+        F.coalesce(F.sum(f"_t_{w}").over(_earlier([GROUP_KEY], [_RANGE])), F.lit(0)).alias(f"_o_{w}") for w in weights])
+    within = _earlier([GROUP_KEY, _RANGE], order_cols)
+    out = ranged.select("*", *[F.coalesce(F.sum(w).over(within), F.lit(0)).alias(f"_w_{w}") for w in weights])
+    return out.join(offsets, [GROUP_KEY, _RANGE]).select(
+        *keys.columns, *[(F.col(f"_o_{w}") + F.col(f"_w_{w}")).alias(f"{w}_before") for w in weights])
 
 
 def exact_quantiles(df: DataFrame, value, probs, group_cols=None,
                     names: list[str] | None = None, weight: str | None = None,
-                    counted: bool = False) -> DataFrame:
+                    counted: bool = False, keys_per_range: int = KEYS_PER_RANGE) -> DataFrame:
     """Linearly interpolated quantiles per group (position ``p * (n - 1)``, zero-based).
 
     NULL and NaN values are ignored; repeats count. One output row per group
-    with a non-null value: the group columns, ``n`` and one column per
-    probability, plus ``n_distinct`` (distinct values). Values are first
-    counted per distinct value, so repeats
-    collapse before any ordering, and the ordering runs per value range.
+    with a non-null value: the group columns, ``n``, ``n_distinct`` (distinct
+    values) and one column per probability. Values are first counted per
+    distinct value, so repeats collapse before any ordering. Range totals tell
+    which ranges hold the wanted positions, and only those are sorted.
     ``weight`` names a column of repeat counts when rows are already counted;
     ``counted=True`` says ``df`` is already one row per (group, value) and
     materialized (a checkpoint or a stored table), so it is used as it is.
@@ -121,44 +90,34 @@ def exact_quantiles(df: DataFrame, value, probs, group_cols=None,
     names = names or [f"q{i}" for i in range(len(probs))]
     vcol = F.col(value) if isinstance(value, str) else value
     wcol = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    vals = pack_groups(df, group_cols).select(GROUP_KEY, nan_to_null(vcol.cast("double")).alias("_v"),
-                                              wcol.alias("_w"))
-    if counted and weight:
-        counts = vals.where(F.col("_v").isNotNull()).select(GROUP_KEY, "_v", F.col("_w").alias("_c"))
-    else:
-        counts = (vals.where(F.col("_v").isNotNull())
-                  .groupBy(GROUP_KEY, "_v").agg(F.sum("_w").alias("_c"))).checkpoint()
-    ranked = prefix_totals(counts, ["_v"], ["_c"], F.col("_v"), keep_range=True, materialize=False)
-    sizes = counts.groupBy(GROUP_KEY).agg(F.sum("_c").alias("n"), F.count(F.lit(1)).alias("n_distinct"))
-    targets = []
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("n") - 1)
-        targets.append(F.struct(F.lit(i).alias("_i"), F.floor(pos).cast("long").alias("_lo"),
-                                F.ceil(pos).cast("long").alias("_hi"),
-                                (pos - F.floor(pos)).alias("_frac")))
-    wanted = sizes.select(GROUP_KEY, "n", "n_distinct", F.explode(F.array(*targets)).alias("_t")).select(
-        GROUP_KEY, "n", "n_distinct", "_t.*")
-    ranks = wanted.select(GROUP_KEY, F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
-    # Locate the value range holding each wanted rank (both sides are small),
-    # then look the rank up inside that range only.
-    spans = ranked.groupBy(GROUP_KEY, _RANGE).agg(F.min("_c_before").alias("_start"),
-                                                  F.max(F.col("_c_before") + F.col("_c")).alias("_end"))
-    located = (join_small(ranks, spans, GROUP_KEY)
-               .where((F.col("_start") <= F.col("_rank")) & (F.col("_rank") < F.col("_end")))
-               .select(GROUP_KEY, _RANGE, "_rank"))
-    # Each distinct value covers zero-based ranks [_c_before, _c_before + _c).
-    hits = (join_small(ranked, located, [GROUP_KEY, _RANGE])
-            .where((F.col("_c_before") <= F.col("_rank")) & (F.col("_rank") < F.col("_c_before") + F.col("_c")))
-            .select(GROUP_KEY, "_rank", "_v"))
-    lo = hits.select(GROUP_KEY, F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = hits.select(GROUP_KEY, F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
-    res = (wanted.join(lo, [GROUP_KEY, "_lo"], "left").join(hi, [GROUP_KEY, "_hi"], "left")
-           .withColumn("_q", F.when(F.col("_frac") == 0, F.col("_vlo")).otherwise(
-               F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac"))))
-    out = res.groupBy(GROUP_KEY).agg(
-        F.first("n").alias("n"), F.first("n_distinct").alias("n_distinct"),
-        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(nm) for i, nm in enumerate(names)])
-    return unpack_groups(out, group_cols)
+    counts = (pack_groups(df, group_cols)
+              .select(GROUP_KEY, nan_to_null(vcol.cast("double")).alias("_v"), wcol.alias("_c"))
+              .where(F.col("_v").isNotNull()))
+    if not counted:
+        counts = counts.groupBy(GROUP_KEY, "_v").agg(F.sum("_c").alias("_c")).checkpoint()
+    ranged = in_ranges(counts, "_v", keys_per_range)
+
+    group = Window.partitionBy(GROUP_KEY)
+    spans = (ranged.groupBy(GROUP_KEY, _RANGE).agg(F.sum("_c").alias("_t"), F.count(F.lit(1)).alias("_d"))
+             .select(GROUP_KEY, _RANGE, "_t", F.coalesce(F.sum("_t").over(_earlier([GROUP_KEY], [_RANGE])), F.lit(0)).alias("_start"),
+                     F.sum("_t").over(group).alias("n"), F.sum("_d").over(group).alias("n_distinct")))
+    at = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+
+    def holds(rank, start, size):
+        return (F.col(start) <= rank) & (rank < F.col(start) + F.col(size))
+
+    needed = spans.where(F.exists(F.array(*[f(x) for x in at for f in (F.floor, F.ceil)]),
+                                  lambda rank: holds(rank, "_start", "_t"))).drop("_t")
+    # Each distinct value covers the zero-based ranks [_first, _first + _c).
+    ranked = ranged.join(needed, [GROUP_KEY, _RANGE]).withColumn(
+        "_first", F.col("_start") + F.coalesce(F.sum("_c").over(_earlier([GROUP_KEY, _RANGE], ["_v"])), F.lit(0)))
+    found = ranked.groupBy(GROUP_KEY, "n", "n_distinct").agg(*[
+        F.max(F.when(holds(f(x), "_first", "_c"), F.col("_v"))).alias(f"_{side}{i}")
+        for i, x in enumerate(at) for side, f in (("lo", F.floor), ("hi", F.ceil))])
+    quantiles = [F.when(F.col(f"_lo{i}") == F.col(f"_hi{i}"), F.col(f"_lo{i}")).otherwise(
+        F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * (x - F.floor(x))).alias(name)
+        for i, (x, name) in enumerate(zip(at, names))]
+    return unpack_groups(found.select(GROUP_KEY, "n", "n_distinct", *quantiles), group_cols)
 
 
 def roc_auc(df: DataFrame, label: str, score, group_cols=None) -> DataFrame:
@@ -177,7 +136,7 @@ def roc_auc(df: DataFrame, label: str, score, group_cols=None) -> DataFrame:
     per_score = scored.groupBy(GROUP_KEY, "_s").agg(
         F.sum(F.when(F.col("_y") == 1, 1).otherwise(0)).cast("long").alias("_pos"),
         F.sum(F.when(F.col("_y") == 1, 0).otherwise(1)).cast("long").alias("_neg"))
-    ranked = prefix_totals(per_score, ["_s"], ["_neg"], F.col("_s"))
+    ranked = prefix_totals(per_score, "_s", "_neg")
     contrib = F.col("_pos").cast("double") * (F.col("_neg_before").cast("double")
                                               + F.col("_neg").cast("double") / 2)
     sums = [F.coalesce(F.sum("_pos"), F.lit(0)).cast("long").alias("n_pos"),

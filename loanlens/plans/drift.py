@@ -1,8 +1,8 @@
 """Feature drift across origination quarters.
 
 For every numeric model A input (raw or derived), the cohort's first
-``baseline_quarters`` quarters define decile bins; each quarter's share of
-rows per bin (NULL its own bin) is compared with the baseline's through the
+``baseline_quarters`` quarters define decile bins; a text input has a bin per
+value. Each quarter's share of rows per bin (NULL its own bin) is compared with the baseline's through the
 population stability index, PSI = sum((p - b) * ln(p / b)). Quarters with
 PSI above about 0.25 have drifted materially. The whole computation is one
 long ``(feature, vintage, value)`` table aggregated per feature, quarter
@@ -21,12 +21,17 @@ from loanlens.operators import catalog as C
 from loanlens.plans.inputs import cohort, feature_lists
 
 SHARE_FLOOR = 1e-4
+NULL_BIN = "null"
 
 
 def drift_by_vintage(df: DataFrame, features: list[str], baseline_quarters: int = 4,
                      n_bins: int = 10) -> DataFrame:
     vint = df.withColumn("vintage", quarter_start("issue_date"))
-    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"`{f}`").cast("double").alias("value"))
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    none = F.lit(None)
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"),
+                               (none if f in texts else F.col(f"`{f}`")).cast("double").alias("value"),
+                               (F.col(f"`{f}`") if f in texts else none).cast("string").alias("text"))
                       for f in features])
     long = vint.select("vintage", F.inline(pairs))
     quarters = vint.select("vintage").distinct().orderBy("vintage").limit(baseline_quarters)
@@ -39,9 +44,10 @@ def drift_by_vintage(df: DataFrame, features: list[str], baseline_quarters: int
     # broadcast; a shuffle join on the feature alone would send each
     # feature's whole column to one task.
     binned = long.join(F.broadcast(edges), "feature", "left").withColumn(
-        "bin", F.when(F.col("value").isNull(), F.lit(-1))
+        "bin", F.when(F.col("text").isNotNull(), F.concat(F.lit("="), "text"))
+        .when(F.col("value").isNull(), F.lit(NULL_BIN))
         .otherwise(F.size(F.filter(F.coalesce("edges", F.array().cast("array<double>")),
-                                   lambda e: e < F.col("value")))))
+                                   lambda e: e < F.col("value"))).cast("string")))
     counts = binned.groupBy("feature", "vintage", "bin").agg(
         F.count(F.lit(1)).alias("k"), F.sum("value").alias("sv"))
     per_q = Window.partitionBy("feature", "vintage")
@@ -57,9 +63,9 @@ def drift_by_vintage(df: DataFrame, features: list[str], baseline_quarters: int
     p = F.greatest(F.coalesce("p", F.lit(0.0)), F.lit(SHARE_FLOOR))
     b = F.greatest(F.coalesce("b", F.lit(0.0)), F.lit(SHARE_FLOOR))
     psi = full.groupBy("feature", "vintage").agg(F.sum((p - b) * F.log(p / b)).alias("psi"))
-    # Row counts, null shares and means follow from the bin counts (bin -1
-    # holds the NULLs), so the long table is not aggregated a second time.
-    known = F.col("bin") != -1
+    # Row counts, null shares and means follow from the bin counts (NULLs have their
+    # own), so the long table is not aggregated a second time.
+    known = F.col("bin") != NULL_BIN
     stats = counts.groupBy("feature", "vintage").agg(
         F.sum("k").alias("n"), (F.coalesce(F.sum(F.when(~known, F.col("k"))), F.lit(0)) / F.sum("k"))
         .alias("null_share"), (F.sum("sv") / F.sum(F.when(known, F.col("k")))).alias("mean"))
@@ -69,9 +75,7 @@ def drift_by_vintage(df: DataFrame, features: list[str], baseline_quarters: int
 
 
 def feature_drift_by_vintage(spark: SparkSession, root: str) -> DataFrame:
-    """PSI, mean and null share per numeric model A input and origination quarter."""
+    """PSI, null share and mean (null for text) per model A input and origination quarter."""
     c = FT.engineer_features(cohort(spark, root))
     names = C.list_names(feature_lists(spark, root), C.MODEL_A, correct=True) + FT.DERIVED_COLUMNS
-    types = {f.name: f.dataType for f in c.schema.fields}
-    numeric = [n for n in dict.fromkeys(names) if n in types and isinstance(types[n], T.NumericType)]
-    return drift_by_vintage(c, numeric)
+    return drift_by_vintage(c, [n for n in dict.fromkeys(names) if n in c.columns])

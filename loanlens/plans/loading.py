@@ -49,15 +49,6 @@ def non_data_row_report(spark: SparkSession, root: str) -> DataFrame:
     return loaders.non_data_rows(accepted(spark, root))
 
 
-def load_accepted_table(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
-    """Load the typed accepted-loans table into ``raw_accepted`` (summary lines dropped)."""
-    store = store or TableStore.default(spark)
-    _, report = loaders.load_accepted(spark, accepted(spark, root), store)
-    log.info("raw_accepted: read %d, kept %d, dropped %d", report.n_rows_read, report.n_rows_kept,
-             report.n_rows_dropped)
-    return shown(store.load("raw_accepted"))
-
-
 def build_cohort_table(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Build and store the cohort table; return its listed columns."""
     store = store or TableStore.default(spark)
@@ -83,10 +74,3 @@ def latest_loan_snapshot(spark: SparkSession, root: str, store: TableStore | Non
 def duplicate_loan_ids(spark: SparkSession, root: str) -> DataFrame:
     """Loan ids on more than one raw row, and whether the copies agree."""
     return dedup.duplicate_ids(raw_loans(spark, root))
-
-
-def load_rejected_table(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
-    """Store the rejected applications as they are in ``raw_rejected``."""
-    store = store or TableStore.default(spark)
-    loaders.load_rejected(spark, rejected(spark, root), store)
-    return store.load("raw_rejected")

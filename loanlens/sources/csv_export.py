@@ -61,9 +61,3 @@ def read_export(spark: SparkSession, paths, types: dict | None = None,
         (F.col(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name).cast(f.dataType)).alias(f.name)
         for f in target.fields
     ])
-
-
-def write_export(df: DataFrame, path: str) -> None:
-    """Write a table as gzip CSV export files with a header row."""
-    (df.write.mode("errorifexists").option("header", "true").option("escape", '"')
-     .option("compression", "gzip").csv(path))

@@ -29,7 +29,7 @@ def test_copies_at_the_cut_are_split(spark):
     # Five pairs of equal loans: every tenth of the portfolio cuts through a pair or between two.
     loans = spark.createDataFrame([(i // 2 / 10, str(i // 2), 10.0, i // 2 % 2) for i in range(10)],
                                   "pd double, id string, profit double, default_flag int")
-    got = cumulative_at_shares(loans, ["pd", "id"], F.col("pd")).orderBy("accept_share").collect()
+    got = cumulative_at_shares(loans, ["pd", "id"]).orderBy("accept_share").collect()
     assert [r.n_selected for r in got] == list(range(1, 11))
     assert [round(r.profit) for r in got] == [10 * k for k in range(1, 11)]
 

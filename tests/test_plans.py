@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from loanlens.operators import features as FT
 from loanlens.operators.ranking import exact_quantiles, roc_auc
+from loanlens.operators.split import stratified_split
 from loanlens.plans.inputs import cohort
 from tests.conftest import sf_dir
 
@@ -20,13 +21,19 @@ def test_cohort_and_features_do_not_shuffle(spark):
     assert "PythonUDF" not in text and "BatchEvalPython" not in text
 
 
-def test_status_filter_reaches_the_scan(spark):
+def test_scan_reads_few_columns_and_checks_months_before_all_else(spark):
     c = cohort(spark, sf_dir()).select("id", "default_flag")
     text = plan_text(c)
-    assert "PushedFilters: [IsNotNull(loan_amnt), In(loan_status" in text
+    # Other filters in the scan could skip rows whose month can't be read, which must fail the job.
+    assert "PushedFilters: [IsNotNull(loan_amnt)]" in text
     assert "ReadSchema: struct<id:string,loan_amnt:double,term:string" in text
 
 
+def test_split_compares_digests_without_a_join(spark):
+    text = plan_text(stratified_split(cohort(spark, sf_dir())))
+    assert "Join" not in text and "Exchange" not in text
+
+
 def test_ranking_has_no_unpartitioned_window(spark):
     import re
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens.operators.ranking import exact_quantiles, roc_auc
+from loanlens.operators.ranking import exact_quantiles, pack_groups, prefix_totals, roc_auc
 from loanlens.operators.split import class_quotas, stratified_split
 
 
@@ -55,6 +55,35 @@ def test_quantiles_match_numpy(spark):
     assert [row[f"q{i}"] for i in range(len(probs))] == pytest.approx(np.quantile(x, probs), rel=1e-12)
 
 
+def test_quantiles_over_many_ranges_with_groups_and_a_hot_value(spark):
+    rng = np.random.default_rng(5)
+    pdf = pd.DataFrame({"g": rng.choice(["a", "b", None], 4000), "v": rng.normal(size=4000)})
+    pdf.loc[::3, "v"] = 0.5
+    probs = [0.0, 0.3, 0.5, 0.77, 1.0]
+    got = {r["g"]: r for r in exact_quantiles(spark.createDataFrame(pdf, "g string, v double"), "v", probs, "g",
+                                              keys_per_range=100).collect()}
+    assert len(got) == 3
+    for g, part in pdf.groupby("g", dropna=False):
+        row = got[g if isinstance(g, str) else None]
+        assert (row["n"], row["n_distinct"]) == (len(part), part["v"].nunique())
+        assert [row[f"q{i}"] for i in range(len(probs))] == pytest.approx(np.quantile(part["v"], probs), rel=1e-12)
+
+
+def test_running_totals_over_many_ranges(spark):
+    rng = np.random.default_rng(6)
+    pdf = pd.DataFrame({"a": rng.integers(0, 3, 3000), "b": rng.permutation(3000), "w": rng.integers(0, 9, 3000)})
+    keys = pack_groups(spark.createDataFrame(pdf), None)
+    got = prefix_totals(keys, ["a", "b"], "w", keys_per_range=100).toPandas().sort_values(["a", "b"])
+    assert len(got) == 3000
+    assert (got["w_before"] == got["w"].cumsum() - got["w"]).all()
+
+
+def test_ranking_nothing(spark):
+    df = spark.createDataFrame([], "y int, s double")
+    assert tuple(roc_auc(df, "y", "s").first()) == (0, 0, None)
+    assert exact_quantiles(df, "s", [0.5]).count() == 0
+
+
 def test_class_quotas():
     assert class_quotas({0: 80, 1: 20}) == {0: 16, 1: 4}
     assert sum(class_quotas({0: 85, 1: 20}).values()) == 21
