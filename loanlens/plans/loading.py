@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.operators import dedup
 from loanlens.operators.cohort import build_cohort
-from loanlens.plans.inputs import accepted, raw_loans, rejected
+from loanlens.plans.inputs import accepted, raw_loans
 from loanlens.sources import loaders
 from loanlens.sources.tables import TableStore
 

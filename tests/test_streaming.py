@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
+from pathlib import Path
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from loanlens.operators import aggregates as agg
@@ -55,3 +60,36 @@ def test_stream_load_and_aggregates_survive_restart(spark, scratch_dir):
     want_v = [tuple(r) for r in agg.vintage_default_rates(build_cohort(arrived)).collect()]
     got_v = [tuple(r) for r in S.vintage_rates_from_counts(store.load(vint_name)).collect()]
     assert got_v == want_v
+
+
+LOAD_IN_A_NEW_PROCESS = """
+import sys
+from loanlens.session import build_session
+from loanlens.sources.tables import TableStore
+from loanlens.streaming import accepted
+
+shared, source = sys.argv[1:]
+spark = build_session("local[2]", 2, extra={"spark.checkpoint.dir": shared + "/checkpoints"})
+accepted.stream_load_accepted(spark, source + "/*", TableStore(spark, shared + "/tables"),
+                              spark.read.parquet(source + "/*").schema)
+"""
+
+
+def test_another_process_loads_only_what_is_new(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "incoming")
+    loans = "id string, loan_amnt double"
+    store = TableStore(spark, os.path.join(scratch_dir, "tables"))
+    for part, rows in enumerate([[("1", 5.0), ("2", 6.0), ("Total", None)], [("3", 7.0)]]):
+        spark.createDataFrame(rows, loans).coalesce(1).write.parquet(os.path.join(source, f"part{part}"))
+        subprocess.run([sys.executable, "-c", LOAD_IN_A_NEW_PROCESS, scratch_dir, source],
+                       cwd=Path(__file__).parents[1], check=True)
+        assert "".join(sorted(r.id for r in store.load("raw_accepted").collect())) == ("12", "123")[part]
+
+
+def test_bad_number_in_a_csv_export_stops_the_load(spark, scratch_dir):
+    source = Path(scratch_dir, "incoming")
+    source.mkdir()
+    source.joinpath("loans.csv").write_text("id,loan_amnt\n1,5.0\n2,much\n")     # made up for the test
+    schema = spark.createDataFrame([], "id string, loan_amnt double").schema
+    with pytest.raises(StreamingQueryException, match="CAST_INVALID_INPUT"):
+        S.stream_load_accepted(spark, str(source), TableStore(spark, os.path.join(scratch_dir, "tables")), schema, "csv")
