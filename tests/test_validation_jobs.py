@@ -58,6 +58,10 @@ def test_feature_drift_shape(spark, cohort):
         if feature in cohort.columns:
             want = cohort[feature].isna().groupby(cohort["vintage"]).mean().values
             assert np.allclose(g["null_share"].values, want)
-            means = cohort[feature].astype(float).groupby(cohort["vintage"]).mean().values
-            assert np.allclose(g["mean"].values.astype(float), means, equal_nan=True)
+            if pd.api.types.is_numeric_dtype(cohort[feature]):
+                means = cohort[feature].astype(float).groupby(cohort["vintage"]).mean().values
+                assert np.allclose(g["mean"].values.astype(float), means, equal_nan=True)
+            else:
+                assert g["mean"].isna().all()
+    assert {"purpose", "addr_state", "annual_inc"} <= set(out["feature"])
     assert out["is_baseline"].sum() == 4 * out["feature"].nunique()
