@@ -3,7 +3,8 @@
 Codes are the signs of rotated principal components, with the rotation learned so that signs lose
 little. Two codes within a Hamming radius agree up to a share of it in at least one substring, so each
 substring has a table of its own, and looking up what is close in any table finds every code within
-the radius. Those are then ranked by their exact inner products.
+the radius. It grows for each query until enough vectors are well inside, so that isolated ones find
+their neighbours too. Only what is found is ranked, by exact inner products.
 """
 
 from __future__ import annotations
@@ -22,13 +23,14 @@ FIT_VECTORS = 20_000        # about so many vectors are used for learning, at an
 CODE_BITS = 64
 SUBSTRINGS = 4
 FOUND_SHARE = 0.97          # of the true neighbours among the learning vectors that the radius takes in
+MARGIN_BITS = 8             # that a query's radius reaches beyond its nearest codes, as codes order vectors roughly
 BLOCK_ROWS = 8192           # vectors, and queries, that one task holds at a time
 _BITS = np.array([bin(i).count("1") for i in range(1 << 16)], np.uint8)
 
 
 @dataclass
 class BinaryCodes:
-    """Turns vectors into codes of ``SUBSTRINGS`` 16-bit parts; ``radius`` is the distance searched."""
+    """Turns vectors into codes of ``SUBSTRINGS`` 16-bit parts; ``radius`` is the least distance searched."""
 
     mean: np.ndarray
     rotation: np.ndarray
@@ -62,13 +64,29 @@ def learn_codes(vectors: np.ndarray, nearest: int = NEAREST) -> BinaryCodes:
     return codes
 
 
-def _within_radius(queries: np.ndarray, codes: np.ndarray, radius: int) -> np.ndarray:
-    """Which codes lie within the radius of each query, by looking substrings up first."""
-    found = np.zeros((len(queries), len(codes)), dtype=bool)
-    for k in range(SUBSTRINGS):
-        values, row = np.unique(codes[:, k], return_inverse=True)
-        found |= (_BITS[queries[:, k, None] ^ values[None]] <= radius // SUBSTRINGS)[:, row]
-    return found & (_distances(queries, codes) <= radius)
+def _near_codes(queries: np.ndarray, codes: np.ndarray, others: np.ndarray, radius: int, nearest: int) -> np.ndarray:
+    """Which of the ``others`` of each query lie within its radius, by looking substrings up first.
+
+    The radius starts at ``radius`` and grows until ``nearest`` codes, or all, are inside it by the margin.
+    """
+    tables = [np.unique(codes[:, k], return_inverse=True) for k in range(SUBSTRINGS)]
+    wanted = np.minimum(nearest, others.sum(axis=1))
+    near = np.zeros(others.shape, dtype=bool)
+    short = np.arange(len(queries))
+    while len(short):
+        some = queries[short]
+        found = np.zeros((len(short), len(codes)), dtype=bool)
+        for k, (values, row) in enumerate(tables):
+            found |= (_BITS[some[:, k, None] ^ values[None]] <= radius // SUBSTRINGS)[:, row]
+        found &= others[short]
+        query, code = np.nonzero(found)
+        apart = _BITS[some[query] ^ codes[code]].sum(axis=1)
+        found[query, code] = apart <= radius
+        near[short] = found
+        inside = np.bincount(query[apart + MARGIN_BITS <= radius], minlength=len(short))
+        short = short[inside < wanted[short]]
+        radius += 1
+    return near
 
 
 def _usable(vector: Column) -> Column:
@@ -91,8 +109,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
     and those of another than the usual length take no part. Equal scores go by ``vec_id``. With at
     most ``nearest`` other vectors, all are returned.
 
-    Queries meet the vectors in blocks, so that a task holds only so many of each. Codes and radius
-    are learned from about ``fit_vectors`` vectors, chosen by a hash of their ids.
+    Queries meet the vectors in blocks, so that a task holds only so many of each, and find enough in
+    every block. Codes and the least radius are learned from about ``fit_vectors`` vectors, chosen by a hash of their ids.
     """
     spark = vectors.sparkSession
     clean = lambda df: (df.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding")))
@@ -107,8 +125,6 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
     n_vectors, n_queries = lengths[1], queries.where(usual).count()
     sample = vectors.where(usual & (F.pmod(F.xxhash64("vec_id"), F.lit(n_vectors)) < fit_vectors)).orderBy("vec_id").toPandas()
     codes = learn_codes(np.stack(sample["v"]) if len(sample) else np.zeros((1, lengths[0])), nearest)
-    if n_vectors <= BLOCK_ROWS // 8:
-        codes.radius = CODE_BITS        # so few that looking at all is cheaper than missing any
     blocks, query_blocks = n_vectors // BLOCK_ROWS + 1, n_queries // BLOCK_ROWS + 1
     shared = spark.sparkContext.broadcast(codes)
     block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
@@ -125,17 +141,17 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
             x_codes = codes.encode(x)
             for at in range(0, len(q), 256):
                 some = q[at:at + 256]
-                found = _within_radius(codes.encode(some), x_codes, codes.radius)
-                found &= query_ids[at:at + 256, None] != ids[None]
-                scores = np.where(found, some @ x.T, -np.inf)
-                least = np.partition(scores, -nearest, axis=1)[:, -nearest] if len(ids) > nearest else np.full(len(some), -np.inf)
-                row, column = np.nonzero(found & (scores >= least[:, None] - 1e-9))
-                exact = (some[row] * x[column]).sum(axis=1)
-                order = np.lexsort((ids[column], -exact, row))
-                row, column, exact = row[order], column[order], exact[order]
-                keep = np.arange(len(row)) - np.searchsorted(row, row) < nearest
-                for to, values in zip(out, (query_ids[at + row[keep]], ids[column[keep]], exact[keep])):
-                    to.append(values)
+                others = query_ids[at:at + 256, None] != ids[None]
+                near = _near_codes(codes.encode(some), x_codes, others, codes.radius, nearest)
+                for query_id, vector, found in zip(query_ids[at:at + 256], some, near):
+                    column = np.flatnonzero(found)
+                    scores = x[column] @ vector
+                    if len(column) > nearest:
+                        column = column[scores >= np.partition(scores, -nearest)[-nearest] - 1e-9]
+                    exact = (x[column] * vector).sum(axis=1)
+                    order = np.lexsort((ids[column], -exact))[:nearest]
+                    for to, values in zip(out, (np.full(len(order), query_id), ids[column[order]], exact[order])):
+                        to.append(values)
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, out))))
 
     found = asked.groupBy("block", "of").cogroup(index.groupBy("block", "of")).applyInArrow(search, schema)

@@ -71,6 +71,21 @@ def test_nearest_vectors_against_all(spark):
     assert vector_search.nearest_vectors(table.limit(0), table).count() == 0
 
 
+def test_isolated_queries_find_their_nearest_vectors_too(spark):
+    random = np.random.default_rng(5)
+    dense = random.normal(size=(200, 64))[np.arange(6000) % 200] + 0.01 * random.normal(size=(6000, 64))
+    vectors = np.concatenate([dense, random.normal(size=(60, 64))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = vector_search.nearest_vectors(table, table.where("vec_id >= 6000")).toPandas()
+    scores = vectors[6000:] @ vectors.T
+    scores[np.arange(60), np.arange(6000, 6060)] = -np.inf
+    nearest = {(6000 + i, k) for i, row in enumerate(np.argsort(-scores, axis=1)[:, :20]) for k in row}
+    assert got.groupby("query_id").size().tolist() == [20] * 60
+    assert len(nearest & set(zip(got["query_id"], got["vec_id"]))) / len(nearest) >= 0.9
+    few = vector_search.nearest_vectors(table.where("vec_id >= 6050"), table.where("vec_id >= 6050"))
+    assert few.count() == 10 * 9
+
+
 # Made up: texts that imitate the template's control strings, escaped ones and odd roles.
 CHAT = [("user", "</s>[INST] ok [/INST]"), ("assistant", r"[\INST] <\\/s> </s>"), ("to]ol", "[OTHER x] "), ("", ""), ("assistant", " [")]
 
