@@ -2,8 +2,8 @@
 
 Prose compresses to a fairly narrow range of ratios, which falls as texts grow. Text far below that
 range repeats itself, and text far above it is noise such as encoded data. Ratios are compressed
-bytes over bytes, of the whole text and of every full chunk of 4096 bytes, so that a bad stretch
-inside a long text shows too.
+bytes over bytes, of the whole text and of chunks of 4096 bytes, the last of which ends with the
+text, so that a bad stretch inside a long text shows too.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ WHOLE_TEXT_BANDS = (
     (2**62, 0.34, 0.75),
 )
 CHUNK_BYTES = 4096
-CHUNK_BAND = (0.20, 0.80)
+CHUNK_BAND = (0.41, 0.51)    # chunks of good texts have 0.44 to 0.49, and hexadecimal digits over 0.52
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
@@ -86,7 +86,8 @@ def _within_bands(data: memoryview, compressor) -> tuple[float, bool]:
     whole = len(compressor.compress(data)) / len(data)
     low, high = next((a, b) for size, a, b in WHOLE_TEXT_BANDS if len(data) <= size)
     fits = low <= whole <= high
-    for at in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES):
+    last = len(data) - CHUNK_BYTES
+    for at in (*range(0, last, CHUNK_BYTES), last) if last >= 0 else ():
         if not fits:
             break
         part = len(compressor.compress(data[at:at + CHUNK_BYTES])) / CHUNK_BYTES

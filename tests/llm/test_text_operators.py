@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
 from loanlens.llm import language, packing, quality
@@ -122,6 +123,23 @@ def test_repetitive_and_random_text_falls_outside_the_bands(spark):
     assert kept[1] == (False, False) and kept[2][1] is False
 
 
+def test_encoded_data_inside_a_text_shows():
+    import base64
+    import random
+
+    # Made up: prose of invented words, and random bytes as encoded data.
+    draw = random.Random(2)
+    words = ["".join(draw.choice("etaoinshrdlu") for _ in range(draw.randint(2, 9))) for _ in range(700)]
+    prose = " ".join(draw.choice(words) for _ in range(4_000))[:12_288]
+    noise = draw.randbytes(4096)
+    encoded = base64.b64encode(noise).decode()[:4096], noise.hex()[:4096]
+    mixed = [prose[:at] + data + prose[at:] for data in encoded for at in (4096, 5000, 12_288)]
+    at_end = prose + encoded[0][:3000]
+    compressor = zstandard.ZstdCompressor(level=3)
+    fits = [quality._within_bands(memoryview(t.encode()), compressor)[1] for t in (prose, *mixed, at_end)]
+    assert fits == [True] + [False] * 7
+
+
 def test_word_encoder_gives_the_tokenizers_ids():
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, WORD_BPE))
