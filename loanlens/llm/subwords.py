@@ -1,18 +1,22 @@
 """Seeded merge-dropout for merge-type SentencePiece models.
 
 Text is cut into units wherever two bytes meet that no piece of the model holds side by side, such as
-a letter and the space after it, so that no merge can reach over a cut. A unit's pieces come from an agenda of candidate merges, best score first;
-a keyed hash decides for each candidate whether it is skipped. Units draw one of a few keys by document
-and position, so that a word is split in several ways over a corpus, yet every way is worked out
-only once per Python worker. Any way decodes to the same text.
+a letter and the space after it, so that no merge can reach over a cut. A unit's pieces come from an
+agenda of candidate merges, best score first; a hash keyed by seed, document and position decides for
+each candidate whether it is skipped, so every occurrence of a word is split on its own. Skipping a
+candidate only matters where it would have been merged. So a split is worked out once per Python worker
+and serves all occurrences that skip none of its merges; the others go on to the split without those
+that they skip. Any way decodes to the same text.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
+from dataclasses import replace
 from heapq import heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +29,15 @@ from loanlens.sources.tables import read_source
 
 MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
-KEYS = 4
 _SPACE_MARK = "▁"
-_KEPT_UNITS = 2_000_000
+_KEPT_SPLITS = 2_000_000
+_PIECE_FACTOR, _PLACE_FACTOR = 0x9E3779B1, 0x85EBCA6B    # a candidate's code is made of its piece and place
 
 
 class SubwordEncoder:
     """Encodes and decodes texts with the pieces and scores of a SentencePiece model file."""
 
-    def __init__(self, path: str, dropout: float = DROPOUT, seed: int = 0, keys: int = KEYS):
+    def __init__(self, path: str, dropout: float = DROPOUT, seed: int = 0):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
@@ -56,32 +60,33 @@ class SubwordEncoder:
         self._decoded = np.frombuffer(b"".join(decoded), np.uint8)
         self._decoded_first = np.concatenate([[0], np.cumsum([len(x) for x in decoded])])
         self._threshold = int(dropout * 2**32)
-        self._keys = [zlib.crc32(f"{seed}/{k}".encode()) for k in range(keys)]
+        self._seed = np.uint64(zlib.crc32(str(seed).encode()))
         self._clear()
 
     def _clear(self) -> None:
-        self._units = DistinctWords()
-        self._ids = np.zeros(0, np.int32)
-        self._first = np.zeros(1, np.int64)
+        self._splits = DistinctWords()
+        nothing = np.zeros(1, np.int64)
+        self._ids = np.zeros(0, np.int32), nothing
+        self._merged = self._without = np.zeros(0, np.uint32), nothing      # codes of candidates
 
-    def encode_unit(self, unit: str, key: int) -> list[int]:
-        """Merge a unit's characters, skipping candidates whose hash under ``key`` is low.
+    def encode_unit(self, unit: str, skipped: Container[int] = ()) -> tuple[list[int], list[int]]:
+        """Merge a unit's characters without the ``skipped`` candidates: its ids and the codes of its merges.
 
-        Among equal scores the leftmost candidate goes first. A skipped candidate may come back once
-        a neighbour has changed. Characters that are no pieces become bytes.
+        Among equal scores the leftmost candidate goes first. Characters that are no pieces become bytes.
         """
         # A space mark that the text itself holds is kept apart from spaces by its bytes.
         left = [_SPACE_MARK if c == " " else "\0" + c if c == _SPACE_MARK else c for c in unit]
         size = len(left)
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
-        merges, threshold = self._merges.get, self._threshold
+        merges = self._merges.get
         rank_at = [-1] * size        # rank of the candidate that begins here, if it isn't skipped
         agenda: list[int] = []       # rank and place in one number
+        piece_at, merged = [0] * size, []
 
         def propose(a: int, b: int) -> None:
             found = merges(left[a] + left[b])
-            if found and ((found[1] * 0x9E3779B1 + a * 0x85EBCA6B ^ key) * 0xC2B2AE3D >> 7 & 0xFFFFFFFF) >= threshold:
-                rank_at[a] = found[0]
+            if found and not (skipped and found[1] * _PIECE_FACTOR + a * _PLACE_FACTOR & 0xFFFFFFFF in skipped):
+                rank_at[a], piece_at[a] = found
                 heappush(agenda, found[0] * size + a)
             else:
                 rank_at[a] = -1
@@ -95,6 +100,7 @@ class SubwordEncoder:
             b = after[a]
             left[a] += left[b]
             left[b], rank_at[a], rank_at[b] = "", -1, -1
+            merged.append(piece_at[a] * _PIECE_FACTOR + a * _PLACE_FACTOR & 0xFFFFFFFF)
             after[a] = c = after[b]
             if c < size:
                 before[c] = a
@@ -106,26 +112,49 @@ class SubwordEncoder:
             if piece:
                 known = merges(piece)
                 ids += [known[1]] if known else [self._bytes[x] for x in piece.lstrip("\0").encode() or b"\0"]
-        return ids
+        return ids, merged
 
     def encode(self, texts: pa.Array, doc_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row and the index of each text's first one; ``doc_keys`` vary the splits."""
-        if len(self._units) > _KEPT_UNITS:
+        if len(self._splits) > _KEPT_SPLITS:
             self._clear()
         units = self._cut(texts)
         text = np.repeat(np.arange(len(texts)), units.counts())
         at = np.arange(len(text)) - units.first[text]
-        draw = mix(mix(doc_keys.astype(np.uint64))[text] + at.astype(np.uint64)) % np.uint64(len(self._keys))
-        units.hashes = mix(units.hashes + draw)
-        number, new = self._units.numbers(units)
-        if len(new):
-            ids = [self.encode_unit(u, self._keys[k]) for u, k in zip(units.texts(new), draw[new].tolist())]
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            self._first = np.concatenate([self._first, self._first[-1] + np.cumsum(sizes)])
-            self._ids = np.concatenate([self._ids, np.fromiter((i for x in ids for i in x), np.int32, int(sizes.sum()))])
-        flat, ends = _gather(self._ids, self._first, number)
+        keys = mix(mix(mix(doc_keys.astype(np.uint64)) + self._seed)[text] + at.astype(np.uint64))
+        number = np.empty(len(text), np.int64)
+        # Units still without a split; those of the round before, and what each skips of that one's merges.
+        left, before, skipped = np.arange(len(text)), None, None
+        while len(left):
+            number[left], new = self._splits.numbers(replace(units, hashes=units.hashes[left]))
+            if len(new):
+                without = [()] * len(new)
+                if before is not None:
+                    without = [a + b for a, b in zip(_lists(self._without, before[new]), _lists(skipped, new))]
+                found = [self.encode_unit(u, frozenset(w)) for u, w in zip(units.texts(left[new]), without)]
+                self._ids = _extended(self._ids, [ids for ids, _ in found])
+                self._merged = _extended(self._merged, [merged for _, merged in found])
+                self._without = _extended(self._without, without)
+            codes, first = self._skipped(number[left], keys[left])
+            again = np.flatnonzero(np.diff(first))
+            sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(codes.astype(np.uint64) + np.uint64(1)))])[first]
+            left, before = left[again], number[left[again]]
+            units.hashes[left] += np.diff(sums)[again]
+            skipped = codes, np.append(first[again], first[-1])
+        flat, ends = _gather(*self._ids, number)
         return flat, ends[units.first]
 
+    def _skipped(self, number: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The merges of each numbered split that its key skips, and where each one's begin."""
+        found, counts = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+        for at in range(0, len(number), 1 << 15):
+            codes, ends = _gather(*self._merged, number[at:at + (1 << 15)])
+            draw = mix(codes + np.repeat(keys[at:at + (1 << 15)], np.diff(ends))) >> np.uint64(32)
+            skip = draw < np.uint64(self._threshold)
+            found.append(codes[skip])
+            counts.append(np.diff(np.concatenate([[0], np.cumsum(skip)])[ends]))
+        return np.concatenate(found), np.cumsum(np.concatenate(counts))
+
     def _cut(self, texts: pa.Array) -> Words:
         """The units of all texts, with a space before each text that isn't empty."""
         texts = texts.cast(pa.large_string()).fill_null("")
@@ -154,6 +183,21 @@ def _gather(values: np.ndarray, first: np.ndarray, which: np.ndarray) -> tuple[n
     return values[np.arange(ends[-1]) + np.repeat(first[:-1][which] - ends[:-1], sizes)], ends
 
 
+def _lists(values: tuple[np.ndarray, np.ndarray], which: np.ndarray) -> list[tuple[int, ...]]:
+    """The spans numbered ``which``, each as a tuple."""
+    flat, ends = _gather(*values, which)
+    flat, ends = flat.tolist(), ends.tolist()
+    return [tuple(flat[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+
+
+def _extended(values: tuple[np.ndarray, np.ndarray], more: list) -> tuple[np.ndarray, np.ndarray]:
+    """``values`` with further spans at the end."""
+    flat, first = values
+    sizes = np.fromiter(map(len, more), np.int64, len(more))
+    added = np.fromiter(chain.from_iterable(more), flat.dtype, int(sizes.sum()))
+    return np.concatenate([flat, added]), np.concatenate([first, first[-1] + np.cumsum(sizes)])
+
+
 _encoders: dict[tuple, SubwordEncoder] = {}
 
 

@@ -123,3 +123,19 @@ def test_merge_dropout_is_lossless_and_repeatable(spark):
     as_lists = lambda frame: [list(x) for x in frame["ids"]]
     assert as_lists(some) == as_lists(again) != as_lists(other)
     assert all(r.lossless for r in subwords.describe_encoding(documents).collect())
+
+
+def test_every_occurrence_of_a_word_is_split_on_its_own():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], subwords.MODEL)
+    words, documents = ["to", "of", "at", "world", "internationalization"], np.arange(5_000)
+    encoder = subwords.SubwordEncoder(path)
+    for word in words:
+        ids, first = encoder.encode(pa.array([word] * len(documents)), documents)
+        ways = [tuple(ids[a:b].tolist()) for a, b in zip(first[:-1], first[1:])]
+        usual = tuple(encoder.encode_unit(" " + word)[0])
+        # The last merge is skipped in a tenth of all cases, and no other way leads to the same ids then.
+        assert 0.08 < 1 - ways.count(usual) / len(ways) < 0.9
+        # What was encoded before makes no difference.
+        fresh = subwords.SubwordEncoder(path)
+        for i in (*range(4_999, 4_900, -1), 7):
+            assert tuple(fresh.encode(pa.array([word]), documents[i:i + 1])[0].tolist()) == ways[i]
