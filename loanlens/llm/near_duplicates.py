@@ -93,7 +93,8 @@ def _keep_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     What is met is settled a few million shingles at a time, and only one set per shingle is kept
     between, so a shingle of very many sets takes no more memory than others. Its frequency is then
-    the count when it was first found shared, which serves as well for ordering.
+    the count when it was first found shared, which serves as well for ordering. That count depends on
+    the order of the rows, which must be the same whenever a task is repeated.
     """
     known = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     waiting: list[tuple[np.ndarray, np.ndarray]] = []
@@ -135,6 +136,12 @@ def _keep_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from settle()
 
 
+def _shared_shingles(packed: DataFrame, parts: int) -> DataFrame:
+    """The shared shingles of all parts, read in an order that doesn't depend on which rows arrive first."""
+    return (packed.repartition(parts, "part").sortWithinPartitions("part", "sets", "owners", "shingles")
+            .mapInArrow(_keep_shared, "set_id long, frequency long, shingle long"))
+
+
 def _needed(a: Column, b: Column) -> Column:
     """The overlap that sets of these sizes need."""
     return F.ceil(MIN_PERCENT * (a + b) / (100 + MIN_PERCENT) - F.lit(1e-9))
@@ -157,8 +164,7 @@ def _possible_partners(documents: DataFrame, sets: DataFrame) -> DataFrame:
     distinct = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.max("n_shingles").alias("n"))
     parts = int((distinct.agg(F.sum("n")).first()[0] or 0) // _PART_SHINGLES + 1)
     packed = documents.select("text").mapInArrow(_pack(parts), "part int, shingles binary, owners binary, sets binary")
-    shared = packed.repartition(parts, "part").mapInArrow(_keep_shared, "set_id long, frequency long, shingle long")
-    ordered = shared.groupBy("set_id").agg(F.sort_array(F.collect_set(F.struct("frequency", "shingle"))).alias("s"))
+    ordered = _shared_shingles(packed, parts).groupBy("set_id").agg(F.sort_array(F.collect_set(F.struct("frequency", "shingle"))).alias("s"))
     own = F.col("n") - F.size("s")
     prefix = F.col("n") - F.ceil(MIN_PERCENT * F.col("n") / 100) + 1
     bit = lambda x: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(x, 8).bitwiseAND(63).cast("int"))

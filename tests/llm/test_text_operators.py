@@ -7,13 +7,14 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
 from tokenizers import Tokenizer
 
 from loanlens.llm import language, packing, quality
-from loanlens.llm.near_duplicates import near_duplicates, without_near_duplicates
+from loanlens.llm.near_duplicates import _shared_shingles, near_duplicates, without_near_duplicates
 from loanlens.llm.token_ids import WORD_BPE, word_encoder
 from loanlens.llm.words import find_words
 
@@ -82,6 +83,25 @@ def test_chains_and_many_edited_copies_form_one_component(spark):
     assert {r.doc_id: r.component_id for r in got} == components(rows)
 
 
+def test_shingle_frequencies_do_not_depend_on_arrival(spark):
+    # One set is so large that its part is settled before or after the others, depending on their order.
+    def row(owner: int, size: int) -> tuple:
+        planes = np.arange(size, dtype=np.uint64).view(np.uint8).reshape(-1, 8).T
+        return 0, planes.tobytes(), bytes(2 * size), owner.to_bytes(8, "little")
+
+    def frequencies(order: list[int]) -> set:
+        def rows(_):
+            for i in order:
+                yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row(i, 2_100_000 if i == 2 else 10), types)],
+                                                 names=["part", "shingles", "owners", "sets"])
+        types = pa.int32(), pa.binary(), pa.binary(), pa.binary()
+        packed = spark.range(1, numPartitions=1).mapInArrow(rows, "part int, shingles binary, owners binary, sets binary")
+        return {tuple(r) for r in _shared_shingles(packed, 1).collect()}
+
+    found = frequencies([1, 2, 3])
+    assert len(found) == 30 and found == frequencies([2, 1, 3]) == frequencies([3, 1, 2])
+
+
 def test_one_document_of_each_group_stays(documents):
     left = without_near_duplicates(documents)
     assert left.columns == documents.columns
