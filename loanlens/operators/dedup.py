@@ -9,7 +9,7 @@ so a heavily repeated id costs one running maximum, not a buffered group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loanlens.functions.dates import try_parse_month
@@ -34,6 +34,14 @@ def duplicate_ids(loans: DataFrame, key: str = "id", status: str = "loan_status"
             .orderBy(F.desc("n_rows"), key))
 
 
+def recency(columns: list[str], payment_month: str = "last_pymnt_d", status: str = "loan_status") -> Column:
+    """Orders the rows of one loan: by payment month (NULL oldest), then terminal statuses last, then by row hash."""
+    return F.struct(
+        F.coalesce(try_parse_month(payment_month), F.lit("0001-01-01").cast("date")).alias("m"),
+        F.col(status).isin(*TERMINAL_STATUSES).cast("int").alias("t"),
+        F.xxhash64(*[F.col(f"`{c}`") for c in columns]).alias("h"))
+
+
 def latest_snapshot(loans: DataFrame, key: str = "id", payment_month: str = "last_pymnt_d",
                     status: str = "loan_status") -> tuple[DataFrame, Observation]:
     """One current row per non-null id, and an observation of rows in and out.
@@ -44,10 +52,7 @@ def latest_snapshot(loans: DataFrame, key: str = "id", payment_month: str = "las
     filled by whatever action first runs the returned table.
     """
     cols = loans.columns
-    rank = F.struct(
-        F.coalesce(try_parse_month(payment_month), F.lit("0001-01-01").cast("date")).alias("m"),
-        F.col(status).isin(*TERMINAL_STATUSES).cast("int").alias("t"),
-        F.xxhash64(*[F.col(f"`{c}`") for c in cols]).alias("h"))
+    rank = recency(cols, payment_month, status)
     keyed = loans.where(F.col(key).isNotNull())
     obs = Observation("latest_snapshot")
     latest = (keyed.groupBy(key)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlens.operators.cohort import build_cohort, data_rows
 from loanlens.sources.tables import read_source
@@ -33,3 +34,14 @@ def feature_lists(spark: SparkSession, root: str) -> DataFrame:
 def cohort(spark: SparkSession, root: str) -> DataFrame:
     """The labelled cohort of matured 36-month loans."""
     return build_cohort(accepted(spark, root))
+
+
+def with_bureau_attributes(spark: SparkSession, root: str, loans: DataFrame) -> DataFrame:
+    """Loans with their borrower's credit bureau columns; null for those without a bureau record.
+
+    A record belongs to the loan whose id is its number in decimal digits. Columns that the loans have already stay theirs.
+    """
+    bureau = read_source(spark, root, "bureau_attributes")
+    new = [c for c in bureau.columns if c not in loans.columns and c != "loan_id"]
+    records = bureau.select(F.col("loan_id").cast("string").alias("id"), *new)
+    return loans.join(records, "id", "left").select(*loans.columns, *new)

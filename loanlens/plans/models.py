@@ -59,12 +59,13 @@ def leaky_inputs(spark: SparkSession, root: str) -> list[str]:
     return C.select_leaky_numeric(cohort(spark, root), leaky).columns[1:]
 
 
-def model_inputs(spark: SparkSession, root: str, with_pricing: bool = False) -> tuple[list[str], list[str]]:
-    """Numeric and text inputs of model A (or B) over the engineered feature table."""
+def model_inputs(spark: SparkSession, root: str, with_pricing: bool = False,
+                 loans: DataFrame | None = None) -> tuple[list[str], list[str]]:
+    """Numeric and text inputs of model A (or B) over the engineered feature table of ``loans`` (the cohort)."""
     lists = feature_lists(spark, root)
     names = C.list_names(lists, C.MODEL_A, correct=True)
     leaky = set(C.list_names(lists, C.LEAKY))
-    types = {f.name: f.dataType for f in cohort(spark, root).schema.fields}
+    types = {f.name: f.dataType for f in (loans or cohort(spark, root)).schema.fields}
     numeric = [n for n in names if n in types and isinstance(types[n], T.NumericType)]
     text = [n for n in names if n in types and isinstance(types[n], T.StringType)
             and n not in REPLACED_BY_DERIVED]
@@ -223,12 +224,13 @@ def feature_attributions(spark: SparkSession, root: str, n_trees: int = gbt.N_TR
 
 
 def fit_with_features(train: DataFrame, numeric: list[str], text: list[str],
-                      n_trees: int = gbt.N_TREES) -> gbt.FittedModel:
+                      n_trees: int = gbt.N_TREES, max_depth: int = gbt.MAX_DEPTH) -> gbt.FittedModel:
     """Fit a model on loans as loaded; it keeps the income caps and state levels of these loans."""
     derived = FT.engineer_features(train)
     caps = FT.collect_caps(FT.fit_caps(derived))
     levels = FT.top_categories(derived, "addr_state", 10)
-    model = gbt.fit_classifier(FT.state_groups(FT.apply_caps(derived, caps), levels), numeric, text, n_trees=n_trees)
+    model = gbt.fit_classifier(FT.state_groups(FT.apply_caps(derived, caps), levels), numeric, text, n_trees=n_trees,
+                               max_depth=max_depth)
     model.caps, model.state_levels = caps, levels
     return model
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.text import fold_title
 from loanlens.operators import profile as P
+from loanlens.operators.correlation import pairwise_correlations
 from loanlens.operators.ranking import exact_quantiles
-from loanlens.plans.inputs import cohort, raw_loans
+from loanlens.plans.inputs import catalog, cohort, raw_loans, with_bureau_attributes
 
 
 HISTOGRAM_COLUMNS = ["loan_amnt", "dti", "revol_util", "fico_range_low"]
@@ -178,3 +179,14 @@ def exact_income_deciles_by_grade(spark: SparkSession, root: str) -> DataFrame:
     """Exact interpolated income deciles per grade (reference for the sketched version)."""
     return (exact_quantiles(raw_loans(spark, root), "annual_inc", [0.1, 0.5, 0.9], "grade",
                             ["p10", "p50", "p90"]).drop("n_distinct").orderBy(F.asc_nulls_last("grade")))
+
+
+def feature_collinearity(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of every two numeric columns known at origination, over the cohort and its bureau records.
+
+    Pairs near 1 or -1 repeat each other, so a model needs only one of them.
+    """
+    numbers = catalog(spark, root).where("classification = 'Origination-time' AND data_type = 'DOUBLE'")
+    loans = with_bureau_attributes(spark, root, cohort(spark, root))
+    columns = [r[0] for r in numbers.select("column_name").distinct().collect() if r[0] in loans.columns]
+    return pairwise_correlations(loans.select(*columns).checkpoint(), columns)

@@ -9,6 +9,7 @@ from loanlens.functions.dates import parse_iso_date, try_parse_month
 from loanlens.functions.features import employment_years
 from loanlens.modeling import gbt
 from loanlens.modeling.registry import ModelStore
+from loanlens.modeling.survival import default_within, months_between
 from loanlens.operators import servicing
 from loanlens.operators.applications import parse_dti_pct
 from loanlens.operators.dedup import latest_snapshot
@@ -35,6 +36,8 @@ FROM both_kinds GROUP BY 1 ORDER BY 1 NULLS LAST
 
 SHARED_NUMERIC = ["amount", "dti", "credit_score", "emp_length_yrs"]
 SHARED_TEXT = ["addr_state"]
+BACKTEST_DATE = "2015-10-01"
+TERM_MONTHS = 36
 
 
 def control_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -90,3 +93,33 @@ def rejected_applicant_risk(spark: SparkSession, root: str, n_trees: int = gbt.N
             .agg(F.count(F.lit(1)).alias("n_applications"),
                  F.count_if(F.col("risk_score").isNull()).alias("n_without_score"), F.avg("pd").alias("mean_pd"))
             .orderBy(F.asc_nulls_last("application_year")))
+
+
+def twelve_month_default_backtest(spark: SparkSession, root: str, date: str = BACKTEST_DATE,
+                                  n_trees: int = gbt.N_TREES) -> DataFrame:
+    """Loans running at ``date``: the predicted risk of default within a year, and whether it happened.
+
+    Only what was known at ``date`` is learned from: how loans had ended by then, and that the others still ran.
+    Boosted trees on model A's inputs and the age of a loan order loans by risk as if all were as old as their term,
+    and a life table turns that into a probability for the year ahead.
+    """
+    numeric, text = model_inputs(spark, root)
+    day = F.lit(date).cast("date")
+    issued = try_parse_month("issue_d")
+    loans = servicing.filter_term(latest_snapshot(raw_loans(spark, root))[0], servicing.TERM).where(issued < day)
+    followed = months_between(issued, try_parse_month("last_pymnt_d"))
+    outcome = (F.when(F.col("loan_status").endswith("Charged Off"), "default")
+               .when(F.col("loan_status").endswith("Fully Paid"), "repaid"))
+    loans = loans.withColumns({"issue_date": issued.cast("timestamp_ntz"), "months_on_book": months_between(issued, day),
+                               "lasted": F.greatest(F.coalesce(followed, F.lit(0)), F.lit(0)), "outcome": outcome})
+    over = F.col("outcome").isNotNull() & (F.col("lasted") < F.col("months_on_book"))
+    loans = loans.withColumn("ended", F.when(over, F.col("outcome")))
+    loans = loans.withColumn("default_flag", F.coalesce(F.col("ended") == "default", F.lit(False)).cast("int")).checkpoint()
+    model = fit_with_features(loans, [*numeric, "months_on_book"], text, n_trees)
+    of_term = with_fitted_features(loans.withColumns({"age": F.col("months_on_book"), "months_on_book": F.lit(TERM_MONTHS)}), model)
+    scored = gbt.score(model, of_term, "risk").select(
+        "id", "age", "lasted", "outcome", "ended", "risk", F.when(F.col("ended").isNotNull(), F.col("lasted")).otherwise(F.col("age") - 1).alias("followed"))
+    soon = (F.col("outcome") == "default") & (F.col("lasted") < F.col("age") + 12)
+    return default_within(scored.checkpoint()).where("ended IS NULL").select(
+        "id", F.col("age").alias("months_on_book"), F.coalesce(soon, F.lit(False)).cast("int").alias("defaulted_12m"),
+        F.col("pd").alias("pd_12m"))

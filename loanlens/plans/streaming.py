@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.plans.loading import shown
 from loanlens.sources.tables import TableStore
 from loanlens.streaming import accepted as S
+from loanlens.streaming import loans as L
 
 SOURCE_GLOB = "accepted_loans*.parquet"
 
@@ -38,3 +39,9 @@ def stream_vintage_default_rates(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore.default(spark)
     name = S.stream_vintage_default_rates(spark, root, store, _schema(spark, root), glob=SOURCE_GLOB)
     return S.vintage_rates_from_counts(store.load(name))
+
+
+def stream_loan_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a loan's status, from the current state of all loans that arriving files keep up to date."""
+    loans = L.follow_loans(spark, root, TableStore.default(spark), _schema(spark, root), glob=SOURCE_GLOB)
+    return L.status_changes(L.current_versions(spark, loans))
