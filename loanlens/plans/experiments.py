@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +10,7 @@ from loanlens.modeling.registry import ModelStore
 from loanlens.operators import catalog as C
 from loanlens.operators.ranking import roc_auc
 from loanlens.plans.inputs import cohort, feature_lists, with_bureau_attributes
-from loanlens.plans.models import OOT_CUTOFF, fit_with_features, model_inputs, with_fitted_features
+from loanlens.plans.models import OOT_CUTOFF, at_once, fit_with_features, model_inputs, with_fitted_features
 from loanlens.session import new_run_id
 from loanlens.sources.tables import TableStore
 
@@ -21,19 +18,12 @@ FOLDS = 5
 VALIDATION_START = "2014-01-01"
 TRIALS = ((100, 3), (100, 5), (200, 3), (200, 5))       # number and depth of trees
 EXPERIMENT_LOG = "model_a_experiments"
-_PARALLEL_FITS = 4
 
 
 def _issued_before(date: str) -> Column:
     return F.col("issue_date") < F.lit(date).cast("timestamp_ntz")
 
 
-def _at_once(run: Callable, cases: Iterable) -> list:
-    """Run independent fits as concurrent Spark jobs."""
-    with ThreadPoolExecutor(max_workers=_PARALLEL_FITS) as pool:
-        return list(pool.map(run, cases))
-
-
 def random_vs_time_validation(spark: SparkSession, root: str, cutoff: str = OOT_CUTOFF, folds: int = FOLDS,
                               n_trees: int = gbt.N_TREES) -> DataFrame:
     """AUC and log loss of model A in random cross-validation and on later loans.
@@ -50,7 +40,7 @@ def random_vs_time_validation(spark: SparkSession, root: str, cutoff: str = OOT_
         scheme = F.lit("later_loans" if k == folds else "random_folds").alias("scheme")
         return gbt.score(model, with_fitted_features(loans.where(F.col("fold") == k), model)).select(scheme, "default_flag", "pd")
 
-    parts = _at_once(lambda k: scored(k).checkpoint(), range(folds + 1))
+    parts = at_once(lambda k: scored(k).checkpoint(), range(folds + 1))
     every = parts[0]
     for part in parts[1:]:
         every = every.unionByName(part)
@@ -78,7 +68,7 @@ def model_a_experiment_log(spark: SparkSession, root: str, store: TableStore | N
     def auc(model: gbt.FittedModel, rows: DataFrame) -> float | None:
         return roc_auc(gbt.score(model, with_fitted_features(rows, model)), "default_flag", "pd").first()["auc"]
 
-    aucs = _at_once(lambda trial: auc(fit_with_features(early, numeric, text, *trial), valid), trials)
+    aucs = at_once(lambda trial: auc(fit_with_features(early, numeric, text, *trial), valid), trials)
     best = max(range(len(trials)), key=lambda k: (aucs[k] is not None, aucs[k] or 0.0, -k))
     model = fit_with_features(before, numeric, text, *trials[best])
     ModelStore(store).save(model, "model_a-tuned")
@@ -116,7 +106,7 @@ def pd_model_comparison(spark: SparkSession, root: str, cutoff: str = OOT_CUTOFF
         return gbt.score(model, with_fitted_features(test, model)).select(F.lit(name).alias("feature_set"), "default_flag", "pd").checkpoint()
 
     every = test.select(F.lit("lender_rate").alias("feature_set"), "default_flag", F.col("int_rate").alias("pd"))
-    for part in _at_once(scored, used):
+    for part in at_once(scored, used):
         every = every.unionByName(part)
     error = F.when(F.col("feature_set") != "lender_rate", F.pow(F.col("pd") - F.col("default_flag"), F.lit(2)))
     sums = every.groupBy("feature_set").agg(F.count(F.lit(1)).alias("n_test"), F.sum("default_flag").cast("long").alias("n_defaults"),

@@ -9,6 +9,7 @@ uses borrower attributes only, and model B adds the lender's own pricing.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -223,6 +224,12 @@ def feature_attributions(spark: SparkSession, root: str, n_trees: int = gbt.N_TR
     return attributions(model, f"{path}/pipeline", scored.drop("pd"), "id")
 
 
+def at_once(run: Callable, cases: Iterable, parallel: int = 4) -> list:
+    """The results of independent fits, run as concurrent Spark jobs."""
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return list(pool.map(run, cases))
+
+
 def fit_with_features(train: DataFrame, numeric: list[str], text: list[str],
                       n_trees: int = gbt.N_TREES, max_depth: int = gbt.MAX_DEPTH) -> gbt.FittedModel:
     """Fit a model on loans as loaded; it keeps the income caps and state levels of these loans."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from loanlens.operators import servicing
 from loanlens.operators.applications import parse_dti_pct
 from loanlens.operators.dedup import latest_snapshot
 from loanlens.plans.inputs import accepted, cohort, raw_loans, rejected
-from loanlens.plans.models import fit_with_features, model_inputs, with_fitted_features
+from loanlens.plans.models import at_once, fit_with_features, model_inputs, with_fitted_features
 from loanlens.sources.tables import TableStore
 
 # Stated and loaded funded totals per policy code.
@@ -38,6 +40,7 @@ SHARED_NUMERIC = ["amount", "dti", "credit_score", "emp_length_yrs"]
 SHARED_TEXT = ["addr_state"]
 BACKTEST_DATE = "2015-10-01"
 TERM_MONTHS = 36
+BACKTEST_FOLDS = 4
 
 
 def control_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +104,8 @@ def twelve_month_default_backtest(spark: SparkSession, root: str, date: str = BA
 
     Only what was known at ``date`` is learned from: how loans had ended by then, and that the others still ran.
     Boosted trees on model A's inputs and the age of a loan order loans by risk as if all were as old as their term,
-    and a life table turns that into a probability for the year ahead.
+    and a life table turns that into a probability for the year ahead. Each loan's risk comes from a model of other
+    loans, as a model would remember how its own have ended.
     """
     numeric, text = model_inputs(spark, root)
     day = F.lit(date).cast("date")
@@ -115,11 +119,17 @@ def twelve_month_default_backtest(spark: SparkSession, root: str, date: str = BA
     over = F.col("outcome").isNotNull() & (F.col("lasted") < F.col("months_on_book"))
     loans = loans.withColumn("ended", F.when(over, F.col("outcome")))
     loans = loans.withColumn("default_flag", F.coalesce(F.col("ended") == "default", F.lit(False)).cast("int")).checkpoint()
-    model = fit_with_features(loans, [*numeric, "months_on_book"], text, n_trees)
-    of_term = with_fitted_features(loans.withColumns({"age": F.col("months_on_book"), "months_on_book": F.lit(TERM_MONTHS)}), model)
-    scored = gbt.score(model, of_term, "risk").select(
-        "id", "age", "lasted", "outcome", "ended", "risk", F.when(F.col("ended").isNotNull(), F.col("lasted")).otherwise(F.col("age") - 1).alias("followed"))
+    fold = F.pmod(F.xxhash64("id", F.lit(gbt.SEED)), F.lit(BACKTEST_FOLDS))
+    observed = F.when(F.col("ended").isNotNull(), F.col("lasted")).otherwise(F.col("age") - 1)
+
+    def risk_of(k: int) -> DataFrame:
+        model = fit_with_features(loans.where(fold != k), [*numeric, "months_on_book"], text, n_trees)
+        of_term = loans.where(fold == k).withColumns({"age": F.col("months_on_book"), "months_on_book": F.lit(TERM_MONTHS)})
+        return gbt.score(model, with_fitted_features(of_term, model), "risk").select(
+            "id", "age", "lasted", "outcome", "ended", "risk", observed.alias("followed")).checkpoint()
+
+    scored = reduce(DataFrame.unionByName, at_once(risk_of, range(BACKTEST_FOLDS)))
     soon = (F.col("outcome") == "default") & (F.col("lasted") < F.col("age") + 12)
-    return default_within(scored.checkpoint()).where("ended IS NULL").select(
+    return default_within(scored).where("ended IS NULL").select(
         "id", F.col("age").alias("months_on_book"), F.coalesce(soon, F.lit(False)).cast("int").alias("defaulted_12m"),
         F.col("pd").alias("pd_12m"))
