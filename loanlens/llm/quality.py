@@ -1,9 +1,10 @@
 """Text quality: word and repetition counts, and compression bands.
 
-Prose compresses to a fairly narrow range of ratios, which falls as texts grow. Text far below that
-range repeats itself, and text far above it is noise such as encoded data. Ratios are compressed
-bytes over bytes, of the whole text and of chunks of 4096 bytes, the last of which ends with the
-text, so that a bad stretch inside a long text shows too.
+Prose compresses to a range of ratios, compressed bytes over bytes, that falls as texts grow. Text far below that
+range repeats itself, and text far above it is noise. Chunks of 4096 bytes, the last of which ends with the text,
+show a bad stretch inside a long text. Languages and scripts differ too much for one upper limit on chunks, but any
+prose repeats words and syllables. So a chunk that compresses no better than how often each byte occurs would allow
+is encoded or random data.
 """
 
 from __future__ import annotations
@@ -18,17 +19,18 @@ from pyspark.sql import functions as F
 from loanlens.llm.words import Words, find_words, hash_spans, mix, shingles, slices
 from loanlens.sources.tables import read_source
 
-# Texts of up to so many bytes must have a ratio from the first to the second limit.
+# Texts of up to so many bytes must have a ratio from the first to the second limit. Manuals, licences, change logs and
+# tales in several scripts lie well within them.
 WHOLE_TEXT_BANDS = (
     (300, 0.35, 99.0),
-    (1_000, 0.47, 0.85),
-    (3_000, 0.43, 0.80),
-    (10_000, 0.405, 0.75),
-    (30_000, 0.385, 0.75),
-    (2**62, 0.34, 0.75),
+    (1_000, 0.30, 0.95),
+    (3_000, 0.22, 0.76),
+    (10_000, 0.16, 0.70),
+    (30_000, 0.12, 0.70),
+    (2**62, 0.08, 0.70),
 )
 CHUNK_BYTES = 4096
-CHUNK_BAND = (0.41, 0.51)    # chunks of good texts have 0.44 to 0.49, and hexadecimal digits over 0.52
+LEAST_CHUNK_RATIO = 0.08
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
@@ -79,20 +81,24 @@ def _repeated_words(words: Words, window: int = 3) -> np.ndarray:
     return _sums(covered[:len(words.hashes)], words.first)
 
 
-def _within_bands(data: memoryview, compressor) -> tuple[float, bool]:
-    """The whole text's ratio, and whether it and all chunks lie within their bands."""
+def _is_prose(chunk: np.ndarray, compressor) -> bool:
+    """Whether a chunk compresses, by more than its single bytes' frequencies allow, but not to next to nothing."""
+    size = len(compressor.compress(memoryview(chunk)))
+    counts = np.bincount(chunk)
+    counts = counts[counts > 0]
+    by_frequency = -(counts * np.log2(counts / len(chunk))).sum() / 8
+    return LEAST_CHUNK_RATIO * len(chunk) <= size < by_frequency
+
+
+def _within_bands(data: np.ndarray, compressor) -> tuple[float, bool]:
+    """The whole text's ratio, and whether it lies within its band and all chunks look like prose."""
     if not len(data):
         return 0.0, True
-    whole = len(compressor.compress(data)) / len(data)
+    whole = len(compressor.compress(memoryview(data))) / len(data)
     low, high = next((a, b) for size, a, b in WHOLE_TEXT_BANDS if len(data) <= size)
-    fits = low <= whole <= high
     last = len(data) - CHUNK_BYTES
-    for at in (*range(0, last, CHUNK_BYTES), last) if last >= 0 else ():
-        if not fits:
-            break
-        part = len(compressor.compress(data[at:at + CHUNK_BYTES])) / CHUNK_BYTES
-        fits = CHUNK_BAND[0] <= part <= CHUNK_BAND[1]
-    return whole, fits
+    starts = (*range(0, last, CHUNK_BYTES), last) if last >= 0 else ()
+    return whole, low <= whole <= high and all(_is_prose(data[at:at + CHUNK_BYTES], compressor) for at in starts)
 
 
 def _judge(texts: pa.Array) -> dict[str, np.ndarray]:
@@ -108,7 +114,7 @@ def _judge(texts: pa.Array) -> dict[str, np.ndarray]:
     repeated = _repeated_words(words)
     failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
     compressor = zstandard.ZstdCompressor(level=3)
-    data, ends = memoryview(np.ascontiguousarray(words.data)), words.text_starts.tolist()
+    data, ends = np.ascontiguousarray(words.data), words.text_starts.tolist()
     bands = [_within_bands(data[a:b], compressor) for a, b in zip(ends[:-1], ends[1:])]
     return {
         "n_words": n_words,

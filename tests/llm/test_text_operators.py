@@ -156,10 +156,25 @@ def test_encoded_data_inside_a_text_shows():
     mixed = [prose[:at] + data + prose[at:] for data in encoded for at in (4096, 5000, 12_288)]
     at_end = prose + encoded[0][:3000]
     compressor = zstandard.ZstdCompressor(level=3)
-    fits = [quality._within_bands(memoryview(t.encode()), compressor)[1] for t in (prose, *mixed, at_end)]
+    fits = [quality._within_bands(np.frombuffer(t.encode(), np.uint8), compressor)[1] for t in (prose, *mixed, at_end)]
     assert fits == [True] + [False] * 7
 
 
+def test_ordinary_prose_of_any_kind_is_kept():
+    from pydoc_data.topics import topics
+
+    # The first article of the Universal Declaration of Human Rights, and chapters of Python's manual.
+    rights = [
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью и должны "
+        "поступать в отношении друг друга в духе братства.", "人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心,并应以兄弟关系的精神相对待。",
+        "Alle Menschen sind frei und gleich an Würde und Rechten geboren. Sie sind mit Vernunft und Gewissen begabt und sollen "
+        "einander im Geiste der Brüderlichkeit begegnen."]
+    manual = [t for t in topics.values() if len(t) > 300]
+    compressor = zstandard.ZstdCompressor(level=3)
+    fits = [quality._within_bands(np.frombuffer(t.encode(), np.uint8), compressor)[1] for t in [*rights, *manual, "\n".join(manual)]]
+    assert len(manual) > 50 and np.mean(fits) > 0.98 and all(fits[:3]) and fits[-1]
+
+
 def test_word_encoder_gives_the_tokenizers_ids():
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, WORD_BPE))
