@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.llm.language import fit_language_model, held_out, with_known_language
+from loanlens.llm.language import fit_language_model, held_out, in_languages
 from loanlens.llm.near_duplicates import without_near_duplicates
 from loanlens.llm.packing import pack_documents
 from loanlens.llm.quality import of_good_quality
@@ -16,28 +16,35 @@ from loanlens.llm.scratch import stored
 from loanlens.sources.tables import read_source
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in a language, as learned from the labelled documents."""
-    return with_known_language(docs, fit_language_model(docs.where(~held_out())))
+# Languages that the corpus is for.
+LANGUAGES = ("de", "en", "es", "fr")
+
+
+def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep documents in ``LANGUAGES``, as learned from the labelled documents.
+
+    Null texts and those without a letter go. Without any labelled document, all stay.
+    """
+    return in_languages(docs, fit_language_model(docs.where(~held_out())), LANGUAGES)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop very short, repetitive and incompressible documents."""
+    """Drop very short, repetitive and incompressible documents, null and empty ones included."""
     return of_good_quality(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near duplicates."""
+    """Keep one document of every group of near duplicates, and one of repeated rows."""
     return without_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in training sequences."""
+    """Place the documents' tokens in training sequences; an empty table gives none."""
     return pack_documents(docs)
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", keep_languages),
     ("quality", keep_good_text),
     ("near duplicates", keep_one_of_each),
     ("packing", pack_sequences),

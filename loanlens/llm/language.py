@@ -12,8 +12,9 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.scratch import stored
@@ -21,10 +22,9 @@ from loanlens.llm.words import DistinctWords, find_words, slices
 from loanlens.sources.tables import read_source
 
 UNKNOWN = "und"
-FIT_DOCUMENTS = 20_000      # about so many labelled documents are used for fitting, at any corpus size
-MAX_WORDS = 60_000          # most frequent words in the model
-MAX_GRAMS = 60_000          # most frequent n-grams in the model
-MAX_LANGUAGES = 400
+FIT_DOCUMENTS = 5_000       # about so many labelled documents of each language are used for fitting, at any corpus size
+MAX_WORDS = 60_000          # most words in the model, shared out evenly among the languages
+MAX_GRAMS = 60_000          # most n-grams, likewise
 GRAM_SIZES = (4, 3, 2, 1)   # in the order in which they are tried
 _KEPT_WORDS = 1_000_000
 _ROW_ID_FOLDS = 5
@@ -76,33 +76,34 @@ def held_out() -> Column:
 
 def _log_frequencies(counts: DataFrame, key: str, languages: list[str], most: int
                      ) -> tuple[list[str], np.ndarray]:
-    """The ``most`` frequent keys with their smoothed log frequency in each language."""
-    wide = counts.groupBy(key).agg(F.sum("n").alias("total"), *(
-        F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}")
-        for i, lang in enumerate(languages)))
-    top = wide.orderBy(F.desc("total"), key).limit(most).toPandas()
-    values = top[[f"n{i}" for i in range(len(languages))]].to_numpy(float)
-    logs = np.log((values + 0.1) / (values.sum(axis=0) + 0.1 * max(1, len(top))))
-    return top[key].tolist(), logs
+    """Each language's most frequent keys, about ``most`` in all, with their smoothed log frequency in every language."""
+    by_frequency = Window.partitionBy("lang").orderBy(F.desc("n"), key)
+    chosen = (counts.withColumn("rank", F.row_number().over(by_frequency))
+              .where(F.col("rank") <= max(1, most // len(languages))).select(key).distinct())
+    found = counts.join(chosen, key).toPandas()
+    row, names = pd.factorize(found[key], sort=True)
+    values = np.zeros((len(names), len(languages)))
+    np.add.at(values, (row, pd.Categorical(found["lang"], languages).codes), found["n"])
+    return names.tolist(), np.log((values + 0.1) / (values.sum(axis=0) + 0.1 * max(1, len(names))))
 
 
 def fit_language_model(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> LanguageModel:
-    """Count words and n-grams by ``lang`` over about ``fit_documents`` labelled documents.
+    """Count words and n-grams over about ``fit_documents`` documents of every ``lang``, however rare it is.
 
-    Documents are chosen by a hash of their ids. Rows without text or ``lang`` are left out; with no
+    Documents are chosen by a hash of their ids and texts. Rows without text or ``lang`` are left out; with no
     row left the model knows no language.
     """
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = min(1.0, fit_documents / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < math.ceil(share * 1_000_000))
-    words = stored(
-        chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
-        .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")), "language-words")
-    shares = words.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES)
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
+    shares = stored(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("documents")), "languages")
     sizes = dict(sorted((r[0], r[1]) for r in shares.collect()))
     languages = list(sizes)
     if not languages:
         return LanguageModel([], np.zeros(0), {}, np.zeros((0, 0)))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.col("documents"))
+    chosen = labelled.join(shares, "lang").where(place < fit_documents)
+    words = stored(
+        chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
+        .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")), "language-words")
     marked = F.concat(F.lit("^"), "word", F.lit("$"))
 
     def of_size(n: int) -> Column:
@@ -110,7 +111,7 @@ def fit_language_model(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS)
         return F.transform(places, lambda i: F.substring(marked, i, F.lit(n)))
 
     grams = words.select("lang", "n", F.explode(F.concat(*map(of_size, GRAM_SIZES))).alias("gram"))
-    grams = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    grams = stored(grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language-grams")
     prior = np.log(np.array(list(sizes.values()), float) / sum(sizes.values()))
     names, logs = _log_frequencies(words, "word", languages, MAX_WORDS)
     gram_names, gram_logs = _log_frequencies(grams, "gram", languages, MAX_GRAMS)
@@ -169,14 +170,20 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         predict, "doc_id long, lang_pred string, score double")
 
 
-def with_known_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents, with all their columns, whose text the model can tell a language for."""
+def in_languages(documents: DataFrame, model: LanguageModel, languages: tuple[str, ...], least_score: float = 0.5) -> DataFrame:
+    """The documents, with all their columns, whose text is in one of ``languages`` with at least ``least_score``.
+
+    Texts that are null or have no letter go. A model that knows no language can't tell, so then all documents stay.
+    """
+    if not model.languages:
+        return documents
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         predictor = _Predictor(shared.value)
         for batch in slices(batches):
-            yield batch.filter(pa.array(predictor.predict(batch.column("text"))[0] != UNKNOWN))
+            names, share = predictor.predict(batch.column("text"))
+            yield batch.filter(pa.array(np.isin(names.astype(str), languages) & (share >= least_score)))
 
     return documents.mapInArrow(keep, documents.schema)
 

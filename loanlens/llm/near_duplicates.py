@@ -290,9 +290,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents, with all their columns, less all but the least ``doc_id`` of each component."""
-    dropped = stored(near_duplicates(documents).where("doc_id <> component_id").select("doc_id").distinct(), "dropped")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """The documents, with all their columns, less all but the least ``doc_id`` of each component.
+
+    Of rows with the same id, null included, and the same text, one stays.
+    """
+    found = stored(near_duplicates(documents), "near-duplicates")
+    dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
+    left = documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    repeated = stored(found.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_doc_id")), "repeated-ids")
+    if repeated.isEmpty():
+        return left
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id"))
+    return left.join(repeated, same, "left_anti").unionByName(left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loanlens.llm import language, packing, quality
@@ -105,7 +106,7 @@ def test_shingle_frequencies_do_not_depend_on_arrival(spark):
 def test_one_document_of_each_group_stays(documents):
     left = without_near_duplicates(documents)
     assert left.columns == documents.columns
-    assert {r.doc_id for r in left.collect()} == set(components(list(enumerate(texts()))).values())
+    assert sorted(r.doc_id for r in left.collect()) == sorted(set(components(list(enumerate(texts()))).values()))
 
 
 def plain_counts(text: str | None) -> tuple:
@@ -222,11 +223,24 @@ def test_language_of_held_out_texts(spark):
     assert [got[i].lang_pred for i in (100, 101, 102)] == ["und"] * 3
     unseen = spark.createDataFrame([(1, "Zubax zugab"), (2, "lacex")], "doc_id long, text string")
     assert [r.lang_pred for r in language.identify_languages(unseen, model).orderBy("doc_id").collect()] == ["xx", "yy"]
-    assert language.with_known_language(documents, model).count() == 60
+    kept = language.in_languages(documents, model, ("xx",))
+    assert kept.columns == documents.columns and {r.doc_id for r in kept.collect()} == set(range(1, 60, 2))
     none = language.fit_language_model(empty(spark))
+    assert language.in_languages(documents, none, ("xx",)).count() == documents.count()
     assert {r.lang_pred for r in language.identify_languages(unseen, none).collect()} == {"und"}
 
 
+def test_a_language_of_one_text_in_fifty_thousand_is_learned(spark):
+    # Made up: nearly all texts share their words; one in 50,000 is in a language of its own.
+    common = F.concat(F.lit("the loan was paid back on time in month number "), F.chr(F.col("id") % 26 + 97))
+    rare = F.lit("zovka mirul teska bonu zovka")
+    table = spark.range(100_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 50_000 == 7, rare).otherwise(common).alias("text"),
+                                        F.when(F.col("id") % 50_000 == 7, "rr").otherwise("cc").alias("lang"))
+    model = language.fit_language_model(table, fit_documents=500)
+    unseen = spark.createDataFrame([(1, "bonu teska mirul"), (2, "was the loan paid")], "doc_id long, text string")
+    assert [r.lang_pred for r in language.identify_languages(unseen, model).orderBy("doc_id").collect()] == ["rr", "cc"]
+
+
 def test_words_do_not_reach_over_texts():
     words = find_words(pa.array(["ab", "cd ef", None, "", " g"]))
     assert words.counts().tolist() == [1, 2, 0, 0, 1]
