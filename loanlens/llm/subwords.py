@@ -31,6 +31,8 @@ MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
 _SPACE_MARK = "▁"
 _KEPT_SPLITS = 2_000_000
+_FEW = 40                   # characters up to which a unit is merged with a plain list
+_NEVER = 1 << 60
 _PIECE_FACTOR, _PLACE_FACTOR = 0x9E3779B1, 0x85EBCA6B    # a candidate's code is made of its piece and place
 
 
@@ -75,7 +77,44 @@ class SubwordEncoder:
         Among equal scores the leftmost candidate goes first. Characters that are no pieces become bytes.
         """
         # A space mark that the text itself holds is kept apart from spaces by its bytes.
-        left = [_SPACE_MARK if c == " " else "\0" + c if c == _SPACE_MARK else c for c in unit]
+        pieces = [_SPACE_MARK if c == " " else "\0" + c if c == _SPACE_MARK else c for c in unit]
+        merged = (self._merge_few if len(pieces) <= _FEW else self._merge_many)(pieces, skipped)
+        ids: list[int] = []
+        for piece in pieces:
+            if piece:
+                known = self._merges.get(piece)
+                ids += [known[1]] if known else [self._bytes[x] for x in piece.lstrip("\0").encode() or b"\0"]
+        return ids, merged
+
+    def _merge_few(self, pieces: list[str], skipped: Container[int]) -> list[int]:
+        """Merge in place with a plain list as the agenda, which is fastest for words of usual length."""
+        merges = self._merges.get
+        places = list(range(len(pieces)))
+        ranks, codes, merged = [], [], []
+        for a in range(len(pieces) - 1):
+            rank, code = _NEVER, 0
+            if found := merges(pieces[a] + pieces[a + 1]):
+                code = found[1] * _PIECE_FACTOR + a * _PLACE_FACTOR & 0xFFFFFFFF
+                if code not in skipped:
+                    rank = found[0]
+            ranks.append(rank)
+            codes.append(code)
+        while ranks and (best := min(ranks)) < _NEVER:
+            at = ranks.index(best)
+            merged.append(codes[at])
+            pieces[at] += pieces.pop(at + 1)
+            del places[at + 1], ranks[at], codes[at]
+            for k in (at - 1, at):
+                if 0 <= k < len(ranks):
+                    ranks[k] = _NEVER
+                    if found := merges(pieces[k] + pieces[k + 1]):
+                        codes[k] = code = found[1] * _PIECE_FACTOR + places[k] * _PLACE_FACTOR & 0xFFFFFFFF
+                        if code not in skipped:
+                            ranks[k] = found[0]
+        return merged
+
+    def _merge_many(self, left: list[str], skipped: Container[int]) -> list[int]:
+        """Merge in place with a heap as the agenda, so that long units take little more than linear time."""
         size = len(left)
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
         merges = self._merges.get
@@ -107,12 +146,7 @@ class SubwordEncoder:
                 propose(a, c)
             if before[a] >= 0:
                 propose(before[a], a)
-        ids: list[int] = []
-        for piece in left:
-            if piece:
-                known = merges(piece)
-                ids += [known[1]] if known else [self._bytes[x] for x in piece.lstrip("\0").encode() or b"\0"]
-        return ids, merged
+        return merged
 
     def encode(self, texts: pa.Array, doc_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row and the index of each text's first one; ``doc_keys`` vary the splits."""
@@ -225,30 +259,22 @@ def _by_text(documents: DataFrame, make, schema: str, tokenizer_dir: str | None,
 
 def encode_documents(documents: DataFrame, tokenizer_dir: str | None = None, dropout: float = DROPOUT,
                      seed: int = 0) -> DataFrame:
-    """``doc_id`` and ``ids`` of every whole text; null and empty texts have no ids.
+    """``doc_id`` and ``ids`` of every whole text, with their number, their CRC-32 and whether they decode to exactly it.
 
-    The same seed and ``doc_id`` always give the same ids, also when a task is repeated.
+    Null and empty texts have no ids. The same seed and ``doc_id`` always give the same ids, also when a task is
+    repeated or a row occurs more than once.
     """
-    def ids_of(encoder, batch, ids, first):
-        return {"ids": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids))}
-
-    return _by_text(documents, ids_of, "doc_id long, ids array<int>", tokenizer_dir, dropout, seed)
-
-
-def describe_encoding(documents: DataFrame, tokenizer_dir: str | None = None, dropout: float = DROPOUT,
-                      seed: int = 0) -> DataFrame:
-    """Per document the number of ids, their CRC-32, and whether they decode to exactly its text."""
     def describe(encoder, batch, ids, first):
         ids = ids.astype("<i4")
         texts = batch.column("text").cast(pa.large_string()).fill_null("")
-        return {"n_ids": pa.array(np.diff(first), pa.int64()),
+        return {"ids": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids)), "n_ids": pa.array(np.diff(first), pa.int64()),
                 "ids_crc32": pa.array([zlib.crc32(ids[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist())], pa.int64()),
                 "lossless": pc.equal(encoder.decode(ids, first), texts)}
 
-    return _by_text(documents, describe, "doc_id long, n_ids long, ids_crc32 long, lossless boolean",
+    return _by_text(documents, describe, "doc_id long, ids array<int>, n_ids long, ids_crc32 long, lossless boolean",
                     tokenizer_dir, dropout, seed)
 
 
 def segmented_documents(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document of ``documents`` with merge-dropout and check that it decodes to its text."""
-    return describe_encoding(read_source(spark, root, "documents"))
+    return encode_documents(read_source(spark, root, "documents"))

@@ -14,16 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.scratch import new_folder
 from loanlens.llm.token_ids import WORD_BPE, word_encoder
 from loanlens.llm.words import slices
-from loanlens.sources.tables import TableStore, read_source
+from loanlens.sources.tables import TableStore
 
 KEYS = ("source", "lang", "tokenizer_version")
 
 
 def count_tokens(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token count of every whole text, with ``doc_id`` and the columns in ``KEYS``; null texts have none."""
+    """Token count of every whole text, with ``doc_id`` and the columns in ``KEYS``; null texts have none.
+
+    Repeated rows are counted each on its own.
+    """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,10 +76,3 @@ class TokenTotals:
     def read(self) -> DataFrame:
         """``documents`` and ``tokens`` by source, language and tokenizer version."""
         return self._store.load("totals")
-
-
-def corpus_token_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Token totals of all of ``documents``, inserted as one batch."""
-    totals = TokenTotals(spark, new_folder(spark, "token-totals"))
-    totals.commit("documents", signed(count_tokens(read_source(spark, root, "documents"))))
-    return totals.read()

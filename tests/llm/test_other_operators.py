@@ -24,6 +24,18 @@ def test_token_totals_follow_changes_and_ignore_repeats(spark, scratch_dir):
     assert {tuple(r) for r in totals.read().collect()} == {("a", "en", "v", 1, 4), ("a", None, "v", 1, 5)}
 
 
+def test_token_counts_equal_the_tokenizers(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = [None, "", "Two words", "Two words", "naïve 日本語 don't " * 50]
+    table = spark.createDataFrame([(i % 4, t, "s", None, "t", 9) for i, t in enumerate(texts)],
+                                  "doc_id long, text string, source string, lang string, tokenizer_version string, tokens int")
+    got = token_counts.count_tokens(table).collect()
+    assert sorted(r.tokens for r in got) == sorted(len(tokenizer.encode(t or "", add_special_tokens=False).ids) for t in texts)
+    assert token_counts.count_tokens(table.limit(0)).count() == 0
+
+
 def test_longest_rule_wins_and_bad_hosts_are_blocked(spark):
     urls = ["http://A.Example.org/es/x?y", "https://example.org/en/12#z", "http://x.com/de/", "http://notexample.org", None,
             "no scheme", "http://bad.net/1", "http://fine.net/a://b/c", "http://x.example.org/esp"]
@@ -122,7 +134,18 @@ def test_merge_dropout_is_lossless_and_repeatable(spark):
     again, other = subwords.encode_documents(documents).toPandas(), subwords.encode_documents(documents, seed=1).toPandas()
     as_lists = lambda frame: [list(x) for x in frame["ids"]]
     assert as_lists(some) == as_lists(again) != as_lists(other)
-    assert all(r.lossless for r in subwords.describe_encoding(documents).collect())
+    assert some["lossless"].all() and some["n_ids"].tolist() == [len(x) for x in some["ids"]]
+
+
+def test_plain_list_and_heap_merge_alike():
+    encoder = subwords.SubwordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], subwords.MODEL))
+    for word in ("▁internationalization", "aaaaaaa", "▁the", "x", "日本語", "▁strengths'"):
+        few, many = list(word), list(word)
+        codes = encoder._merge_few(few, ())
+        assert codes == encoder._merge_many(many, ()) and few == [x for x in many if x]
+        if codes:
+            few, many = list(word), list(word)
+            assert encoder._merge_few(few, {codes[0]}) == encoder._merge_many(many, {codes[0]}) and few == [x for x in many if x]
 
 
 def test_every_occurrence_of_a_word_is_split_on_its_own():
