@@ -51,8 +51,13 @@ class TableStore:
         return f"{self.root}/{name}/version={version}"
 
     def write_version(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as a new, not yet visible version of ``name``."""
-        version = new_run_id()
+        """Write ``df`` as a new, not yet visible version of ``name``.
+
+        Versions are named by time, but always after the current one, whatever this machine's clock says.
+        """
+        version, current = new_run_id(), self.current_version(name)
+        if current and version <= current:
+            version = f"{current}~{version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

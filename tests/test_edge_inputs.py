@@ -75,3 +75,13 @@ def test_drift_of_a_text_feature(spark):
     assert first.psi == 0 and first.mean is None and first.null_share == 0
     # (1 - 0.5) ln(1 / 0.5) + (0.0001 - 0.5) ln(0.0001 / 0.5)
     assert second.psi == pytest.approx(0.5 * 0.693147 + 0.4999 * 8.517193, rel=1e-5)
+
+
+def test_later_version_wins_though_the_clock_runs_behind(spark, scratch_dir, monkeypatch):
+    from loanlens.sources import tables
+
+    store = tables.TableStore(spark, scratch_dir)
+    for value, clock in enumerate(("2030-b", "2030-a", "2029-z", "2031")):
+        monkeypatch.setattr(tables, "new_run_id", lambda: clock)
+        store.save(spark.range(value, value + 1), "numbers")
+        assert store.load("numbers").first()[0] == value
