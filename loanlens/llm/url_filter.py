@@ -2,19 +2,22 @@
 
 Reputation is the share of good pages among a host's labelled ones, as a beta-binomial posterior.
 Hosts with few labels lean on their registered domain, domains on their suffix, and suffixes on the
-whole web. How strongly they lean is estimated from how much the groups of each level differ.
+whole web. How strongly they lean is estimated from how much groups with the same parent differ.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.llm.scratch import stored
 from loanlens.sources.tables import read_source
 
-# Suffixes of more than one label, below which names are registered.
+# Suffixes of more than one label, below which names are registered: the most common ones. Pass the public suffix
+# list of your choice for a whole crawl.
 LONG_SUFFIXES = ("ac.uk", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "gov.uk", "org.uk")
 MIN_GOOD_SHARE = 0.5
 DEVIATIONS = 1.645          # one-sided 95 %
@@ -55,31 +58,38 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def registered_domain(host: Column) -> Column:
-    """The label before the public suffix, and the suffix; the host itself if it has no such label."""
+def registered_domain(host: Column, suffixes: Iterable[str] = LONG_SUFFIXES) -> Column:
+    """The label before the longest of ``suffixes`` that fits, and the suffix; any last label is a suffix too.
+
+    Numeric addresses and hosts without a label before the suffix stay as they are.
+    """
     name = F.regexp_replace(host, r":[0-9]*$", "")
-    long = F.substring_index(name, ".", -2).isin(*LONG_SUFFIXES)
-    return (F.when(name.rlike(r"^[0-9.]*$"), name).when(long, F.substring_index(name, ".", -3))
-            .otherwise(F.substring_index(name, ".", -2)))
+    by_length: dict[int, list[str]] = {}
+    for suffix in suffixes:
+        by_length.setdefault(suffix.count(".") + 1, []).append(suffix)
+    domain = F.substring_index(name, ".", -2)
+    for n in sorted(set(by_length) - {1}):
+        domain = F.when(F.substring_index(name, ".", -n).isin(by_length[n]), F.substring_index(name, ".", -n - 1)).otherwise(domain)
+    return F.when(name.rlike(r"^[0-9.]*$"), name).otherwise(domain)
 
 
-def _strength(groups: DataFrame) -> float:
-    """How many labels a group's parent is worth, from the variance between groups (method of moments)."""
+def _strength(groups: DataFrame, parent: Column) -> float:
+    """How many labels a parent is worth to its groups, from how they vary within it (method of moments)."""
     n, good = F.col("n"), F.col("good")
-    seen = groups.where(n > 0)
-    total = seen.agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("n"), F.sum("good").alias("good"),
-                     F.sum(n * n).alias("nn"), F.sum(good * good / n).alias("gg")).first()
-    if total.k < 2 or total.n <= total.k:
+    sums = groups.where(n > 0).groupBy(parent.alias("parent")).agg(
+        F.count(F.lit(1)).alias("k"), F.sum("n").alias("n"), F.sum("good").alias("good"),
+        F.sum(n * n).alias("nn"), F.sum(good * good / n).alias("gg"))
+    total = sums.agg(F.sum(F.col("k") - 1).alias("apart"), F.sum("k").alias("k"), F.sum("n").alias("n"), F.sum(good - F.col("gg")).alias("within"),
+                     F.sum(F.col("gg") - good * good / n).alias("between"), F.sum(n - F.col("nn") / n).alias("size")).first()
+    if not total.apart or total.n <= total.k:
         return 1.0
-    between = (total.gg - total.good ** 2 / total.n) / (total.k - 1)
-    within = (total.good - total.gg) / (total.n - total.k)
-    size = (total.n - total.nn / total.n) / (total.k - 1)
+    between, within, size = total.between / total.apart, total.within / (total.n - total.k), total.size / total.apart
     spread = between + (size - 1) * within
     alike = min(0.99, max(0.001, (between - within) / spread)) if spread > 0 else 0.001
     return 1 / alike - 1
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes: Iterable[str] = LONG_SUFFIXES) -> DataFrame:
     """Posterior ``mean`` and ``deviation`` of each host's share of good pages.
 
     ``outcomes`` has a ``host`` for every page and ``good`` as 1, 0 or null where unlabelled. A host
@@ -87,36 +97,37 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     """
     hosts = outcomes.groupBy("host").agg(F.count("good").cast("double").alias("n"),
                                          F.coalesce(F.sum("good"), F.lit(0)).cast("double").alias("good"))
-    hosts = hosts.withColumn("domain", registered_domain(F.col("host")))
+    hosts = stored(hosts.withColumn("domain", registered_domain(F.col("host"), suffixes)), "hosts")
     sums = F.sum("n").alias("n"), F.sum("good").alias("good")
-    domains = hosts.groupBy("domain").agg(*sums).withColumn("suffix", F.regexp_replace("domain", r"^[^.]*\.", ""))
-    suffixes = domains.groupBy("suffix").agg(*sums)
-    overall = suffixes.agg((F.sum("good") + 1) / (F.sum("n") + 2)).first()[0]
+    domains = stored(hosts.groupBy("domain").agg(*sums).withColumn("suffix", F.regexp_replace("domain", r"^[^.]*\.", "")), "domains")
+    by_suffix = domains.groupBy("suffix").agg(*sums)
+    overall = by_suffix.agg((F.sum("good") + 1) / (F.sum("n") + 2)).first()[0]
 
-    def posterior(table: DataFrame, parent: Column) -> Column:
-        strength = _strength(table)
-        return (F.col("good") + strength * parent) / (F.col("n") + strength)
+    def posterior(table: DataFrame, group: Column, parent: Column) -> tuple[Column, Column]:
+        strength = _strength(table, group)
+        mean = (F.col("good") + strength * parent) / (F.col("n") + strength)
+        return mean, F.sqrt(mean * (1 - mean) / (F.col("n") + strength + 1))
 
-    suffixes = suffixes.select("suffix", posterior(suffixes, F.lit(0.5 if overall is None else overall)).alias("suffix_mean"))
-    domains = domains.join(suffixes, "suffix").select(
-        "domain", posterior(domains, F.col("suffix_mean")).alias("domain_mean"))
-    strength = _strength(hosts)
-    mean = (F.col("good") + strength * F.col("domain_mean")) / (F.col("n") + strength)
-    return hosts.join(domains, "domain").select(
-        "host", mean.alias("mean"), F.sqrt(mean * (1 - mean) / (F.col("n") + strength + 1)).alias("deviation"))
+    mean, _ = posterior(by_suffix, F.lit(""), F.lit(0.5 if overall is None else overall))
+    by_suffix = by_suffix.select("suffix", mean.alias("suffix_mean"))
+    mean, _ = posterior(domains, F.col("suffix"), F.col("suffix_mean"))
+    means = domains.join(by_suffix, "suffix").select("domain", mean.alias("domain_mean"))
+    mean, deviation = posterior(hosts, F.col("domain"), F.col("domain_mean"))
+    return hosts.join(means, "domain").select("host", mean.alias("mean"), deviation.alias("deviation"))
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[Rule, ...] = EXAMPLE_RULES,
-               min_good_share: float = MIN_GOOD_SHARE) -> DataFrame:
+               min_good_share: float = MIN_GOOD_SHARE, suffixes: Iterable[str] = LONG_SUFFIXES) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL, else by its host.
 
     ``outcomes`` has ``page_id`` and ``good`` (1 or 0); repeated ids count once, as bad if any is. A
     host is blocked if its share of good pages is below ``min_good_share`` with 95 % certainty. Null
-    URLs have an empty host, which has a reputation like any other.
+    URLs have an empty host, which has a reputation like any other. ``suffixes`` are the public suffixes of more than
+    one label.
     """
     pages = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     labelled = outcomes.groupBy("page_id").agg(F.min("good").alias("good"))
-    reputation = host_reputation(pages.join(labelled, "page_id", "left"))
+    reputation = host_reputation(pages.join(labelled, "page_id", "left"), suffixes)
     ordered = sorted(rules, key=lambda r: (-len(str(r)), str(r)))
     pick = lambda value: F.coalesce(*(F.when(r.fits(F.col("host"), F.col("path")), F.lit(value(r))) for r in ordered),
                                     F.lit(None).cast("string"))

@@ -35,15 +35,30 @@ def mark_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataF
     """Add ``digest`` (hex SHA-1 of the payload) and ``refers_to``.
 
     Of pages with equal payloads of ``min_bytes`` or more, the one with the largest ``page_id``
-    stands for all, and the others refer to it. Null payloads are empty ones.
+    stands for all, and the others refer to it. Null payloads are empty ones. Repeated rows stay.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumn("digest", F.sha1(F.col("html").cast("binary")))
-    repeated = (pages.where(F.octet_length("html") >= min_bytes).groupBy("digest")
-                .agg(F.max("page_id").alias("largest"), F.count(F.lit(1)).alias("n"))
-                .where("n > 1").select("digest", "largest"))
-    refers = F.when(F.col("page_id").isNull() | (F.col("page_id") < F.col("largest")), F.col("largest"))
-    return pages.join(repeated, "digest", "left").select("page_id", "url", "html", "digest", refers.alias("refers_to"))
+    # Payloads stay out of the comparison, so that equal ones don't all travel to the same task.
+    long = pages.where(F.octet_length("html") >= min_bytes).select("page_id", "digest")
+    repeated = long.groupBy("digest").agg(F.max("page_id").alias("largest"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    page = F.struct("page_id", "digest").alias("page")          # null ids match each other in it
+    revisits = (long.join(repeated, "digest").where("page_id IS NULL OR page_id < largest")
+                .select(page, F.col("largest").alias("refers_to")).distinct())
+    return pages.withColumn("page", page).join(revisits, "page", "left").select("page_id", "url", "html", "digest", "refers_to")
+
+
+def _shared_folder(spark: SparkSession, folder: str) -> str:
+    """The folder with its scheme, as Spark resolves it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def _open_storage(uri: str):
+    """File system and path of a folder or file in any storage that Arrow supports."""
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", re.sub("^s3[an]:", "s3:", uri)))
 
 
 def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
@@ -65,9 +80,8 @@ class _Bundle:
 
     def __init__(self, path: str):
         import zstandard
-        from pyarrow import fs
 
-        files, at = fs.FileSystem.from_uri(path)
+        files, at = _open_storage(path)
         self.path, self.size, self.frames = path, 0, []
         self._out, self._compress = files.open_output_stream(at, compression=None), zstandard.ZstdCompressor(level=3).compress
 
@@ -92,12 +106,10 @@ def write_bundles(pages: DataFrame, folder: str, frame_bytes: int = FRAME_BYTES,
     repeated task leaves at most files that nothing refers to.
     """
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    folder = folder if re.match(r"\w+:", folder) else f"file://{folder}"
+    folder = _shared_folder(pages.sparkSession, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
-
-        files, at = fs.FileSystem.from_uri(folder)
+        files, at = _open_storage(folder)
         files.create_dir(at, recursive=True)
         name = f"{folder}/pages-{TaskContext.get().taskAttemptId()}"
         bundle, n, frame, rows = None, 0, bytearray(), []
@@ -166,9 +178,7 @@ def _parse(data: bytes, at: int = 0) -> tuple[dict[str, str], bytes, int]:
 
 def read_record(bundle: str, frame: int, offset: int) -> tuple[dict[str, str], bytes]:
     """One record's headers and block, reading the seek table and a single frame."""
-    from pyarrow import fs
-
-    files, at = fs.FileSystem.from_uri(bundle)
+    files, at = _open_storage(bundle)
     with files.open_input_file(at) as file:
         return _parse(_unpack(file, _frames(file)[frame]), offset)[:2]
 
@@ -182,11 +192,9 @@ def read_bundles(index: DataFrame) -> DataFrame:
         return int(value[len(_ID) + 1:-1]) if value and value != f"<{_ID}>" else None
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
-
         for batch in batches:
             for bundle in batch.column("bundle").to_pylist():
-                files, path = fs.FileSystem.from_uri(bundle)
+                files, path = _open_storage(bundle)
                 with files.open_input_file(path) as file:
                     for frame in _frames(file):
                         data, at, rows = _unpack(file, frame), 0, []

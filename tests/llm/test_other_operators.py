@@ -52,6 +52,42 @@ def test_longest_rule_wins_and_bad_hosts_are_blocked(spark):
     assert url_filter.judge_urls(pages.limit(0), outcomes.limit(0)).count() == 0
 
 
+def test_reputation_equals_plain_shrinkage(spark):
+    # Made up: hosts of several domains under two suffixes, one of which only the given list knows.
+    labels = {"a.x.com": [1] * 8 + [0] * 2, "b.x.com": [0] * 6 + [1], "c.x.com": [None], "y.com": [1] * 5, "z.com.mx": [0] * 9, "www.z.com.mx": [0, 1],
+              "w.com.mx": [1] * 7, "1.2.3.4": [0], "": [None, 1]}
+    domain = {"a.x.com": "x.com", "b.x.com": "x.com", "c.x.com": "x.com", "www.z.com.mx": "z.com.mx"}
+    hosts = [(h, domain.get(h, h), sum(x is not None for x in v), sum(filter(None, v))) for h, v in labels.items()]
+
+    def up(rows, parent):
+        sums = {}
+        for _, p, n, good in rows:
+            sums[p] = sums.get(p, np.zeros(2)) + (n, good)
+        return [(p, parent(p), n, good) for p, (n, good) in sums.items()]
+
+    def shrunk(rows, parents):
+        seen = [r for r in rows if r[2]]
+        groups = [[r for r in seen if r[1] == p] for p in {r[1] for r in seen}]
+        apart, total = sum(len(g) - 1 for g in groups), sum(r[2] for r in seen)
+        within = sum(r[3] - r[3] ** 2 / r[2] for r in seen) / (total - len(seen))
+        between = size = 0.0
+        for g in groups:
+            n, good = sum(r[2] for r in g), sum(r[3] for r in g)
+            between += sum(r[2] * (r[3] / r[2] - good / n) ** 2 for r in g) / apart
+            size += (n - sum(r[2] ** 2 for r in g) / n) / apart
+        alike = min(0.99, max(0.001, (between - within) / (between + (size - 1) * within)))
+        strength = 1 / alike - 1
+        return {r[0]: (r[3] + strength * parents[r[1]]) / (r[2] + strength) for r in rows}
+
+    domains = up(hosts, lambda d: d.split(".", 1)[-1])
+    suffixes = up(domains, lambda s: "")
+    overall = (sum(r[3] for r in hosts) + 1) / (sum(r[2] for r in hosts) + 2)
+    expected = shrunk(hosts, shrunk(domains, shrunk(suffixes, {"": overall})))
+    table = spark.createDataFrame([(h, x) for h, v in labels.items() for x in v], "host string, good int")
+    got = {r.host: r["mean"] for r in url_filter.host_reputation(table, ["com.mx", "co.uk"]).collect()}
+    assert got.keys() == expected.keys() and all(abs(got[h] - expected[h]) < 1e-9 for h in got)
+
+
 def test_archive_round_trip(spark, scratch_dir):
     long = "é" * 700
     pages = spark.createDataFrame([(1, "http://a/ b\r\nX: y", long), (2, None, long), (3, "u", "short"), (4, "u", "short"),
@@ -66,6 +102,20 @@ def test_archive_round_trip(spark, scratch_dir):
         assert headers["WARC-Record-ID"] == f"<urn:page:{row.page_id}>"
 
 
+def test_archives_of_repeated_rows_and_storage_names(spark, scratch_dir):
+    long = "x" * 1000
+    rows = [(1, "u", long, "d", 5), (1, "u", long, "d", 5), (None, "u", long, "d", 5), (7, "u", long, "d", 5), (7, "u", "", "d", 5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, digest string, refers_to int")
+    index = warc.write_bundles(warc.mark_revisits(pages), scratch_dir)
+    got = sorted(((r.page_id, r.record_type, r.refers_to) for r in warc.read_bundles(index).collect()), key=repr)
+    assert got == [(1, "revisit", 7), (1, "revisit", 7), (7, "response", None), (7, "response", None), (None, "revisit", 7)]
+    assert index.first().bundle.startswith("file:/")
+    assert warc.read_bundles(warc.write_bundles(warc.mark_revisits(pages.limit(0)), f"{scratch_dir}/none")).count() == 0
+    for name in ("s3a://bucket/key?region=eu-west-1", "s3://bucket/key?region=eu-west-1"):
+        files, path = warc._open_storage(name)
+        assert (files.type_name, path) == ("s3", "bucket/key")
+
+
 def test_nearest_vectors_against_all(spark):
     vectors = np.random.default_rng(3).normal(size=(3000, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
