@@ -50,11 +50,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that ``spark.checkpoint.dir`` names, the same in every application.
 
     Spark itself writes checkpoints to a new random folder below it each time, so whatever a
-    restart has to find again goes by this path. Only a session that leaves the setting unset
-    (a test or a laptop run) gets a private folder.
+    restart has to find again goes by this path. Only a local session that leaves the setting unset
+    (a test or a laptop run) gets a private folder; on a cluster that is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="loanlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
     return _local_path(path)
