@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,18 +37,22 @@ def check_no_leakage(feature_lists: DataFrame, catalog: DataFrame) -> DataFrame:
     return rows.withColumn("passed", F.lit(bool(passed))).orderBy("column_name")
 
 
-def check_terminal_statuses(cohort: DataFrame, expected=TERMINAL_STATUSES,
-                            col: str = "loan_status") -> DataFrame:
-    """Distinct statuses must equal the expected set: no more and no fewer."""
-    spark = cohort.sparkSession
+def _statuses(cohort: DataFrame, expected=TERMINAL_STATUSES, col: str = "loan_status") -> DataFrame:
+    """Every status that is ``expected`` or ``present``."""
+    exp = cohort.sparkSession.createDataFrame([(s, True) for s in expected],
+                                              T.StructType([T.StructField("loan_status", T.StringType()),
+                                                            T.StructField("expected", T.BooleanType())]))
     present = cohort.select(F.col(col).alias("loan_status")).distinct().withColumn("present", F.lit(True))
-    exp = spark.createDataFrame([(s, True) for s in expected],
-                                T.StructType([T.StructField("loan_status", T.StringType()),
-                                              T.StructField("expected", T.BooleanType())]))
-    both = exp.join(present, exp["loan_status"].eqNullSafe(present["loan_status"]), "full_outer").select(
+    return exp.join(present, exp["loan_status"].eqNullSafe(present["loan_status"]), "full_outer").select(
         F.coalesce(exp["loan_status"], present["loan_status"]).alias("loan_status"),
         F.coalesce("expected", F.lit(False)).alias("expected"),
         F.coalesce("present", F.lit(False)).alias("present"))
+
+
+def check_terminal_statuses(cohort: DataFrame, expected=TERMINAL_STATUSES,
+                            col: str = "loan_status") -> DataFrame:
+    """Distinct statuses must equal the expected set: no more and no fewer."""
+    both = _statuses(cohort, expected, col)
     passed = _scalar(both.agg(F.bool_and(F.col("expected") == F.col("present"))))
     return both.withColumn("passed", F.lit(bool(passed))).orderBy(F.asc_nulls_last("loan_status"))
 
@@ -67,35 +71,32 @@ def validation_suite(cohort: DataFrame, feature_lists: DataFrame, key: str = "id
 
     ``n_violations`` counts the offending list names, extra or missing
     statuses, rows outside the window, rows with another term, or repeated
-    key values. An empty cohort fails every check but ``no_leakage``. Each
-    check is a one-row aggregate; the rows are unioned.
+    key values. An empty cohort fails every check but ``no_leakage``. Rows are
+    tested for window and term in a single pass.
     """
     lists = clean_lists(feature_lists)
     feats = lists.where(F.col("list_name").isin(MODEL_A, MODEL_B_EXTRA)).select("column_name").distinct()
     leaky = lists.where(F.col("list_name") == LEAKY).select("column_name").distinct()
 
-    def result(name: str, df: DataFrame, n_rows=None) -> DataFrame:
+    def result(name: str | Column, df: DataFrame, n_rows=None) -> DataFrame:
         n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
         ok = n == 0
         if n_rows is not None:
             ok = ok & (F.coalesce(F.col(n_rows), F.lit(0)) > 0)
-        return df.select(F.lit(name).alias("check_name"), ok.alias("passed"), n.alias("n_violations"))
+        return df.select((F.lit(name) if isinstance(name, str) else name).alias("check_name"), ok.alias("passed"), n.alias("n_violations"))
 
     leak = feats.join(leaky, "column_name", "left_semi").agg(F.count(F.lit(1)).alias("n"))
-    status = check_terminal_statuses(cohort).agg(
-        F.sum((F.col("expected") != F.col("present")).cast("long")).alias("n"))
-    window = cohort.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum((~F.coalesce(in_window(F.col("issue_date")), F.lit(False))).cast("long")).alias("n"))
-    term = cohort.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum((~F.coalesce(F.trim(F.col("term")) == TERM, F.lit(False))).cast("long")).alias("n"))
+    status = _statuses(cohort).agg(F.sum((F.col("expected") != F.col("present")).cast("long")).alias("n"))
+    outside = lambda fits: F.count_if(~F.coalesce(fits, F.lit(False)))
+    rows = cohort.agg(F.count(F.lit(1)).alias("rows"), outside(in_window(F.col("issue_date"))).alias("issue_window"),
+                      outside(F.trim(F.col("term")) == TERM).alias("term"))
+    of_rows = rows.select("rows", F.explode(F.create_map(*(x for c in ("issue_window", "term") for x in (F.lit(c), F.col(c)))))
+                          .alias("check_name", "n"))
     repeats = (cohort.groupBy(key).agg(F.count(F.lit(1)).alias("c"))
                .agg(F.sum("c").alias("rows"), F.count_if(F.col("c") > 1).alias("n")))
     return (result("no_leakage", leak)
             .unionByName(result("terminal_statuses", status))
-            .unionByName(result("issue_window", window, "rows"))
-            .unionByName(result("term", term, "rows"))
+            .unionByName(result(F.col("check_name"), of_rows, "rows"))
             .unionByName(result("unique_id", repeats, "rows")))
 
 

@@ -2,9 +2,8 @@
 
 Export files are re-issued, so a loan can appear as identical copies or as
 a later copy with a new status. Both operators group by the loan id, so each
-loan's rows meet in one place after one shuffle; the per-id work is an
-aggregate (``max_by`` on a ranking struct) rather than a sort of the group,
-so a heavily repeated id costs one running maximum, not a buffered group.
+loan's rows meet in one place after one shuffle. There the snapshot sorts rows
+by id once and keeps the best one of each run, so no group is ever buffered.
 """
 
 from __future__ import annotations
@@ -53,7 +52,8 @@ def latest_snapshot(loans: DataFrame, key: str = "id", payment_month: str = "las
     """
     cols = loans.columns
     rank = recency(cols, payment_month, status)
-    keyed = loans.where(F.col(key).isNotNull())
+    # Whole rows can't be aggregated by hashing, so without this they would be sorted before the shuffle as well.
+    keyed = loans.where(F.col(key).isNotNull()).repartition(key)
     obs = Observation("latest_snapshot")
     latest = (keyed.groupBy(key)
               .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), rank).alias("row"),

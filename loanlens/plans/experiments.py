@@ -10,7 +10,9 @@ from loanlens.modeling.registry import ModelStore
 from loanlens.operators import catalog as C
 from loanlens.operators.ranking import roc_auc
 from loanlens.plans.inputs import cohort, feature_lists, with_bureau_attributes
-from loanlens.plans.models import OOT_CUTOFF, at_once, fit_with_features, model_inputs, with_fitted_features
+from loanlens.plans.models import (
+    OOT_CUTOFF, at_once, fit_with_features, model_inputs, with_fitted_features, with_inputs_only,
+)
 from loanlens.session import new_run_id
 from loanlens.sources.tables import TableStore
 
@@ -33,7 +35,7 @@ def random_vs_time_validation(spark: SparkSession, root: str, cutoff: str = OOT_
     """
     numeric, text = model_inputs(spark, root)
     fold = F.when(_issued_before(cutoff), F.pmod(F.xxhash64("id", F.lit(gbt.SEED)), F.lit(folds))).otherwise(folds)
-    loans = cohort(spark, root).withColumn("fold", fold.cast("int")).checkpoint()
+    loans = with_inputs_only(cohort(spark, root), numeric, text).withColumn("fold", fold.cast("int")).checkpoint()
 
     def scored(k: int) -> DataFrame:
         model = fit_with_features(loans.where((F.col("fold") < folds) & (F.col("fold") != k)), numeric, text, n_trees)
@@ -61,7 +63,7 @@ def model_a_experiment_log(spark: SparkSession, root: str, store: TableStore | N
     """
     store = store or TableStore.default(spark)
     numeric, text = model_inputs(spark, root)
-    loans = cohort(spark, root).checkpoint()
+    loans = with_inputs_only(cohort(spark, root), numeric, text).checkpoint()
     early, before = loans.where(_issued_before(start)), loans.where(_issued_before(end))
     valid, test = before.where(~_issued_before(start)), loans.where(~_issued_before(end))
 
@@ -98,7 +100,7 @@ def pd_model_comparison(spark: SparkSession, root: str, cutoff: str = OOT_CUTOFF
             "model_b": [c for c in names + pricing if c in loans.columns]}
     inputs = {"accepted_only": model_inputs(spark, root), "model_a": model_inputs(spark, root, loans=loans),
               "model_b": model_inputs(spark, root, True, loans)}
-    loans = loans.checkpoint()
+    loans = with_inputs_only(loans, *inputs["model_b"]).checkpoint()
     train, test = loans.where(_issued_before(cutoff)), loans.where(~_issued_before(cutoff))
 
     def scored(name: str) -> DataFrame:

@@ -224,6 +224,12 @@ def feature_attributions(spark: SparkSession, root: str, n_trees: int = gbt.N_TR
     return attributions(model, f"{path}/pipeline", scored.drop("pd"), "id")
 
 
+def with_inputs_only(loans: DataFrame, numeric: list[str], text: list[str], *keep: str) -> DataFrame:
+    """The columns that a model's features are made of, and those to ``keep``: a fraction of a loan's width."""
+    wanted = {*TRAIN_FEATURE_INPUTS, *numeric, *text, *keep}
+    return loans.select(*(c for c in loans.columns if c in wanted))
+
+
 def at_once(run: Callable, cases: Iterable, parallel: int = 4) -> list:
     """The results of independent fits, run as concurrent Spark jobs."""
     with ThreadPoolExecutor(max_workers=parallel) as pool:
@@ -254,7 +260,7 @@ def _out_of_time_scores(spark: SparkSession, root: str, cutoff: str, n_trees: in
     input and cutoff; with ``reuse`` a saved one is used instead of a new fit.
     """
     numeric, text = model_inputs(spark, root)
-    c = cohort(spark, root).checkpoint()
+    c = with_inputs_only(cohort(spark, root), numeric, text).checkpoint()
     cut = F.lit(cutoff).cast("timestamp_ntz")
     name = f"model_a_oot-{cutoff}-{_tag(spark, root, n_trees)}"
     loaded = _models(spark).load(name) if reuse else None
@@ -324,7 +330,7 @@ def rolling_vintage_backtest(spark: SparkSession, root: str, first: int = BACKTE
     jobs from a small thread pool.
     """
     numeric, text = model_inputs(spark, root)
-    c = cohort(spark, root).withColumn("vintage", quarter_start("issue_date")).checkpoint()
+    c = with_inputs_only(cohort(spark, root), numeric, text).withColumn("vintage", quarter_start("issue_date")).checkpoint()
     quarters = [r[0] for r in c.select("vintage").distinct().orderBy("vintage").collect()]
     folds = quarters[first - 1:]
 

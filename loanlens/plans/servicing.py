@@ -16,7 +16,9 @@ from loanlens.operators import servicing
 from loanlens.operators.applications import parse_dti_pct
 from loanlens.operators.dedup import latest_snapshot
 from loanlens.plans.inputs import accepted, cohort, raw_loans, rejected
-from loanlens.plans.models import at_once, fit_with_features, model_inputs, with_fitted_features
+from loanlens.plans.models import (
+    at_once, fit_with_features, model_inputs, with_fitted_features, with_inputs_only,
+)
 from loanlens.sources.tables import TableStore
 
 # Stated and loaded funded totals per policy code.
@@ -118,7 +120,8 @@ def twelve_month_default_backtest(spark: SparkSession, root: str, date: str = BA
                                "lasted": F.greatest(F.coalesce(followed, F.lit(0)), F.lit(0)), "outcome": outcome})
     over = F.col("outcome").isNotNull() & (F.col("lasted") < F.col("months_on_book"))
     loans = loans.withColumn("ended", F.when(over, F.col("outcome")))
-    loans = loans.withColumn("default_flag", F.coalesce(F.col("ended") == "default", F.lit(False)).cast("int")).checkpoint()
+    loans = loans.withColumn("default_flag", F.coalesce(F.col("ended") == "default", F.lit(False)).cast("int"))
+    loans = with_inputs_only(loans, numeric, text, "months_on_book", "lasted", "outcome", "ended").checkpoint()
     fold = F.pmod(F.xxhash64("id", F.lit(gbt.SEED)), F.lit(BACKTEST_FOLDS))
     observed = F.when(F.col("ended").isNotNull(), F.col("lasted")).otherwise(F.col("age") - 1)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from loanlens.operators import features as FT
 from loanlens.operators.ranking import exact_quantiles, roc_auc
 from loanlens.operators.split import stratified_split
@@ -35,8 +37,6 @@ def test_split_compares_digests_without_a_join(spark):
 
 
 def test_ranking_has_no_unpartitioned_window(spark):
-    import re
-
     c = cohort(spark, sf_dir())
     for df in [exact_quantiles(c, "annual_inc", [0.5]), roc_auc(c, "default_flag", "int_rate")]:
         text = df._jdf.queryExecution().optimizedPlan().toString()
@@ -44,3 +44,15 @@ def test_ranking_has_no_unpartitioned_window(spark):
         assert windows
         for line in windows:
             assert re.search(r"\], \[_gk#", line), line
+
+
+def test_snapshot_sorts_once_and_checks_share_a_scan(spark):
+    from loanlens.operators.checks import validation_suite
+    from loanlens.operators.dedup import latest_snapshot
+    from loanlens.plans.inputs import feature_lists, raw_loans
+
+    plan = plan_text(latest_snapshot(raw_loans(spark, sf_dir()))[0])
+    assert len(re.findall(r"\bSort \[", plan)) == 1 and plan.count("Exchange hashpartitioning") == 1
+    plan = plan_text(validation_suite(cohort(spark, sf_dir()), feature_lists(spark, sf_dir())))
+    # Statuses, rows and repeated ids; each reads other columns of the cohort.
+    assert len(re.findall(r"Scan parquet.*loan_status.*\n", plan)) <= 3
