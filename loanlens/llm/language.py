@@ -26,7 +26,7 @@ FIT_DOCUMENTS = 5_000       # about so many labelled documents of each language
 MAX_WORDS = 60_000          # most words in the model, shared out evenly among the languages
 MAX_GRAMS = 60_000          # most n-grams, likewise
 GRAM_SIZES = (4, 3, 2, 1)   # in the order in which they are tried
-_KEPT_WORDS = 1_000_000
+_KEPT_WORDS = 250_000
 _ROW_ID_FOLDS = 5
 
 

@@ -30,7 +30,7 @@ from loanlens.sources.tables import read_source
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75            # of the union, that two sets must share
-_PART_SHINGLES = 1_000_000  # that one task sorts at a time
+_PART_SHINGLES = 500_000    # that one task sorts at a time
 _SIGNATURE_WORDS = 8        # of 64 bits each, for the suffix filter
 
 

@@ -31,7 +31,8 @@ MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
 _SPACE_MARK = "▁"
 _KEPT_SPLITS = 2_000_000
-_FEW = 40                   # characters up to which a unit is merged with a plain list
+_FEW = 40                   # characters up to which units are merged side by side
+_TOGETHER = 4096            # units at a time
 _NEVER = 1 << 60
 _PIECE_FACTOR, _PLACE_FACTOR = 0x9E3779B1, 0x85EBCA6B    # a candidate's code is made of its piece and place
 
@@ -63,6 +64,7 @@ class SubwordEncoder:
         self._decoded_first = np.concatenate([[0], np.cumsum([len(x) for x in decoded])])
         self._threshold = int(dropout * 2**32)
         self._seed = np.uint64(zlib.crc32(str(seed).encode()))
+        self._index_pairs()
         self._clear()
 
     def _clear(self) -> None:
@@ -78,7 +80,7 @@ class SubwordEncoder:
         """
         # A space mark that the text itself holds is kept apart from spaces by its bytes.
         pieces = [_SPACE_MARK if c == " " else "\0" + c if c == _SPACE_MARK else c for c in unit]
-        merged = (self._merge_few if len(pieces) <= _FEW else self._merge_many)(pieces, skipped)
+        merged = self._merge(pieces, skipped)
         ids: list[int] = []
         for piece in pieces:
             if piece:
@@ -86,34 +88,7 @@ class SubwordEncoder:
                 ids += [known[1]] if known else [self._bytes[x] for x in piece.lstrip("\0").encode() or b"\0"]
         return ids, merged
 
-    def _merge_few(self, pieces: list[str], skipped: Container[int]) -> list[int]:
-        """Merge in place with a plain list as the agenda, which is fastest for words of usual length."""
-        merges = self._merges.get
-        places = list(range(len(pieces)))
-        ranks, codes, merged = [], [], []
-        for a in range(len(pieces) - 1):
-            rank, code = _NEVER, 0
-            if found := merges(pieces[a] + pieces[a + 1]):
-                code = found[1] * _PIECE_FACTOR + a * _PLACE_FACTOR & 0xFFFFFFFF
-                if code not in skipped:
-                    rank = found[0]
-            ranks.append(rank)
-            codes.append(code)
-        while ranks and (best := min(ranks)) < _NEVER:
-            at = ranks.index(best)
-            merged.append(codes[at])
-            pieces[at] += pieces.pop(at + 1)
-            del places[at + 1], ranks[at], codes[at]
-            for k in (at - 1, at):
-                if 0 <= k < len(ranks):
-                    ranks[k] = _NEVER
-                    if found := merges(pieces[k] + pieces[k + 1]):
-                        codes[k] = code = found[1] * _PIECE_FACTOR + places[k] * _PLACE_FACTOR & 0xFFFFFFFF
-                        if code not in skipped:
-                            ranks[k] = found[0]
-        return merged
-
-    def _merge_many(self, left: list[str], skipped: Container[int]) -> list[int]:
+    def _merge(self, left: list[str], skipped: Container[int]) -> list[int]:
         """Merge in place with a heap as the agenda, so that long units take little more than linear time."""
         size = len(left)
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
@@ -148,6 +123,101 @@ class SubwordEncoder:
                 propose(before[a], a)
         return merged
 
+    def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """What two pieces side by side merge to: its index in ``self._results``, or 0 for nothing."""
+        key = left.astype(np.int64) << 32 | right
+        slot = (mix(key.astype(np.uint64)) & np.uint64(len(self._pair_keys) - 1)).astype(np.int64)
+        out, left_over = np.zeros(len(key), np.int64), np.arange(len(key))
+        while len(left_over):
+            found = self._pair_keys[slot]
+            same = found == key[left_over]
+            out[left_over[same]] = slot[same] + 1
+            on = ~same & (found != -1)
+            left_over, slot = left_over[on], (slot[on] + 1) & (len(self._pair_keys) - 1)
+        return out
+
+    def _index_pairs(self) -> None:
+        """A hash table of all pairs of pieces that merge, so that many units can be merged side by side."""
+        ids = {piece: i for piece, (_, i) in self._merges.items()}
+        pairs = [(a << 32 | b, rank, i) for piece, (rank, i) in self._merges.items() for k in range(1, len(piece))
+                 if (a := ids.get(piece[:k])) is not None and (b := ids.get(piece[k:])) is not None]
+        size = 1 << (2 * len(pairs) + 1).bit_length()
+        self._pair_keys, self._results = np.full(size, -1, np.int64), np.zeros((size + 1, 2), np.int64)
+        self._results[0] = _NEVER, 0
+        keys = np.array([p[0] for p in pairs] + [0], np.int64)[:-1]
+        for (key, rank, i), slot in zip(pairs, (mix(keys.astype(np.uint64)) & np.uint64(size - 1)).tolist()):
+            while self._pair_keys[slot] != -1:
+                slot = (slot + 1) & (size - 1)
+            self._pair_keys[slot], self._results[slot + 1] = key, (rank, i)
+        self._letters = np.full(1 << 16, -1, np.int64)
+        for piece, i in ids.items():
+            if len(piece) == 1 and ord(piece) < len(self._letters):
+                self._letters[ord(piece)] = i
+        self._letters[ord(" ")], self._letters[ord(_SPACE_MARK)] = self._letters[ord(_SPACE_MARK)], -1
+
+    def _merge_together(self, letters: np.ndarray, sizes: np.ndarray, skipped: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Merge units of similar length at once: each row's ids, how many, its merges' codes, and how many.
+
+        ``letters`` holds a unit's pieces in each row, and ``skipped`` the codes of its candidates to leave out.
+        """
+        rows, width = letters.shape
+        pieces, place = letters.copy(), np.arange(width)
+        after, before = np.tile(place + 1, (rows, 1)), np.tile(place - 1, (rows, 1))
+        rank, result = np.full((rows, width), _NEVER), np.zeros((rows, width), np.int64)
+
+        def propose(row: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+            found = self._results[self._pair(pieces[row, a], pieces[row, b])]
+            code = found[:, 1] * _PIECE_FACTOR + a * _PLACE_FACTOR & 0xFFFFFFFF
+            rank[row, a] = np.where((skipped[row] == code[:, None]).any(axis=1), _NEVER, found[:, 0])
+            result[row, a] = found[:, 1]
+
+        row, a = np.nonzero(place[None] < sizes[:, None] - 1)
+        propose(row, a, a + 1)
+        merged, active = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], np.arange(rows)
+        while len(active):
+            a = rank[active].argmin(axis=1)
+            going = rank[active, a] < _NEVER
+            active, a = active[going], a[going]
+            b = after[active, a]
+            merged.append((active, result[active, a] * _PIECE_FACTOR + a * _PLACE_FACTOR & 0xFFFFFFFF))
+            pieces[active, a], pieces[active, b] = result[active, a], -1
+            rank[active, a] = rank[active, b] = _NEVER
+            c = after[active, a] = after[active, b]
+            more = c < sizes[active]
+            before[active[more], c[more]] = a[more]
+            propose(active[more], a[more], c[more])
+            more = before[active, a] >= 0
+            propose(active[more], before[active, a][more], a[more])
+        owner, codes = map(np.concatenate, zip(*merged))
+        there = (pieces >= 0) & (place[None] < sizes[:, None])
+        return pieces[there], there.sum(axis=1), codes[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=rows)
+
+    def _split(self, units: list[str], without: list[tuple[int, ...]]) -> tuple[list, list]:
+        """For every unit its ids and the codes of its merges, the same as :meth:`encode_unit` gives."""
+        ids, merged = [()] * len(units), [()] * len(units)
+        codes = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)
+        letters = np.where(codes < len(self._letters), self._letters[np.minimum(codes, len(self._letters) - 1)], -1)
+        sizes = np.fromiter(map(len, units), np.int64, len(units))
+        first = np.cumsum(sizes) - sizes
+        known = np.diff(np.concatenate([[0], np.cumsum(letters < 0)])[np.append(first, len(letters))]) == 0
+        few = known & (sizes <= _FEW)
+        for i in np.flatnonzero(~few).tolist():
+            ids[i], merged[i] = self.encode_unit(units[i], frozenset(without[i]))
+        order = np.flatnonzero(few)
+        order = order[np.argsort(sizes[order], kind="stable")]
+        for at in range(0, len(order), _TOGETHER):
+            some = order[at:at + _TOGETHER]
+            width = int(sizes[some[-1]])
+            place = np.minimum(first[some, None] + np.arange(width), len(letters) - 1)
+            out = np.full((len(some), max([1, *(len(without[i]) for i in some.tolist())])), -1, np.int64)
+            for row, i in enumerate(some.tolist()):
+                out[row, :len(without[i])] = without[i]
+            flat, n, made, m = self._merge_together(letters[place], sizes[some], out)
+            for into, values, ends in ((ids, flat.tolist(), np.cumsum(n).tolist()), (merged, made.tolist(), np.cumsum(m).tolist())):
+                for i, a, b in zip(some.tolist(), [0, *ends], ends):
+                    into[i] = values[a:b]
+        return ids, merged
+
     def encode(self, texts: pa.Array, doc_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row and the index of each text's first one; ``doc_keys`` vary the splits."""
         if len(self._splits) > _KEPT_SPLITS:
@@ -165,9 +235,9 @@ class SubwordEncoder:
                 without = [()] * len(new)
                 if before is not None:
                     without = [a + b for a, b in zip(_lists(self._without, before[new]), _lists(skipped, new))]
-                found = [self.encode_unit(u, frozenset(w)) for u, w in zip(units.texts(left[new]), without)]
-                self._ids = _extended(self._ids, [ids for ids, _ in found])
-                self._merged = _extended(self._merged, [merged for _, merged in found])
+                ids, merged = self._split(units.texts(left[new]), without)
+                self._ids = _extended(self._ids, ids)
+                self._merged = _extended(self._merged, merged)
                 self._without = _extended(self._without, without)
             codes, first = self._skipped(number[left], keys[left])
             again = np.flatnonzero(np.diff(first))

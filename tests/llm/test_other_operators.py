@@ -187,15 +187,19 @@ def test_merge_dropout_is_lossless_and_repeatable(spark):
     assert some["lossless"].all() and some["n_ids"].tolist() == [len(x) for x in some["ids"]]
 
 
-def test_plain_list_and_heap_merge_alike():
-    encoder = subwords.SubwordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], subwords.MODEL))
-    for word in ("▁internationalization", "aaaaaaa", "▁the", "x", "日本語", "▁strengths'"):
-        few, many = list(word), list(word)
-        codes = encoder._merge_few(few, ())
-        assert codes == encoder._merge_many(many, ()) and few == [x for x in many if x]
-        if codes:
-            few, many = list(word), list(word)
-            assert encoder._merge_few(few, {codes[0]}) == encoder._merge_many(many, {codes[0]}) and few == [x for x in many if x]
+def test_units_merged_together_equal_single_ones():
+    import random
+
+    encoder, pick = subwords.SubwordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], subwords.MODEL)), random.Random(1)
+    words = " internationalization  the strengths' x aaaaaaa ▁mark é日本語🎉 1234 loans".split(" ")
+    units = [pick.choice(" a") + pick.choice(words) + pick.choice(words) * pick.randrange(6) for _ in range(500)]
+    without = [()] * len(units)
+    for _ in range(3):      # each time without some of the merges made before
+        ids, merged = encoder._split(units, without)
+        single = [encoder.encode_unit(u, frozenset(w)) for u, w in zip(units, without)]
+        assert [(list(a), list(b)) for a, b in zip(ids, merged)] == single
+        without = [w + tuple(pick.sample(list(m), min(2, len(m)))) for w, m in zip(without, merged)]
+    assert encoder._split([], []) == ([], [])
 
 
 def test_every_occurrence_of_a_word_is_split_on_its_own():
