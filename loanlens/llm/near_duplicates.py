@@ -295,7 +295,8 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     Of rows with the same id, null included, and the same text, one stays.
     """
     found = stored(near_duplicates(documents), "near-duplicates")
-    dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
+    # Stored, so that Spark knows its size and sends it to the documents if it is small.
+    dropped = stored(found.where("doc_id <> component_id").select("doc_id").distinct(), "dropped")
     left = documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
     repeated = stored(found.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_doc_id")), "repeated-ids")
     if repeated.isEmpty():

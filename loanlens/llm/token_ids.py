@@ -12,7 +12,7 @@ import pyarrow as pa
 from loanlens.llm.words import DistinctWords, find_words
 
 WORD_BPE = "word_bpe_49k.json"
-_KEPT_WORDS = 2_000_000
+_KEPT_WORDS = 500_000
 
 # Words of these letters pass the tokenizer's normalizer and splitter unchanged, so its model alone
 # gives their ids, at less than half the time.
@@ -37,7 +37,7 @@ def _cuts(data: np.ndarray) -> np.ndarray:
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space and so never joins two words.
 
-    The ids of each distinct word are kept (up to two million words, then the store starts
+    The ids of each distinct word are kept (up to half a million words, then the store starts
     afresh), which makes encoding a corpus many times cheaper than encoding its texts one by one.
     """
 

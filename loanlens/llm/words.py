@@ -51,7 +51,10 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
            max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds few megabytes of ``column``, or a single longer text."""
+    """Cut batches so that each holds few megabytes of ``column``, or a single longer text.
+
+    At the end, memory that Arrow keeps for later is given back, as Spark's Python workers outlive their tasks.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -61,6 +64,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + max_bytes, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass
