@@ -61,7 +61,7 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
 def _pack(parts: int):
     """Deal the shingles of each batch's distinct sets out to ``parts`` ranges of hashes."""
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=8 << 20):      # larger batches pack better
             flat, sizes, ids = _sets(batch)
             ids, example = np.unique(ids, return_index=True)
             once = np.zeros(len(sizes), dtype=bool)

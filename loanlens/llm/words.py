@@ -50,7 +50,7 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
-           max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+           max_bytes: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds few megabytes of ``column``, or a single longer text.
 
     At the end, memory that Arrow keeps for later is given back, as Spark's Python workers outlive their tasks.
