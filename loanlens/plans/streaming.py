@@ -12,6 +12,11 @@ from loanlens.streaming import loans as L
 SOURCE_GLOB = "accepted_loans*.parquet"
 
 
+def _source(root: str) -> str:
+    """Arriving exports, each a single file or a folder of part files."""
+    return f"{root.rstrip('/')}/accepted_loans*.parquet"
+
+
 def _schema(spark: SparkSession, root: str):
     return spark.read.parquet(f"{root.rstrip('/')}/accepted_loans.parquet").schema
 
@@ -43,5 +48,5 @@ def stream_vintage_default_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_loan_status_changes(spark: SparkSession, root: str) -> DataFrame:
     """Every change of a loan's status, from the current state of all loans that arriving files keep up to date."""
-    loans = L.follow_loans(spark, root, TableStore.default(spark), _schema(spark, root), glob=SOURCE_GLOB)
+    loans = L.follow_loans(spark, _source(root), TableStore.default(spark), _schema(spark, root))
     return L.status_changes(L.current_versions(spark, loans))

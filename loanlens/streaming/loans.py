@@ -1,9 +1,9 @@
 """The current state of every loan, kept up to date as export files arrive.
 
-For each loan the stream's state holds its latest row and its distinct versions, a payment month with a status. A
-batch of files only touches the loans in it, and appends their new state to the stored table; nothing else is
-written again. Both are the same in whatever order files arrive. A batch that is repeated after a restart appends
-the same rows once more, which readers don't notice, as they take each loan's latest state.
+For each batch of files the loans in it are appended to a stored table, with their latest row there and their distinct
+versions, a payment month with a status. Nothing that is stored is written again, and nothing but the progress is kept
+in memory between batches. Readers merge what they find of a loan, which gives the same in whatever order files arrive,
+also if a batch is repeated after a restart.
 """
 
 from __future__ import annotations
@@ -25,25 +25,27 @@ def follow_loans(spark: SparkSession, source: str, store: TableStore, schema: T.
 
     Rows without a loan amount or an id are left out.
     """
-    path = f"{store.root}/stream/loans-{_tag(spark, source)}"
+    path = f"{store.root}/stream/loan_states-{_tag(spark, source)}"
     rows = read_accepted_stream(spark, source, schema, fmt, max_files_per_trigger, glob).drop("_file")
     version = F.struct(try_parse_month("last_pymnt_d").alias("payment_month"),
                        F.coalesce(F.col("loan_status").isin(*TERMINAL_STATUSES), F.lit(False)).alias("ended"), "loan_status")
-    loans = (rows.where("loan_amnt IS NOT NULL AND id IS NOT NULL").groupBy("id")
-             .agg(F.max_by(F.struct(*rows.columns), recency(rows.columns)).alias("row"), F.collect_set(version).alias("versions")))
+    columns = [F.struct(*rows.columns).alias("row"), recency(rows.columns).alias("recency"), version.alias("version")]
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(path)
+        # Whole rows can't be aggregated by hashing, so without this they would be sorted before the shuffle as well.
+        (batch.select("id", *columns).repartition("id").groupBy("id")
+         .agg(F.max_by("row", "recency").alias("row"), F.max("recency").alias("recency"), F.collect_set("version").alias("versions"))
+         .write.mode("append").parquet(path))
 
-    _run(loans.writeStream.outputMode("update").foreachBatch(append)
-         .option("checkpointLocation", checkpoint_path(spark, "loans", source)).trigger(availableNow=True).start())
+    _run(rows.where("loan_amnt IS NOT NULL AND id IS NOT NULL").writeStream.foreachBatch(append)
+         .option("checkpointLocation", checkpoint_path(spark, "loan_states", source)).trigger(availableNow=True).start())
     return path
 
 
 def current_versions(spark: SparkSession, path: str) -> DataFrame:
     """Each loan's latest ``row`` and all its ``versions`` so far."""
-    states = spark.read.parquet(path)
-    return states.groupBy("id").agg(F.max_by(F.struct("row", "versions"), "batch").alias("s")).select("id", "s.*")
+    return spark.read.parquet(path).groupBy("id").agg(
+        F.max_by("row", "recency").alias("row"), F.array_distinct(F.flatten(F.collect_list("versions"))).alias("versions"))
 
 
 def current_loans(spark: SparkSession, path: str) -> DataFrame:

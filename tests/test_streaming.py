@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import aggregates as agg
 from loanlens.operators.cohort import build_cohort, data_rows
+from loanlens.plans import streaming as jobs
 from loanlens.sources.tables import TableStore
 from loanlens.streaming import accepted as S
 from tests.conftest import sf_dir
@@ -86,6 +87,19 @@ def test_another_process_loads_only_what_is_new(spark, scratch_dir):
         assert "".join(sorted(r.id for r in store.load("raw_accepted").collect())) == ("12", "123")[part]
 
 
+@pytest.mark.parametrize("job", [jobs.stream_loan_status_changes])
+def test_exports_are_followed_as_a_file_and_as_a_folder(spark, scratch_dir, job):
+    given = os.path.join(sf_dir("sf0.001"), "accepted_loans.parquet")
+    changed = (spark.read.parquet(given).where("loan_amnt IS NOT NULL").limit(1)
+               .withColumns({"loan_status": F.lit("Made up"), "last_pymnt_d": F.lit("Dec-2030")}))
+    spark.read.parquet(given).unionByName(changed).repartition(3).write.parquet(f"{scratch_dir}/folder/accepted_loans.parquet")
+    parts = spark.read.parquet(f"{scratch_dir}/folder/accepted_loans.parquet")
+    os.mkdir(f"{scratch_dir}/file")
+    parts.toPandas().to_parquet(f"{scratch_dir}/file/accepted_loans.parquet")
+    as_folder, as_file = (sorted(map(str, job(spark, f"{scratch_dir}/{kind}").collect())) for kind in ("folder", "file"))
+    assert as_folder == as_file != []
+
+
 def test_bad_number_in_a_csv_export_stops_the_load(spark, scratch_dir):
     source = Path(scratch_dir, "incoming")
     source.mkdir()
