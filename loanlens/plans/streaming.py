@@ -27,7 +27,7 @@ def stream_load_accepted(spark: SparkSession, root: str) -> DataFrame:
     Table ``raw_accepted_dropped`` counts the non-data rows of each file.
     """
     store = TableStore.default(spark)
-    table, drops = S.stream_load_accepted(spark, root, store, _schema(spark, root), glob=SOURCE_GLOB)
+    table, drops = S.stream_load_accepted(spark, _source(root), store, _schema(spark, root))
     store.save(S.dropped_per_file(spark, drops), "raw_accepted_dropped")
     return shown(spark.read.parquet(table))
 
