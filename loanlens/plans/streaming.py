@@ -42,7 +42,7 @@ def stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_vintage_default_rates(spark: SparkSession, root: str) -> DataFrame:
     """Cohort default rate per origination quarter, maintained as rows arrive."""
     store = TableStore.default(spark)
-    name = S.stream_vintage_default_rates(spark, root, store, _schema(spark, root), glob=SOURCE_GLOB)
+    name = S.stream_vintage_default_rates(spark, _source(root), store, _schema(spark, root))
     return S.vintage_rates_from_counts(store.load(name))
 
 
