@@ -9,8 +9,6 @@ from loanlens.sources.tables import TableStore
 from loanlens.streaming import accepted as S
 from loanlens.streaming import loans as L
 
-SOURCE_GLOB = "accepted_loans*.parquet"
-
 
 def _source(root: str) -> str:
     """Arriving exports, each a single file or a folder of part files."""
@@ -35,7 +33,7 @@ def stream_load_accepted(spark: SparkSession, root: str) -> DataFrame:
 def stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running count of raw loan rows per status."""
     store = TableStore.default(spark)
-    name = S.stream_status_counts(spark, root, store, _schema(spark, root), glob=SOURCE_GLOB)
+    name = S.stream_status_counts(spark, _source(root), store, _schema(spark, root))
     return store.load(name)
 
 

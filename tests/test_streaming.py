@@ -87,7 +87,8 @@ def test_another_process_loads_only_what_is_new(spark, scratch_dir):
         assert "".join(sorted(r.id for r in store.load("raw_accepted").collect())) == ("12", "123")[part]
 
 
-@pytest.mark.parametrize("job", [jobs.stream_loan_status_changes, jobs.stream_load_accepted, jobs.stream_vintage_default_rates])
+@pytest.mark.parametrize("job", [jobs.stream_load_accepted, jobs.stream_status_counts, jobs.stream_vintage_default_rates,
+                                 jobs.stream_loan_status_changes])
 def test_exports_are_followed_as_a_file_and_as_a_folder(spark, scratch_dir, job):
     given = os.path.join(sf_dir("sf0.001"), "accepted_loans.parquet")
     changed = (spark.read.parquet(given).where("loan_amnt IS NOT NULL").limit(1)
