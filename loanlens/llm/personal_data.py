@@ -26,11 +26,11 @@ from loanlens.modeling.gbt import fit_classifier, save_model, score, tree_nodes
 from loanlens.sources.tables import read_source
 
 KINDS = ("email", "ip", "card", "phone")
-FIT_DOCUMENTS = 20_000          # about so many texts with digits or @ are used for fitting, at any corpus size
 TREES, TREE_DEPTH, STEP = 30, 4, 0.2
 PRECISION = 0.95                # of the spans added on held-out texts
 _CONTEXT = 40                   # characters before a span in which words are looked for
 _SLICE_BYTES = 1 << 20
+_APART = "\0" * 64              # texts joined by this don't see each other, as NUL counts as a space but belongs to no span
 
 # Possessive and cut so that no text takes more than linear time.
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -205,19 +205,38 @@ def _rewritten(kind: int, span: str) -> Iterator[tuple[str, bool]]:
         yield from ((digits, False), (f"{digits[:4]}-{digits[4:6]}-{digits[6:8]} {digits[8:10]}", False), (f"{digits[0]} {area} {middle} {end[:3]}", False))
 
 
-def _examples(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Features and labels: the text's own proposals, then those around each exact span in other notations."""
-    exact = exact_spans(text)
-    _, features = propose_spans(text, exact)
+def _examples(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Features and labels: the texts' own proposals, then those around each exact span in other notations.
+
+    Texts are joined, as a call for each would cost more than what it finds.
+    """
+    joined = _APART.join(texts)
+    exact = exact_spans(joined)
+    _, features = propose_spans(joined, exact)
     yield features, np.zeros(len(features))
+    changed, forms, size = [], [], 0
     for start, end, kind in exact:
-        head, tail = text[max(0, start - 2 * _CONTEXT):start], text[end:end + _CONTEXT]
-        for form, good in _rewritten(kind, text[start:end]):
-            changed = head + form + tail
-            spans, features = propose_spans(changed, exact_spans(changed))
-            near = (spans[:, 0] < len(head) + len(form)) & (spans[:, 1] > len(head))
-            right = good & (spans[:, 0] == len(head)) & (spans[:, 1] == len(head) + len(form)) & (features[:, 0] == kind)
-            yield features[near], right[near]
+        head, tail = joined[max(0, start - 2 * _CONTEXT):start], joined[end:end + _CONTEXT]
+        for form, good in _rewritten(kind, joined[start:end]):
+            changed.append(head + form + tail)
+            forms.append((size, size + len(head), size + len(head) + len(form), kind if good else -1))
+            size += len(changed[-1]) + len(_APART)
+        if size >= _SLICE_BYTES:
+            yield _form_examples(changed, forms)
+            changed, forms, size = [], [], 0
+    if forms:
+        yield _form_examples(changed, forms)
+
+
+def _form_examples(changed: list[str], forms: list[tuple[int, int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of the proposals that touch a form, given where its text, itself and its end are, and its kind."""
+    joined = _APART.join(changed)
+    spans, features = propose_spans(joined, exact_spans(joined))
+    texts, starts, ends, kinds = np.array(forms).T
+    at = np.searchsorted(texts, spans[:, 0], side="right") - 1
+    near = (spans[:, 0] < ends[at]) & (spans[:, 1] > starts[at])
+    right = (spans[:, 0] == starts[at]) & (spans[:, 1] == ends[at]) & (features[:, 0] == kinds[at])
+    return features[near], right[near]
 
 
 @dataclass
@@ -243,31 +262,38 @@ class SpanModel:
         return 1 / (1 + np.exp(-2 * total))
 
 
-def fit_span_model(documents: DataFrame, fit_documents: int = FIT_DOCUMENTS, precision: float = PRECISION) -> SpanModel:
-    """Learn to tell personal data in other notations from about ``fit_documents`` texts, chosen by a hash.
+def count_examples(documents: DataFrame) -> DataFrame:
+    """Every distinct example that the texts give, by its features, with ``n``, how often they give it.
 
-    Without any exact span to learn from, the model adds nothing.
+    A quarter of the texts, chosen by a hash, is ``held_out``.
     """
-    spark = documents.sparkSession
-    texts = documents.select("text").where(F.col("text").rlike("[0-9@]"))
-    share = min(1.0, fit_documents / max(1, texts.count()))
-    texts = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(np.ceil(share * 1_000_000)))
-
     def examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=_SLICE_BYTES):
-            for text, held_out in zip(batch.column("text").to_pylist(), batch.column("held_out").to_pylist()):
-                for features, labels in _examples(text):
+            rows = list(zip(batch.column("text").to_pylist(), batch.column("held_out").to_pylist()))
+            for held_out in (False, True):
+                for features, labels in _examples([text for text, h in rows if h == held_out]):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([held_out] * len(labels), pa.bool_()), pa.array(labels, pa.float64()), *map(pa.array, features.T)],
                         names=["held_out", "personal", *_FEATURES])
 
     held_out = (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(4)) == 0).alias("held_out")
-    table = stored(texts.select("text", held_out).mapInArrow(
-        examples, "held_out boolean, personal double, " + ", ".join(f"{f} double" for f in _FEATURES)), "span-examples")
+    found = documents.where("text IS NOT NULL").select("text", held_out).mapInArrow(
+        examples, "held_out boolean, personal double, " + ", ".join(f"{f} double" for f in _FEATURES))
+    return found.groupBy(*found.columns).agg(F.count(F.lit(1)).alias("n"))
+
+
+def fit_span_model(documents: DataFrame, precision: float = PRECISION) -> SpanModel:
+    """Learn from all texts to tell personal data in other notations.
+
+    Without any exact span to learn from, the model adds nothing.
+    """
+    spark = documents.sparkSession
+    table = stored(count_examples(documents), "span-examples")
     train = table.where(~F.col("held_out"))
     if train.agg(F.countDistinct("personal")).first()[0] < 2:
         return SpanModel()
-    fitted = fit_classifier(train, list(_FEATURES), label="personal", n_trees=TREES, step_size=STEP, max_depth=TREE_DEPTH)
+    fitted = fit_classifier(train, list(_FEATURES), label="personal", n_trees=TREES, step_size=STEP, max_depth=TREE_DEPTH,
+                            weight="n")
     nodes = tree_nodes(spark, fitted, save_model(fitted, new_folder(spark, "span-model"))).toPandas().sort_values(["tree", "node"])
     width = int(nodes["node"].max()) + 1
     model = SpanModel(*(np.zeros((len(fitted.classifier.trees), width), t) for t in (int, int, int, float, float)))
@@ -279,7 +305,7 @@ def fit_span_model(documents: DataFrame, fit_documents: int = FIT_DOCUMENTS, pre
         model.value[n.tree, n.node] = n.prediction * fitted.classifier.treeWeights[n.tree]
     # Held-out examples by kind and score in steps of a hundredth, so that few rows come back.
     counts = (score(fitted, table.where("held_out"), "score").groupBy("kind", F.floor(F.col("score") * 100).alias("step"))
-              .agg(F.sum("personal").alias("right"), F.count(F.lit(1)).alias("n")).toPandas().sort_values("step", ascending=False))
+              .agg(F.sum(F.col("personal") * F.col("n")).alias("right"), F.sum("n").alias("n")).toPandas().sort_values("step", ascending=False))
     for kind, part in counts.groupby("kind"):
         good = part["step"][part["right"].cumsum() >= precision * part["n"].cumsum()]
         if len(good):

@@ -86,6 +86,16 @@ def test_spans_and_redaction_of_odd_rows(spark, model):
         [None, "", "<email>", "é <email>, <phone>", "1" * 50_000, "no data", "<email>"]))
 
 
+def test_every_text_teaches(spark):
+    texts = ["ask a@b.example.com or 10.0.0.1 of 2019", "look at home. Then we go", "card 4111 1111 1111 1111", "+1 234 567 8901", "7"]
+    once = spark.createDataFrame([(t,) for t in texts + [None, ""]], "text string")
+    copies = 6_000
+    many = once.crossJoin(spark.range(copies).select())
+    one, all_of_them = ({tuple(r)[:-1]: r.n for r in personal_data.count_examples(t).collect()} for t in (once, many))
+    assert all_of_them == {example: n * copies for example, n in one.items()}
+    assert {r[2] for r in one if r[1]} == {0, 1, 2, 3}
+
+
 def test_texts_without_exact_spans_teach_nothing(spark):
     table = spark.createDataFrame([(i, f"{i} 234 567 8901 at home", "", 0, "") for i in range(50)], SCHEMA)
     for documents in (table, table.limit(0)):
