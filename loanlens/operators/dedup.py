@@ -1,9 +1,10 @@
 """Repeated loan rows: reporting them and collapsing them to one row per loan.
 
 Export files are re-issued, so a loan can appear as identical copies or as
-a later copy with a new status. Both operators group by the loan id, so each
-loan's rows meet in one place after one shuffle. There the snapshot sorts rows
-by id once and keeps the best one of each run, so no group is ever buffered.
+a later copy with a new status. Both operators group by the loan id. The report
+counts hashes of rows. For the snapshot each loan's rows meet in one place after
+one shuffle. There it sorts rows by id once and keeps the best one of each run,
+so no group is ever buffered.
 """
 
 from __future__ import annotations
@@ -17,20 +18,14 @@ from loanlens.operators.cohort import TERMINAL_STATUSES
 
 def duplicate_ids(loans: DataFrame, key: str = "id", status: str = "loan_status") -> DataFrame:
     """Ids carried by two or more rows: row count, distinct versions, sorted statuses."""
-    per_id = loans.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.array_sort(F.collect_set(F.col(status))).alias("statuses"))
-    repeated = per_id.where(F.col("n_rows") > 1)
-    # Distinct full rows per repeated id (nulls compare equal in DISTINCT). The
-    # id is wrapped in a struct so that a NULL id matches itself in the joins.
-    k = F.struct(F.col(key)).alias("_k")
-    wanted = repeated.select(k)
-    versions = (loans.withColumn("_k", k).join(wanted, "_k", "left_semi").drop("_k").dropDuplicates()
-                .groupBy(k).agg(F.count(F.lit(1)).alias("n_versions")))
-    return (repeated.withColumn("_k", k).join(versions, "_k", "left").drop("_k")
-            .select(key, "n_rows", F.coalesce("n_versions", F.lit(1)).cast("long").alias("n_versions"),
-                    "statuses")
-            .orderBy(F.desc("n_rows"), key))
+    # Rows are told apart by 128 bits of hash, so that no whole row is shuffled. A hash skips nulls, hence the marks.
+    values = [F.col(f"`{c}`") for c in loans.columns]
+    marked = [*values, *(v.isNull() for v in values)]
+    versions = (loans.select(key, status, F.xxhash64(*marked).alias("_h1"), F.xxhash64(F.lit(1), *marked).alias("_h2"))
+                .groupBy(key, status, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")))
+    return (versions.groupBy(key)
+            .agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"), F.array_sort(F.collect_set(status)).alias("statuses"))
+            .where("n_rows > 1").orderBy(F.desc("n_rows"), key))
 
 
 def recency(columns: list[str], payment_month: str = "last_pymnt_d", status: str = "loan_status") -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from loanlens.operators import features as FT
+from loanlens.operators.dedup import duplicate_ids
 from loanlens.operators.ranking import exact_quantiles, roc_auc
 from loanlens.operators.split import stratified_split
 from loanlens.plans.inputs import cohort
@@ -56,3 +57,12 @@ def test_snapshot_sorts_once_and_checks_share_a_scan(spark):
     plan = plan_text(validation_suite(cohort(spark, sf_dir()), feature_lists(spark, sf_dir())))
     # Statuses, rows and repeated ids; each reads other columns of the cohort.
     assert len(re.findall(r"Scan parquet.*loan_status.*\n", plan)) <= 3
+
+
+def test_repeated_ids_are_found_without_shuffling_whole_rows(spark):
+    loans = spark.createDataFrame([("a", "x", None, 0.0), ("a", None, "x", 0.0), ("a", "x", None, -0.0), ("b", "x", "x", 1.0),
+                                   (None, "x", "x", 1.0), (None, "x", "x", 1.0)], "id string, loan_status string, title string, dti double")
+    found = duplicate_ids(loans)
+    assert [tuple(r) for r in found.collect()] == [("a", 3, 2, ["x"]), (None, 2, 1, ["x"])]
+    plan = plan_text(duplicate_ids(loans))
+    assert "Join" not in plan and not re.search(r"HashAggregate\(keys=\[[^\]]*title", plan)
