@@ -134,3 +134,10 @@ def test_out_of_time_recalibration_scores_quarters_after_the_first(spark):
         assert (r.n_loans, r.default_rate) == (p.n_loans, pytest.approx(p.default_rate))
         assert r.mean_pd == pytest.approx(p.mean_pd)
         assert 0 < r.mean_pd_recalibrated < 1 and r.brier_recalibrated > 0
+
+
+def test_training_rows_are_spread_evenly_over_the_cores(spark):
+    rows = spark.range(8_000, numPartitions=5).where("id < 3000")
+    sizes = gbt.spread_evenly(rows).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert len(sizes) % spark.sparkContext.defaultParallelism == 0
+    assert sum(sizes) == 3_000 and max(sizes) - min(sizes) <= 5
