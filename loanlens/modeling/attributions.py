@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,31 +51,36 @@ def _tree_arrays(nodes: pd.DataFrame) -> list[dict]:
     return trees
 
 
-def _attribute(x: np.ndarray, trees: list[dict], weights: np.ndarray, n_feat: int) -> np.ndarray:
-    """``(rows, n_feat + 1)`` attributions on the log-odds scale; last column is the bias.
+def _attribute(x: list[np.ndarray], trees: list[dict], weights: np.ndarray, n_feat: int) -> np.ndarray:
+    """``(rows, n_feat + 1)`` attributions on the log-odds scale for inputs ``x``; last column is the bias.
 
-    Rows move down each tree together, one level per step, with array
-    operations only.
+    What a leaf's path adds to each feature is the same for all its rows, so a tree needs the rows' leaves
+    and one lookup for each feature that it splits on.
     """
-    out = np.zeros((x.shape[0], n_feat + 1))
-    rows = np.arange(x.shape[0])
+    out = np.zeros((n_feat + 1, len(x[0])))
     for t, w in zip(trees, weights):
-        node = np.full(x.shape[0], t["root"], dtype=np.int64)
-        out[:, n_feat] += w * t["pred"][node]
-        width = t["goes_left"].shape[1]
-        while True:
-            internal = t["left"][node] >= 0
-            if not internal.any():
-                break
-            r, nd = rows[internal], node[internal]
-            f = t["feat"][nd]
-            v = x[r, f]
-            cat_idx = np.clip(np.nan_to_num(v, nan=0.0).astype(np.int64), 0, width - 1)
-            go_left = np.where(t["is_cat"][nd], t["goes_left"][nd, cat_idx], v <= t["thr"][nd])
-            nxt = np.where(go_left, t["left"][nd], t["right"][nd])
-            np.add.at(out, (r, f), w * (t["pred"][nxt] - t["pred"][nd]))
-            node[internal] = nxt
-    return out * 2.0
+        added = np.zeros((n_feat + 1, len(t["pred"])))
+
+        def leaves(node: int) -> np.ndarray:
+            left, right, f = t["left"][node], t["right"][node], t["feat"][node]
+            if left < 0:
+                return np.intp(node)
+            for child in (left, right):
+                added[:, child] = added[:, node]
+                added[f, child] += w * (t["pred"][child] - t["pred"][node])
+            if t["is_cat"][node]:
+                width = t["goes_left"].shape[1]
+                is_right = ~t["goes_left"][node][np.clip(np.nan_to_num(x[f], nan=0.0).astype(np.int64), 0, width - 1)]
+            else:
+                is_right = ~(x[f] <= t["thr"][node])
+            at_left, at_right = leaves(left), leaves(right)
+            return at_left + (at_right - at_left) * is_right
+
+        leaf = leaves(t["root"])
+        for f in np.unique(t["feat"][t["left"] >= 0]):
+            out[f] += added[f][leaf]
+        out[n_feat] += w * t["pred"][t["root"]]
+    return out.T * 2.0
 
 
 def attributions(model: FittedModel, model_path: str, df: DataFrame, key: str = "id") -> DataFrame:
@@ -90,23 +95,21 @@ def attributions(model: FittedModel, model_path: str, df: DataFrame, key: str =
     weights = np.asarray(model.classifier.treeWeights, dtype=float)
     names = list(model.feature_names)
     n_feat = len(names)
-    prep = model.pipeline.stages[:-1]
-    assembled = fill_missing(df, model.fill_values)
+    *prep, assembler = model.pipeline.stages[:-1]
+    inputs = fill_missing(df, model.fill_values)
     for stage in prep:
-        assembled = stage.transform(assembled)
-    vectors = assembled.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), vector_to_array("features").alias("x"))
-    bc = spark.sparkContext.broadcast((trees, weights, names))
+        inputs = stage.transform(inputs)
+    inputs = inputs.select(F.col(key).cast("string").alias(key), F.monotonically_increasing_id().alias("row"),
+                           *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(assembler.getInputCols())])
+    bc = spark.sparkContext.broadcast((trees, weights))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        t, w, nm = bc.value
-        labels = np.array(nm + [BIAS], dtype=object)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        t, w = bc.value
         for b in batches:
-            if b.empty:
-                continue
-            x = np.vstack(b["x"].to_numpy())
-            a = _attribute(x, t, w, len(nm))
-            yield pd.DataFrame({key: b["key"].repeat(len(labels)), "row": b["row"].repeat(len(labels)),
-                                "feature": np.tile(labels, len(b)), "attribution": a.ravel()})
-
-    schema = f"{key} string, row long, feature string, attribution double"
-    return vectors.mapInPandas(run, schema)
+            a = _attribute([c.to_numpy(zero_copy_only=False) for c in b.columns[2:]], t, w, n_feat)
+            lists = pa.ListArray.from_arrays(np.arange(len(a) + 1, dtype=np.int32) * (n_feat + 1), a.ravel())
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), lists], [key, "row", "attribution"])
+
+    found = inputs.mapInArrow(run, f"{key} string, row long, attribution array<double>")
+    labels = F.array(*map(F.lit, [*names, BIAS])).alias("feature")
+    return found.select(key, "row", F.inline(F.arrays_zip(labels, "attribution")).alias("feature", "attribution"))

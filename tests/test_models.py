@@ -6,11 +6,12 @@ The controls use 20 trees to keep the test short; the jobs' default is 200.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from loanlens.modeling import gbt
-from loanlens.modeling.attributions import attributions
+from loanlens.modeling.attributions import _attribute, _tree_arrays, attributions
 from loanlens.modeling.evaluation import calibration_table
 from loanlens.operators.ranking import roc_auc
 from loanlens.operators.split import TEST, TRAIN
@@ -141,3 +142,12 @@ def test_training_rows_are_spread_evenly_over_the_cores(spark):
     sizes = gbt.spread_evenly(rows).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
     assert len(sizes) % spark.sparkContext.defaultParallelism == 0
     assert sum(sizes) == 3_000 and max(sizes) - min(sizes) <= 5
+
+
+def test_a_loan_is_attributed_to_the_splits_on_its_path():
+    nodes = pd.DataFrame([(0, 0, 1.0, 1, 2, 0, [5.0], -1), (0, 1, 3.0, -1, -1, -1, None, -1), (0, 2, 0.0, 3, 4, 1, [0.0, 2.0], 3),
+                          (0, 3, -1.0, -1, -1, -1, None, -1), (0, 4, 4.0, -1, -1, -1, None, -1)],
+                         columns=["tree", "node", "prediction", "left", "right", "feature", "thresholds", "num_categories"])
+    amount, purpose = np.array([5.0, 6.0, 7.0]), np.array([1.0, 2.0, 1.0])
+    found = _attribute([amount, purpose], _tree_arrays(nodes), np.array([0.5]), 2)
+    assert found.tolist() == [[2.0, 0.0, 1.0], [-1.0, -1.0, 1.0], [-1.0, 4.0, 1.0]]
