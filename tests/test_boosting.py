@@ -58,18 +58,17 @@ def test_rows_are_kept_as_one_byte_per_input(loans):
     assert all((b[0][1] == 2).all() for b in blocks)
 
 
-def test_sums_of_joined_inputs_are_those_of_each_input():
+def test_sums_cover_the_rows_of_each_leaf():
     r = np.random.default_rng(7)
     sizes, n = [255, 3, 12, 7, 255, 2, 90], 5_000
     bins = np.stack([r.integers(0, k, n) for k in sizes]).astype(np.uint8)
     label, score = np.where(r.random(n) < 0.3, 1.0, -1.0), r.normal(size=n)
-    assert len(boosting._joined(sizes)) < len(sizes)
     tree = boosting.Tree.of_depth(2)
     tree.feature[0], tree.goes_left[0, [1, 4, 6]] = 3, True       # a set of categories
     tree.feature[2], tree.goes_left[2, :100] = 0, True            # a range of numbers
     leaf = np.where(np.isin(bins[3], [1, 4, 6]), 1, np.where(bins[0] < 100, 5, 6))
     assert (tree.leaves(bins) == leaf).all()
-    sums, = boosting._sums(iter([(bins, label, None, score)]), [], tree, [1, 6], sizes, False)
+    sums, = boosting._sums(iter([(bins, label, None, score)]), [], tree, [1, 6], len(sizes), False)
     residual = 4 * label / (1 + np.exp(2 * label * score))
     for k, node in enumerate([1, 6]):
         for i in range(len(sizes)):
