@@ -77,6 +77,24 @@ def test_sums_cover_the_rows_of_each_leaf():
             assert (sums[k, 1, i] == np.bincount(bins[i][rows], minlength=boosting.BINS)).all()
 
 
+def test_inputs_weighed_together_have_the_sums_of_each_alone():
+    r = np.random.default_rng(11)
+    sizes, n = [255, 3, 12, 7, 255, 2, 90], 5_000
+    bins = np.stack([r.integers(0, k, n) for k in sizes]).astype(np.uint8)
+    label, copies, score = np.where(r.random(n) < 0.3, 1, -1).astype(np.int8), r.integers(1, 9, n).astype(float), r.normal(size=n)
+    tree = boosting.Tree.of_depth(1)
+    tree.feature[0], tree.goes_left[0, :100] = 0, True
+    rows = bins[0] < 100
+    assert len(boosting._together(sizes)) < len(sizes)
+    for weight in (None, copies):
+        sums, = boosting._sums(iter([(bins, label, weight, score)]), [], tree, [1], len(sizes), False, sizes)
+        w = np.ones(n) if weight is None else weight
+        residual = 4.0 * label[rows] / (1 + np.exp(2.0 * label[rows] * score[rows])) * w[rows]
+        for i in range(len(sizes)):
+            assert (sums[0, 0, i] == np.bincount(bins[i][rows], residual, boosting.BINS)).all()
+            assert (sums[0, 1, i] == np.bincount(bins[i][rows], w[rows], boosting.BINS)).all()
+
+
 def test_derived_inputs_are_computed_once(spark, loans):
     derived = spark.sparkContext.accumulator(0)
 
